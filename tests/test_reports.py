@@ -1,0 +1,44 @@
+"""Report queries against their reference SQL, on the small and the odd tables."""
+
+import os
+
+import pytest
+
+from barlake import jobs
+from tests.compare import assert_matches
+
+REPORTS = [
+    "preview_daily",
+    "latest_close",
+    "top_volatile",
+    "monthly_return_report",
+    "quarterly_returns",
+    "quarterly_leaders",
+    "signal_report",
+    "return_summary",
+    "volume_share",
+    "monthly_volume_leaders",
+    "monthly_volatility_leaders",
+    "top_volatile_history",
+    "stale_tickers",
+]
+ORDERED = {
+    "preview_daily",
+    "latest_close",
+    "top_volatile",
+    "monthly_return_report",
+    "quarterly_returns",
+    "quarterly_leaders",
+    "signal_report",
+    "return_summary",
+    "volume_share",
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_reference_sql(spark, data_root, folder, name):
+    root = os.path.join(data_root, folder)
+    result = getattr(jobs, name)(spark, root)
+    sql = getattr(jobs, f"{name.upper()}_SQL")
+    assert_matches(result, sql, root, ordered=name in ORDERED)
