@@ -22,10 +22,24 @@ landing tables; the test-suite runs both and compares them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from barlake.operators import layers, reports
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barlake import schemas
+from barlake.operators import analytics, dashboard, ingest, layers, quality, reports, sketches
+from barlake.operators.sqltext import trend_signal as _sql_signal
+from barlake.plans import bronze as bronze_plan
+from barlake.plans import incremental, progress, upsert, workspace
+from barlake.plans import refresh as refresh_plan
+from barlake.plans.refresh import LayerPaths
 from barlake.sources import open_landing
+from barlake.sources.layers import read_layer, write_gold_daily, write_gold_monthly, write_silver
+from barlake.sources.layers import recover_partition_column as recover_partitions
+from barlake.sources.layers import register_gold as register_gold_tables
+
+log = logging.getLogger(__name__)
 
 REFRESH_AT = "2027-01-10 00:00:00"
 REPORT_YEAR = 2025
@@ -174,3 +188,704 @@ def top_volatile_history(spark: SparkSession, root: str) -> DataFrame:
 def stale_tickers(spark: SparkSession, root: str) -> DataFrame:
     """Tickers without a bar in the 10 days before the latest bar date."""
     return reports.stale_tickers(Warehouse(spark, root).silver(), None, 10)
+
+
+# --- dashboard datasets -----------------------------------------------------
+# Default selection: the first three tickers and the whole date range.
+
+
+_FIRST3 = "(SELECT ticker FROM (SELECT DISTINCT ticker FROM {rel} u ORDER BY ticker LIMIT 3) f)"
+_FIRST3_GOLD = _FIRST3.format(rel=GOLD_REL)
+_FIRST3_MONTHLY = _FIRST3.format(rel=MONTHLY_REL)
+_FIRST3_SILVER = _FIRST3.format(rel=SILVER_REL)
+
+TICKER_UNIVERSE_SQL = f"SELECT DISTINCT ticker FROM {GOLD_REL} g ORDER BY ticker"
+DATE_BOUNDS_SQL = f"SELECT min(date) AS min_date, max(date) AS max_date FROM {GOLD_REL} g"
+LATEST_SIGNALS_SQL = f"""
+SELECT ticker, max(date) AS date,
+       round_even(arg_max(close, date) FILTER (WHERE close IS NOT NULL), 2) AS close,
+       round_even(arg_max(ma_7, date) FILTER (WHERE ma_7 IS NOT NULL), 2) AS ma_7,
+       round_even(arg_max(ma_30, date) FILTER (WHERE ma_30 IS NOT NULL), 2) AS ma_30,
+       arg_max({_sql_signal()}, date) AS signal
+FROM {GOLD_REL} g WHERE ticker IN {_FIRST3_GOLD}
+GROUP BY ticker ORDER BY ticker
+"""
+KPI_SNAPSHOT_SQL = f"""
+WITH stepped AS (
+  SELECT *, close - coalesce(lag(close) OVER (PARTITION BY ticker ORDER BY date), close) AS delta,
+         row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
+  FROM {GOLD_REL} g WHERE ticker IN {_FIRST3_GOLD}
+)
+SELECT ticker, date, close, delta, daily_return * 100 AS daily_return_pct,
+       printf('$%.2f', close) AS value_label,
+       CASE WHEN daily_return IS NULL THEN 'N/A'
+            ELSE printf('%.2f (%.2f%%)', delta, daily_return * 100) END AS delta_label
+FROM stepped WHERE rn = 1
+"""
+CANDLESTICK_SERIES_SQL = f"""
+SELECT date, open, high, low, close, ma_7, ma_30 FROM {GOLD_REL} g
+WHERE ticker = (SELECT min(ticker) FROM {GOLD_REL} x) ORDER BY date
+"""
+RETURNS_SERIES_SQL = f"""
+SELECT date, ticker, daily_return FROM {GOLD_REL} g WHERE ticker IN {_FIRST3_GOLD} ORDER BY date, ticker
+"""
+VOLATILITY_SERIES_SQL = f"""
+SELECT date, ticker, volatility_30 FROM {GOLD_REL} g WHERE ticker IN {_FIRST3_GOLD} ORDER BY date, ticker
+"""
+MONTHLY_RETURN_MATRIX_SQL = f"""
+SELECT ticker, printf('%d-%02d', year, month) AS period, avg(monthly_return) AS avg_monthly_return
+FROM {MONTHLY_REL} m WHERE ticker IN {_FIRST3_MONTHLY} AND monthly_return IS NOT NULL
+GROUP BY ticker, period ORDER BY ticker, period
+"""
+CUMULATIVE_RETURNS_SQL = f"""
+SELECT date, ticker, close,
+       close / nullif(first_value(close) OVER (PARTITION BY ticker ORDER BY date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) - 1 AS cumulative_return
+FROM {SILVER_REL} s WHERE ticker IN {_FIRST3_SILVER} ORDER BY ticker, date
+"""
+
+
+def ticker_universe(spark: SparkSession, root: str) -> DataFrame:
+    """All tickers available for selection, in text order."""
+    return dashboard.ticker_universe(Warehouse(spark, root).gold_daily())
+
+
+def date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """First and last bar date: the dashboard's default date filter."""
+    return dashboard.date_bounds(Warehouse(spark, root).gold_daily())
+
+
+def latest_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Latest close, averages and trend state of the default selection."""
+    return dashboard.latest_signals(Warehouse(spark, root).gold_daily())
+
+
+def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures of the default selection."""
+    return dashboard.kpi_snapshot(Warehouse(spark, root).gold_daily())
+
+
+def candlestick_series(spark: SparkSession, root: str) -> DataFrame:
+    """Candlestick data of the first ticker over the whole history."""
+    return dashboard.candlestick_series(Warehouse(spark, root).gold_daily())
+
+
+def returns_series(spark: SparkSession, root: str) -> DataFrame:
+    """Daily returns of the default selection."""
+    return dashboard.returns_series(Warehouse(spark, root).gold_daily())
+
+
+def volatility_series(spark: SparkSession, root: str) -> DataFrame:
+    """30-bar volatility of the default selection."""
+    return dashboard.volatility_series(Warehouse(spark, root).gold_daily())
+
+
+def monthly_return_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Heatmap data (long form) of the default selection."""
+    return dashboard.monthly_return_matrix(Warehouse(spark, root).gold_monthly())
+
+
+def cumulative_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Growth since the first bar for the default selection."""
+    return dashboard.cumulative_returns(Warehouse(spark, root).silver())
+
+
+# --- analytics ----------------------------------------------------------------
+
+_BENCH_SERIES = f"(SELECT date, daily_return AS benchmark_return FROM {SILVER_REL} b WHERE ticker = '{BENCHMARK}')"
+MARKET_BREADTH_SQL = f"""
+SELECT date, count(*) AS n_tickers,
+       count(*) FILTER (WHERE daily_return > 0) AS advancing,
+       count(*) FILTER (WHERE daily_return < 0) AS declining,
+       count(*) FILTER (WHERE daily_return = 0) AS unchanged,
+       count(*) FILTER (WHERE daily_return IS NULL) AS no_return,
+       count(*) FILTER (WHERE daily_return > 0) - count(*) FILTER (WHERE daily_return < 0)
+           AS advance_decline
+FROM {SILVER_REL} s GROUP BY date
+"""
+EQUAL_WEIGHT_INDEX_SQL = f"""
+WITH d AS (SELECT date, count(*) AS n_tickers, avg(daily_return) AS mean_return
+           FROM {SILVER_REL} s WHERE daily_return IS NOT NULL GROUP BY date)
+SELECT date, n_tickers, mean_return,
+       product(1 + mean_return) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           * 100 AS index_level
+FROM d
+"""
+DAILY_TOP_MOVERS_SQL = f"""
+WITH r AS (SELECT * FROM {SILVER_REL} s WHERE daily_return IS NOT NULL)
+SELECT date, side, rank, ticker, daily_return, close FROM (
+  SELECT date, 'gainer' AS side, CAST(row_number() OVER (PARTITION BY date
+         ORDER BY daily_return DESC, ticker) AS INTEGER) AS rank, ticker, daily_return, close FROM r
+  UNION ALL
+  SELECT date, 'loser', CAST(row_number() OVER (PARTITION BY date
+         ORDER BY daily_return ASC, ticker) AS INTEGER), ticker, daily_return, close FROM r
+) x WHERE rank <= 5
+"""
+MAX_DRAWDOWN_SQL = f"""
+WITH s AS (SELECT ticker, date, close,
+                  max(close) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak
+           FROM {SILVER_REL} x),
+d AS (SELECT *, close / nullif(peak, 0) - 1 AS dd FROM s),
+m AS (SELECT ticker, min(dd) AS max_drawdown FROM d GROUP BY ticker),
+t AS (SELECT d.ticker, min(d.date) AS trough_date FROM d JOIN m
+        ON d.ticker = m.ticker AND d.dd = m.max_drawdown GROUP BY d.ticker),
+p AS (SELECT t.ticker, min(s.date) AS peak_date FROM t
+        JOIN d tr ON tr.ticker = t.ticker AND tr.date = t.trough_date
+        JOIN s ON s.ticker = t.ticker AND s.date <= t.trough_date AND s.close = tr.peak
+      GROUP BY t.ticker)
+SELECT m.ticker, m.max_drawdown, p.peak_date, t.trough_date
+FROM m LEFT JOIN t ON t.ticker = m.ticker LEFT JOIN p ON p.ticker = m.ticker
+"""
+RETURN_CORRELATION_SQL = f"""
+WITH r AS (SELECT ticker, date, daily_return FROM {SILVER_REL} s WHERE daily_return IS NOT NULL)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n_days,
+       CASE WHEN var_samp(a.daily_return) = 0 OR var_samp(b.daily_return) = 0 THEN NULL
+            ELSE corr(a.daily_return, b.daily_return) END AS correlation
+FROM r a JOIN r b ON a.date = b.date AND a.ticker < b.ticker
+GROUP BY a.ticker, b.ticker HAVING count(*) >= 60
+"""
+BENCHMARK_RELATIVE_RETURNS_SQL = f"""
+SELECT s.ticker, s.date, s.daily_return, b.benchmark_return,
+       s.daily_return - b.benchmark_return AS excess_return
+FROM {SILVER_REL} s JOIN {_BENCH_SERIES} b ON b.date = s.date
+WHERE s.ticker <> '{BENCHMARK}'
+"""
+BETA_TO_BENCHMARK_SQL = f"""
+SELECT ticker, count(*) AS n_days,
+       covar_samp(daily_return, benchmark_return) / nullif(var_samp(benchmark_return), 0) AS beta
+FROM ({BENCHMARK_RELATIVE_RETURNS_SQL}) p
+WHERE daily_return IS NOT NULL AND benchmark_return IS NOT NULL
+GROUP BY ticker HAVING count(*) >= 60
+"""
+WEEKDAY_RETURN_PROFILE_SQL = f"""
+SELECT ticker, day_of_week, count(*) AS n_bars, avg(daily_return) AS avg_daily_return,
+       avg(volume) AS avg_volume
+FROM {SILVER_REL} s GROUP BY ticker, day_of_week
+"""
+_SIGNALED = f"(SELECT *, {_sql_signal()} AS signal FROM {GOLD_REL} g)"
+SIGNAL_TRANSITIONS_SQL = f"""
+SELECT ticker, date, previous_signal, signal, close FROM (
+  SELECT *, lag(signal) OVER (PARTITION BY ticker ORDER BY date) AS previous_signal FROM {_SIGNALED} s
+) x WHERE previous_signal IS NOT NULL AND previous_signal <> signal
+"""
+TREND_STATE_SPELLS_SQL = f"""
+WITH s AS (SELECT *, lag(signal) OVER w AS previous_signal, lag(close) OVER w AS previous_close
+           FROM {_SIGNALED} g WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+n AS (SELECT *, sum(CASE WHEN previous_signal IS NULL OR previous_signal <> signal THEN 1 ELSE 0 END)
+                OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS spell FROM s),
+b AS (SELECT *, first_value(previous_close) OVER (PARTITION BY ticker, spell ORDER BY date)
+                AS before_close FROM n)
+SELECT ticker, min(date) AS start_date, max(date) AS end_date, any_value(signal) AS signal,
+       count(*) AS n_bars,
+       arg_max(close, date) / nullif(min(before_close), 0) - 1 AS spell_return
+FROM b GROUP BY ticker, spell
+"""
+SIGNAL_FORWARD_RETURNS_SQL = f"""
+WITH s AS (SELECT *, lead(daily_return) OVER (PARTITION BY ticker ORDER BY date) AS next_return
+           FROM {_SIGNALED} g)
+SELECT ticker, signal, count(next_return) AS n_bars, avg(next_return) AS avg_next_return,
+       avg(CASE WHEN next_return IS NULL THEN NULL WHEN next_return > 0 THEN 1.0 ELSE 0.0 END)
+           AS hit_rate
+FROM s GROUP BY ticker, signal
+"""
+LONG_MOVING_AVERAGES_SQL = f"""
+SELECT ticker, date, close,
+       avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS ma_20,
+       avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS ma_50,
+       avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS ma_200
+FROM {SILVER_REL} s
+"""
+
+
+def _period_sql(unit: str, key_expr: str, key_name: str) -> str:
+    return f"""
+SELECT ticker, {key_expr} AS {key_name},
+       arg_min(open, date) AS {unit}_open, max(high) AS {unit}_high, min(low) AS {unit}_low,
+       arg_max(close, date) AS {unit}_close, CAST(sum(volume) AS BIGINT) AS {unit}_volume,
+       count(*) AS trading_days,
+       (arg_max(close, date) - arg_min(open, date)) / nullif(arg_min(open, date), 0) AS {unit}_return
+FROM {SILVER_REL} s GROUP BY ticker, {key_name}
+"""
+
+
+WEEKLY_BARS_SQL = _period_sql("weekly", "CAST(date_trunc('week', date) AS DATE)", "week_start")
+YEARLY_BARS_SQL = _period_sql("yearly", "year", "year")
+
+
+def market_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Advancing, declining and flat tickers per trading day."""
+    return analytics.market_breadth(Warehouse(spark, root).silver())
+
+
+def equal_weight_index(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-weighted index level compounded from mean daily returns."""
+    return analytics.equal_weight_index(Warehouse(spark, root).silver())
+
+
+def daily_top_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Five largest gainers and losers per trading day."""
+    return analytics.daily_top_movers(Warehouse(spark, root).silver(), 5)
+
+
+def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Largest peak-to-trough fall per ticker with its dates."""
+    return analytics.max_drawdown(Warehouse(spark, root).silver())
+
+
+def return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of daily returns for every ticker pair with 60+ shared days."""
+    return analytics.return_correlation(Warehouse(spark, root).silver(), 60)
+
+
+def benchmark_relative_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticker's daily return against the benchmark's."""
+    return analytics.benchmark_relative_returns(Warehouse(spark, root).silver(), BENCHMARK)
+
+
+def beta_to_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Beta of each ticker to the benchmark over 60+ shared days."""
+    return analytics.beta_to_benchmark(Warehouse(spark, root).silver(), BENCHMARK, 60)
+
+
+def weekday_return_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean return and volume per ticker and weekday."""
+    return analytics.weekday_return_profile(Warehouse(spark, root).silver())
+
+
+def signal_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a ticker's trend state changes."""
+    return analytics.signal_transitions(Warehouse(spark, root).gold_daily())
+
+
+def trend_state_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken runs of one trend state per ticker."""
+    return analytics.trend_state_spells(Warehouse(spark, root).gold_daily())
+
+
+def signal_forward_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day return statistics after each trend state, per ticker."""
+    return analytics.signal_forward_returns(Warehouse(spark, root).gold_daily())
+
+
+def long_moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    """20/50/200-bar moving averages of close on every clean bar."""
+    from barlake.operators.indicators import long_moving_averages as build
+
+    return build(Warehouse(spark, root).silver())
+
+
+def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """ISO-week bars per ticker."""
+    from barlake.operators.resample import weekly_bars as build
+
+    return build(Warehouse(spark, root).silver())
+
+
+def yearly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar-year bars per ticker."""
+    from barlake.operators.resample import yearly_bars as build
+
+    return build(Warehouse(spark, root).silver())
+
+
+# --- data quality ---------------------------------------------------------------
+
+_CHECKED_REL = _rel(layers.CHECKED_SQL)
+DUPLICATE_BAR_REPORT_SQL = f"""
+SELECT ticker, bar_date AS date, count(*) AS n_rows, count(DISTINCT run_id) AS n_runs,
+       count(DISTINCT (open, high, low, close, adj_close, volume)) AS n_versions
+FROM {_CHECKED_REL} c WHERE bar_date IS NOT NULL
+GROUP BY ticker, bar_date HAVING count(*) > 1
+"""
+REVISION_REPORT_SQL = f"""
+WITH u AS ({layers.USABLE_SQL}),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at ASC, volume DESC,
+               close DESC, open DESC, high DESC, low DESC) AS first_rn,
+            row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, volume DESC,
+               close DESC, open DESC, high DESC, low DESC) AS last_rn,
+            count(DISTINCT (raw_close, volume)) OVER (PARTITION BY ticker, date) AS n_versions
+  FROM u)
+SELECT f.ticker, f.date, f.n_versions, f.fetched_at AS first_fetched_at, f.raw_close AS first_close,
+       f.volume AS first_volume, l.fetched_at AS last_fetched_at, l.raw_close AS last_close,
+       l.volume AS last_volume
+FROM k f JOIN k l ON f.ticker = l.ticker AND f.date = l.date AND l.last_rn = 1
+WHERE f.first_rn = 1 AND f.n_versions > 1
+"""
+OHLC_CONSISTENCY_CHECK_SQL = f"""
+SELECT ticker, date, issues FROM (
+  SELECT ticker, date, list_filter([
+      CASE WHEN high < low THEN 'high_below_low' END,
+      CASE WHEN open < low OR open > high THEN 'open_outside_range' END,
+      CASE WHEN close < low OR close > high THEN 'close_outside_range' END,
+      CASE WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive_price' END,
+      CASE WHEN volume < 0 THEN 'negative_volume' END], lambda x: x IS NOT NULL) AS issues
+  FROM {SILVER_REL} s
+) x WHERE len(issues) > 0
+"""
+MISSING_TRADING_DAYS_SQL = f"""
+WITH s AS {SILVER_REL},
+days AS (SELECT DISTINCT date FROM s),
+spans AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date FROM s GROUP BY ticker)
+SELECT t.ticker, d.date FROM spans t JOIN days d ON d.date > t.first_date AND d.date < t.last_date
+WHERE NOT EXISTS (SELECT 1 FROM s x WHERE x.ticker = t.ticker AND x.date = d.date)
+"""
+DELIVERY_LAG_STATS_SQL = f"""
+WITH l AS (SELECT ticker,
+                  CAST(datediff('day', bar_date, CAST(timezone('UTC', fetched_at) AS DATE)) AS INTEGER)
+                      AS lag_days
+           FROM {_CHECKED_REL} c WHERE bar_date IS NOT NULL)
+SELECT ticker, count(*) AS n_rows, min(lag_days) AS min_lag_days, max(lag_days) AS max_lag_days,
+       avg(lag_days) AS avg_lag_days, count(*) FILTER (WHERE lag_days > 7) AS n_late
+FROM l GROUP BY ticker
+"""
+MONTHLY_VOLUME_RECONCILIATION_SQL = f"""
+WITH d AS (SELECT ticker, year, month, CAST(sum(volume) AS BIGINT) AS daily_volume
+           FROM {SILVER_REL} s GROUP BY ticker, year, month)
+SELECT coalesce(d.ticker, m.ticker) AS ticker, coalesce(d.year, m.year) AS year,
+       coalesce(d.month, m.month) AS month, d.daily_volume, m.monthly_volume
+FROM d FULL OUTER JOIN {MONTHLY_REL} m
+  ON d.ticker = m.ticker AND d.year = m.year AND d.month = m.month
+WHERE d.daily_volume IS DISTINCT FROM m.monthly_volume
+"""
+_SYMBOL = "upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'))"
+WATCHLIST_COVERAGE_SQL = f"""
+WITH e AS (SELECT watchlist_id, {_SYMBOL} AS sym FROM watch_symbols),
+s AS (SELECT DISTINCT watchlist_id, sym FROM e WHERE sym <> ''),
+k AS (SELECT DISTINCT ticker FROM vendor_bars)
+SELECT c.watchlist_id, c.n_entries, c.n_blank, coalesce(p.n_symbols, 0) AS n_symbols,
+       c.n_entries - c.n_blank - coalesce(p.n_symbols, 0) AS n_repeated,
+       coalesce(p.n_unknown, 0) AS n_unknown
+FROM (SELECT watchlist_id, count(*) AS n_entries, count(*) FILTER (WHERE sym = '') AS n_blank
+      FROM e GROUP BY watchlist_id) c
+LEFT JOIN (SELECT watchlist_id, count(*) AS n_symbols,
+                  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.ticker = s.sym))
+                      AS n_unknown
+           FROM s GROUP BY watchlist_id) p ON p.watchlist_id = c.watchlist_id
+"""
+
+
+def duplicate_bar_report(spark: SparkSession, root: str) -> DataFrame:
+    """Symbol-days landed more than once, with runs and versions."""
+    return quality.duplicate_bar_report(Warehouse(spark, root).bars)
+
+
+def revision_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bars revised between deliveries, first and last delivered values."""
+    return quality.revision_report(Warehouse(spark, root).bars)
+
+
+def ohlc_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars with inconsistent prices or volume."""
+    return quality.ohlc_consistency_check(Warehouse(spark, root).silver())
+
+
+def missing_trading_days(spark: SparkSession, root: str) -> DataFrame:
+    """Market days missing inside each ticker's history."""
+    return quality.missing_trading_days(Warehouse(spark, root).silver())
+
+
+def delivery_lag_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Landing delay per ticker and rows later than seven days."""
+    return quality.delivery_lag_stats(Warehouse(spark, root).bars, 7)
+
+
+def monthly_volume_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Months where monthly gold volume and summed silver volume disagree."""
+    house = Warehouse(spark, root)
+    return quality.monthly_volume_reconciliation(house.silver(), house.gold_monthly())
+
+
+def watchlist_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Hygiene summary of every watch-list."""
+    house = Warehouse(spark, root)
+    return quality.watchlist_coverage(house.landing.watch, house.bars)
+
+
+# --- sketches -------------------------------------------------------------------
+
+APPROX_VOLUME_HEAVY_HITTERS_SQL = f"""
+SELECT ticker, share AS volume_share_pct FROM (
+  SELECT ticker, CAST(sum(volume) AS DOUBLE) * 100
+         / CAST((SELECT sum(volume) FROM {SILVER_REL} t) AS DOUBLE) AS share
+  FROM {SILVER_REL} s GROUP BY ticker) x
+WHERE share >= 1.0
+"""
+
+
+def approx_active_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and estimated distinct tickers landed per bar month."""
+    return sketches.approx_active_tickers(Warehouse(spark, root).bars)
+
+
+def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated tail and median quantiles of daily returns per ticker."""
+    return sketches.approx_return_quantiles(Warehouse(spark, root).silver())
+
+
+def approx_volume_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers holding at least 1% of all clean volume."""
+    return sketches.approx_volume_heavy_hitters(Warehouse(spark, root).silver(), 1.0)
+
+
+# --- ingestion ------------------------------------------------------------------
+
+_LAST_RUN = "(SELECT run_id FROM fetch_runs ORDER BY started_at DESC, run_id DESC LIMIT 1)"
+_FIRST_LIST = "(SELECT min(watchlist_id) FROM watch_symbols)"
+_RUN_SYMBOLS = f"""
+SELECT DISTINCT r.run_id, r.run_date, r.finished_at IS NOT NULL AS finished, {_SYMBOL} AS ticker
+FROM fetch_runs r JOIN watch_symbols w ON w.watchlist_id = r.watchlist_id
+WHERE {_SYMBOL} <> ''
+"""
+_RUN_DELIVERY = f"""
+SELECT c.run_id, c.ticker,
+       count(*) FILTER (WHERE c.bar_date IS NULL) AS n_bad,
+       count(*) FILTER (WHERE c.bar_date >= DATE '2019-01-01' AND c.bar_date < r.run_date) AS n_rows
+FROM {_CHECKED_REL} c JOIN fetch_runs r ON r.run_id = c.run_id
+GROUP BY c.run_id, c.ticker
+"""
+RUN_STATUS_HISTORY_SQL = f"""
+SELECT s.run_id, s.run_date, s.finished, s.ticker, coalesce(d.n_rows, 0) AS n_rows,
+       CASE WHEN coalesce(d.n_bad, 0) > 0 THEN 'error'
+            WHEN coalesce(d.n_rows, 0) = 0 THEN 'empty' ELSE 'ok' END AS status
+FROM ({_RUN_SYMBOLS}) s LEFT JOIN ({_RUN_DELIVERY}) d ON d.run_id = s.run_id AND d.ticker = s.ticker
+"""
+INGEST_STATUS_SQL = f"""
+SELECT ticker, n_rows, status FROM ({RUN_STATUS_HISTORY_SQL}) h WHERE run_id = {_LAST_RUN}
+"""
+WATCHLIST_BARS_SQL = f"""
+SELECT ticker, date, open, high, low, close, volume FROM {SILVER_REL} s
+WHERE date >= DATE '2019-01-01' AND ticker IN (
+  SELECT {_SYMBOL} FROM watch_symbols WHERE watchlist_id = {_FIRST_LIST})
+"""
+
+
+def _latest_run_id(runs: DataFrame) -> int:
+    row = runs.orderBy(F.desc("started_at"), F.desc("run_id")).select("run_id").first()
+    if row is None:
+        raise ValueError("no fetch runs")
+    return int(row[0])
+
+
+def run_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every watch-list symbol in every fetch run."""
+    house = Warehouse(spark, root)
+    land = house.landing
+    return ingest.run_symbol_status(land.bars, land.runs, land.watch)
+
+
+def ingest_status(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery status per symbol of the latest fetch run."""
+    land = Warehouse(spark, root).landing
+    return ingest.ingest_status(land.bars, land.runs, land.watch, _latest_run_id(land.runs))
+
+
+def watchlist_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars of the first watch-list's symbols since 2019."""
+    house = Warehouse(spark, root)
+    watch = house.landing.watch
+    first = watch.agg(F.min("watchlist_id")).first()[0]
+    return ingest.watchlist_bars(house.silver(), watch, first)
+
+
+
+# --- jobs that write ------------------------------------------------------------
+
+
+def _paths(spark: SparkSession, label: str) -> LayerPaths:
+    return LayerPaths(workspace.fresh_folder(spark, label))
+
+
+def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver (partitioned by ticker and year) and return the stored table."""
+    house = Warehouse(spark, root)
+    paths = _paths(spark, "silver")
+    refresh_plan.build_silver_table(house.bars, paths.silver, house.at)
+    return read_layer(spark, paths.silver, schemas.SILVER)
+
+
+def build_gold_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Write the enriched daily table (partitioned by ticker) and return it."""
+    house = Warehouse(spark, root)
+    paths = _paths(spark, "gold-daily")
+    write_gold_daily(house.gold_daily(), paths.gold_daily)
+    return read_layer(spark, paths.gold_daily, schemas.GOLD_DAILY)
+
+
+def build_gold_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Write the monthly table (partitioned by ticker) and return it."""
+    house = Warehouse(spark, root)
+    paths = _paths(spark, "gold-monthly")
+    write_gold_monthly(house.gold_monthly(), paths.gold_monthly)
+    return read_layer(spark, paths.gold_monthly, schemas.GOLD_MONTHLY)
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quarantine table of rejected landed rows and return it."""
+    house = Warehouse(spark, root)
+    paths = _paths(spark, "quarantine")
+    refresh_plan.build_quarantine_table(house.bars, paths.quarantine)
+    return read_layer(spark, paths.quarantine, schemas.QUARANTINE)
+
+
+_LAYER_COUNTS = [
+    ("landed", "SELECT * FROM vendor_bars"),
+    ("quarantined", layers.QUARANTINE_SQL),
+    ("silver", BUILD_SILVER_SQL),
+    ("gold_daily", BUILD_GOLD_DAILY_SQL),
+    ("gold_monthly", BUILD_GOLD_MONTHLY_SQL),
+]
+DAILY_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS layer, count(*) AS n_rows FROM ({sql}) t" for name, sql in _LAYER_COUNTS
+)
+
+
+def _columns_sql(schema) -> str:
+    return "[" + ", ".join(f"'{c}'" for c in schema.fieldNames()) + "]"
+
+
+LAYER_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS layer, count(*) AS n_rows, {_columns_sql(schema)} AS columns FROM ({sql}) t"
+    for name, sql, schema in [
+        ("landed", "SELECT * FROM vendor_bars", schemas.LANDED),
+        ("silver", BUILD_SILVER_SQL, schemas.SILVER),
+        ("gold_daily", BUILD_GOLD_DAILY_SQL, schemas.GOLD_DAILY),
+        ("gold_monthly", BUILD_GOLD_MONTHLY_SQL, schemas.GOLD_MONTHLY),
+    ]
+)
+REGISTER_GOLD_SQL = f"""
+SELECT 'gold_daily_enriched' AS table_name, count(*) AS n_rows FROM {GOLD_REL} g
+UNION ALL
+SELECT 'gold_monthly_aggregates', count(*) FROM {MONTHLY_REL} m
+"""
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every layer, register gold, and report rows per layer."""
+    house = Warehouse(spark, root)
+    return refresh_plan.daily_refresh(spark, house.bars, _paths(spark, "refresh"), house.at)
+
+
+def layer_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and columns of every layer from landing to gold."""
+    house = Warehouse(spark, root)
+    return refresh_plan.layer_audit(house.bars, house.at)
+
+
+def register_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Write both gold tables, register them by name and count them through SQL."""
+    house = Warehouse(spark, root)
+    paths = _paths(spark, "gold")
+    write_gold_daily(house.gold_daily(), paths.gold_daily)
+    write_gold_monthly(house.gold_monthly(), paths.gold_monthly)
+    names = register_gold_tables(spark, paths.gold_daily, paths.gold_monthly)
+    return refresh_plan.registered_counts(spark, names)
+
+
+def recover_partition_column(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver by ticker and year, then read it back from the folder names."""
+    house = Warehouse(spark, root)
+    paths = _paths(spark, "recover")
+    write_silver(house.silver(), paths.silver)
+    return recover_partitions(spark, paths.silver, schemas.SILVER)
+
+
+RECOVER_PARTITION_COLUMN_SQL = BUILD_SILVER_SQL
+
+
+# Bronze rows of the given (run, ticker) pairs, as landed.
+def _bronze_sql(chosen: str) -> str:
+    return f"""
+SELECT c.ticker, strftime(c.bar_date, '%Y-%m-%d') AS date,
+       c.open * c.factor AS open, c.high * c.factor AS high, c.low * c.factor AS low,
+       c.close * c.factor AS close, c.volume,
+       CAST(year(c.bar_date) AS INTEGER) AS year, CAST(month(c.bar_date) AS INTEGER) AS month
+FROM {_CHECKED_REL} c
+JOIN ({chosen}) k ON k.run_id = c.run_id AND k.ticker = c.ticker
+JOIN fetch_runs r ON r.run_id = c.run_id
+WHERE c.bar_date >= DATE '2019-01-01' AND c.bar_date < r.run_date
+"""
+
+
+BUILD_BRONZE_SQL = _bronze_sql(
+    f"SELECT run_id, ticker FROM ({RUN_STATUS_HISTORY_SQL}) h WHERE status = 'ok' AND run_id = {_LAST_RUN}"
+)
+REPLAY_RUNS_BRONZE_SQL = _bronze_sql(
+    f"""SELECT run_id, ticker FROM (
+          SELECT h.run_id, h.ticker, row_number() OVER (PARTITION BY h.ticker
+                 ORDER BY r.started_at DESC, r.run_id DESC) AS rn
+          FROM ({RUN_STATUS_HISTORY_SQL}) h JOIN fetch_runs r ON r.run_id = h.run_id
+          WHERE h.status = 'ok') x WHERE rn = 1"""
+)
+BAR_UPSERT_SQL = f"""
+SELECT ticker, date, open, high, low, close, volume, run_id, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, volume DESC,
+            close DESC, open DESC, high DESC, low DESC, run_id DESC) AS rn
+  FROM ({layers.USABLE_SQL}) u) x
+WHERE rn = 1
+"""
+_LANDED_BEFORE = (
+    "(SELECT min(fetched_at) FROM vendor_bars WHERE run_id = "
+    "(SELECT run_id FROM vendor_bars ORDER BY fetched_at DESC, run_id DESC LIMIT 1))"
+)
+GOLD_AS_OF_LANDING_SQL = layers.sql_over(
+    BUILD_GOLD_DAILY_SQL, f"SELECT * FROM vendor_bars WHERE fetched_at < {_LANDED_BEFORE}"
+)
+INCREMENTAL_GOLD_REFRESH_SQL = layers.sql_over(
+    BUILD_GOLD_DAILY_SQL,
+    f"""SELECT * FROM vendor_bars WHERE run_id IN (
+          SELECT run_id FROM fetch_runs r WHERE (r.started_at, r.run_id) <=
+            (SELECT (started_at, run_id) FROM fetch_runs WHERE run_id = {_LAST_RUN}))""",
+)
+
+
+def build_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land the latest fetch run's ok symbols as bronze and return the landed rows.
+
+    The run's delivery status per symbol is logged; broken or empty symbols
+    are skipped without stopping the others.
+    """
+    land = Warehouse(spark, root).landing
+    paths = _paths(spark, "bronze")
+    status = bronze_plan.land_run(spark, land, _latest_run_id(land.runs), paths.bronze)
+    for row in status.where(F.col("status") != ingest.OK).collect():
+        log.info("skipped %s: %s", row["ticker"], row["status"])
+    return bronze_plan.read_bronze(spark, paths.bronze)
+
+
+def replay_runs_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land every fetch run in order and return the resulting bronze."""
+    land = Warehouse(spark, root).landing
+    paths = _paths(spark, "replay")
+    bronze_plan.replay_runs(spark, land, paths.bronze, f"{paths.progress}/bronze")
+    return bronze_plan.read_bronze(spark, paths.bronze)
+
+
+def bar_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every fetch run into a bar store in order and return the store."""
+    land = Warehouse(spark, root).landing
+    paths = _paths(spark, "store")
+    upsert.merge_runs(spark, land, paths.bar_store, f"{paths.progress}/store")
+    return upsert.read_store(spark, paths.bar_store)
+
+
+def gold_as_of_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Gold daily as it stood before the most recently landed run began landing."""
+    bars = Warehouse(spark, root).bars
+    last_run = bars.select(F.max_by("run_id", F.struct("fetched_at", "run_id"))).scalar()
+    cutoff = bars.where(F.col("run_id") == last_run).select(F.min("fetched_at")).scalar()
+    return layers.gold_daily(bars.where(F.col("fetched_at") < cutoff), REFRESH_AT)
+
+
+def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store layers as of the runs before the latest, then refresh its tickers only."""
+    house = Warehouse(spark, root)
+    land = house.landing
+    run_id = _latest_run_id(land.runs)
+    paths = _paths(spark, "incremental")
+    before = land.bars.join(progress.runs_before(land.runs, run_id).select("run_id"), "run_id", "left_semi")
+    refresh_plan.build_silver_table(before, paths.silver, house.at)
+    refresh_plan.build_gold_tables(spark, paths.silver, paths.gold_daily, paths.gold_monthly)
+    so_far = land.bars.join(progress.runs_up_to(land.runs, run_id).select("run_id"), "run_id", "left_semi")
+    incremental.refresh_after_run(spark, so_far, run_id, paths, house.at)
+    return read_layer(spark, paths.gold_daily, schemas.GOLD_DAILY)

@@ -115,6 +115,11 @@ WHERE reason IS NOT NULL
 """
 
 
+def sql_over(sql: str, landed_sql: str) -> str:
+    """A reference SQL text reading ``landed_sql`` instead of all of ``vendor_bars``."""
+    return sql.replace("FROM vendor_bars v", f"FROM ({landed_sql}) v")
+
+
 def sql_with_at(sql: str, at: str) -> str:
     """Fill ``{at}`` in a reference SQL text with a UTC timestamp literal."""
     return sql.replace("{at}", f"TIMESTAMPTZ '{at}+00'")

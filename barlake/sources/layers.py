@@ -88,25 +88,32 @@ def write_bronze(bars: DataFrame, path: str) -> None:
 
 
 def write_silver(
-    silver: DataFrame, path: str, partition_by: Sequence[str] = ("ticker", "year")
+    silver: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = ("ticker", "year"),
+    mode: str = "static",
 ) -> None:
-    """Replace the whole silver table, partitioned by ticker and year by default."""
-    _write_partitioned(silver.select(*schemas.SILVER.fieldNames()), path, list(partition_by), "static")
+    """Write silver partitioned by ticker and year by default.
+
+    ``mode="static"`` replaces the whole table; ``"dynamic"`` replaces only
+    the partitions present in ``silver`` (incremental refreshes).
+    """
+    _write_partitioned(silver.select(*schemas.SILVER.fieldNames()), path, list(partition_by), mode)
 
 
 def write_gold_daily(
-    gold: DataFrame, path: str, partition_by: Sequence[str] = ("ticker",)
+    gold: DataFrame, path: str, partition_by: Sequence[str] = ("ticker",), mode: str = "static"
 ) -> None:
-    """Replace the whole enriched daily table, partitioned by ticker."""
-    _write_partitioned(gold.select(*schemas.GOLD_DAILY.fieldNames()), path, list(partition_by), "static")
+    """Write the enriched daily table partitioned by ticker (whole table by default)."""
+    _write_partitioned(gold.select(*schemas.GOLD_DAILY.fieldNames()), path, list(partition_by), mode)
 
 
 def write_gold_monthly(
-    monthly: DataFrame, path: str, partition_by: Sequence[str] = ("ticker",)
+    monthly: DataFrame, path: str, partition_by: Sequence[str] = ("ticker",), mode: str = "static"
 ) -> None:
-    """Replace the whole monthly table, partitioned by ticker."""
+    """Write the monthly table partitioned by ticker (whole table by default)."""
     _write_partitioned(
-        monthly.select(*schemas.GOLD_MONTHLY.fieldNames()), path, list(partition_by), "static"
+        monthly.select(*schemas.GOLD_MONTHLY.fieldNames()), path, list(partition_by), mode
     )
 
 

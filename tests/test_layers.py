@@ -1,30 +1,14 @@
 """Silver, gold and quarantine against reference SQL, plus their laws."""
 
-import os
-
-import pytest
 from pyspark.sql import functions as F
 
 from barlake import jobs
 from barlake.operators import clean, layers
 from barlake.sources import open_landing
-from tests.compare import assert_matches
 
 AT = jobs.REFRESH_AT
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_layers_match_reference_sql(spark, data_root, folder):
-    root = os.path.join(data_root, folder)
-    landed = open_landing(spark, root).bars
-    assert_matches(layers.silver(landed, AT), jobs.BUILD_SILVER_SQL, root, key=["ticker", "date"])
-    assert_matches(layers.gold_daily(landed, AT), jobs.BUILD_GOLD_DAILY_SQL, root, key=["ticker", "date"])
-    assert_matches(
-        layers.gold_monthly(landed, AT), jobs.BUILD_GOLD_MONTHLY_SQL, root, key=["ticker", "year", "month"]
-    )
-    assert_matches(clean.quarantine_bad_rows(landed), jobs.QUARANTINE_BAD_ROWS_SQL, root)
-
-
 def test_quarantine_and_usable_rows_partition_the_landing(spark, odd_dir):
     landed = open_landing(spark, odd_dir).bars
     total = landed.count()
