@@ -17,7 +17,9 @@ def parse_iso_date(text: Column | str) -> Column:
     whatever the session's ANSI setting.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(ISO_DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
+    # Once the shape is fixed, a plain cast parses it (and rejects impossible
+    # days) much faster than a pattern-based parser.
+    return F.when(text.rlike(ISO_DATE_SHAPE), text.try_cast("date"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -237,6 +237,10 @@ SELECT ticker, printf('%d-%02d', year, month) AS period, avg(monthly_return) AS
 FROM {MONTHLY_REL} m WHERE ticker IN {_FIRST3_MONTHLY} AND monthly_return IS NOT NULL
 GROUP BY ticker, period ORDER BY ticker, period
 """
+MONTHLY_HEATMAP_SQL = f"""
+PIVOT ({MONTHLY_RETURN_MATRIX_SQL}) ON period USING max(avg_monthly_return)
+GROUP BY ticker ORDER BY ticker
+"""
 CUMULATIVE_RETURNS_SQL = f"""
 SELECT date, ticker, close,
        close / nullif(first_value(close) OVER (PARTITION BY ticker ORDER BY date
@@ -285,6 +289,12 @@ def monthly_return_matrix(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.monthly_return_matrix(Warehouse(spark, root).gold_monthly())
 
 
+def monthly_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Heatmap of the default selection, one column per ``YYYY-MM`` period."""
+    matrix = dashboard.monthly_return_matrix(Warehouse(spark, root).gold_monthly())
+    return dashboard.heatmap_wide(matrix)
+
+
 def cumulative_returns(spark: SparkSession, root: str) -> DataFrame:
     """Growth since the first bar for the default selection."""
     return dashboard.cumulative_returns(Warehouse(spark, root).silver())

@@ -29,21 +29,25 @@ PREFERENCE = ("volume", "close", "open", "high", "low")
 
 
 def _checked(landed: DataFrame) -> DataFrame:
-    factor = adjustment_factor()
+    """Landed rows plus ``bar_date``, ``factor`` and ``reason`` (NULL when kept).
+
+    The factor is projected once, so every check reuses it.
+    """
+    staged = landed.withColumns({"bar_date": parse_iso_date("date"), "factor": adjustment_factor()})
+    factor = F.col("factor")
     adjusted = adjusted_prices(factor)
     raw_missing = F.col("volume").isNull()
     for name in PRICE_COLUMNS:
         raw_missing = raw_missing | is_missing(F.col(name))
-    adjusted_missing = F.lit(False)
+    adjusted_missing = is_missing(factor)
     for name in PRICE_COLUMNS:
-        adjusted_missing = adjusted_missing | is_missing(adjusted[name])
-    bar_date = parse_iso_date("date")
+        adjusted_missing = adjusted_missing | F.isnan(adjusted[name])
     reason = (
-        F.when(bar_date.isNull(), F.lit(BAD_DATE))
+        F.when(F.col("bar_date").isNull(), F.lit(BAD_DATE))
         .when(raw_missing, F.lit(MISSING_VALUE))
         .when(adjusted_missing, F.lit(NO_ADJUSTMENT))
     )
-    return landed.withColumns({"bar_date": bar_date, "reason": reason})
+    return staged.withColumn("reason", reason)
 
 
 def rejection_reason(landed: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def rejection_reason(landed: DataFrame) -> DataFrame:
     ``no_adjustment``: the adjustment factor ``adj_close / close`` cannot be
     applied (``adj_close`` NULL, ``close`` 0).
     """
-    return _checked(landed).drop("bar_date")
+    return _checked(landed).drop("bar_date", "factor")
 
 
 def quarantine_bad_rows(landed: DataFrame) -> DataFrame:
@@ -77,9 +81,8 @@ def usable_bars(landed: DataFrame) -> DataFrame:
     run_id, fetched_at, and the unadjusted close as ``raw_close`` for
     revision tracking (volume is never adjusted).
     """
-    factor = adjustment_factor()
-    adjusted = adjusted_prices(factor)
     checked = _checked(landed).where(F.col("reason").isNull())
+    adjusted = adjusted_prices(F.col("factor"))
     return checked.select(
         "ticker",
         F.col("bar_date").alias("date"),

@@ -144,11 +144,13 @@ def monthly_return_matrix(monthly: DataFrame, tickers=None) -> DataFrame:
 def heatmap_wide(matrix: DataFrame, periods: Sequence[str] | None = None) -> DataFrame:
     """The matrix pivoted to one column per period (sorted), one row per ticker.
 
-    Passing ``periods`` skips the extra job Spark runs to find them.
+    The number of columns is the number of months in the history, a small
+    calendar-bounded list; Spark finds and sorts it with one extra job
+    unless ``periods`` is given.
     """
     grouped = matrix.groupBy("ticker")
-    pivoted = grouped.pivot("period", sorted(periods) if periods else None)
-    return pivoted.agg(F.first("avg_monthly_return")).orderBy("ticker")
+    pivoted = grouped.pivot("period", sorted(periods)) if periods else grouped.pivot("period")
+    return pivoted.agg(F.max("avg_monthly_return")).orderBy("ticker")
 
 
 def cumulative_returns(silver: DataFrame, tickers=None, start=None, end=None) -> DataFrame:

@@ -1,9 +1,17 @@
 """Readers and writers: the landing zone, the layer tables and the catalog."""
 
-from barlake.sources.landing import Landing, open_landing, read_fetch_runs, read_landed, read_watch_symbols
+from barlake.sources.landing import (
+    Landing,
+    normalise_vendor_columns,
+    open_landing,
+    read_fetch_runs,
+    read_landed,
+    read_watch_symbols,
+)
 from barlake.sources.layers import (
     concat_parts,
     read_layer,
+    read_parts,
     recover_partition_column,
     register_gold,
     scan_prefix,
@@ -16,11 +24,13 @@ from barlake.sources.layers import (
 
 __all__ = [
     "Landing",
+    "normalise_vendor_columns",
     "open_landing",
     "read_landed",
     "read_fetch_runs",
     "read_watch_symbols",
     "read_layer",
+    "read_parts",
     "scan_prefix",
     "recover_partition_column",
     "register_gold",

@@ -174,6 +174,25 @@ def concat_parts(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def read_parts(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Landed part files whose columns differ, read as one table by column name.
+
+    One multi-file scan with ``mergeSchema``: columns are matched by name,
+    a column missing from a file reads as NULL there, and repeated rows
+    stay.  With ``schema`` the result has exactly those columns, in order.
+    """
+    merged = spark.read.option("mergeSchema", "true").parquet(*paths)
+    if schema is None:
+        return merged
+    present = set(merged.columns)
+    return merged.select(
+        *[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def audit_row(name: str, df: DataFrame) -> DataFrame:
     """One-row summary of a layer: its name, row count and column list."""
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(

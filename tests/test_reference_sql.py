@@ -12,7 +12,7 @@ ORDERED = {
     "preview_daily", "latest_close", "top_volatile", "monthly_return_report", "quarterly_returns",
     "quarterly_leaders", "signal_report", "return_summary", "volume_share", "ticker_universe",
     "latest_signals", "candlestick_series", "returns_series", "volatility_series",
-    "monthly_return_matrix", "cumulative_returns",
+    "monthly_return_matrix", "cumulative_returns", "monthly_heatmap",
 }
 
 JOBS = sorted(
