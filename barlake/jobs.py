@@ -33,6 +33,7 @@ from barlake.operators.sqltext import trend_signal as _sql_signal
 from barlake.plans import bronze as bronze_plan
 from barlake.plans import incremental, progress, upsert, workspace
 from barlake.plans import refresh as refresh_plan
+from barlake.plans.materialised import MaterialisedLayers
 from barlake.plans.refresh import LayerPaths
 from barlake.sources import open_landing
 from barlake.sources.layers import read_layer, write_gold_daily, write_gold_monthly, write_silver
@@ -47,26 +48,39 @@ BENCHMARK = "QVZ"
 
 
 class Warehouse:
-    """Lazily derived layers of one landing root (plans only, nothing cached)."""
+    """The layers of one landing root.
+
+    Silver and gold come from the materialised snapshot of the landed files
+    (built once, then shared by every report); ``bars`` and the other
+    landing tables are read directly.
+    """
 
     def __init__(self, spark: SparkSession, root: str, at: str = REFRESH_AT):
         self.spark = spark
         self.root = root
         self.at = at
         self.landing = open_landing(spark, root)
+        self._layers: MaterialisedLayers | None = None
 
     @property
     def bars(self) -> DataFrame:
         return self.landing.bars
 
+    @property
+    def layers(self) -> MaterialisedLayers:
+        if self._layers is None:
+            path = f"{self.root.rstrip('/')}/vendor_bars.parquet"
+            self._layers = MaterialisedLayers(self.spark, self.bars, path, self.at)
+        return self._layers
+
     def silver(self) -> DataFrame:
-        return layers.silver(self.bars, self.at)
+        return self.layers.silver()
 
     def gold_daily(self) -> DataFrame:
-        return layers.gold_daily(self.bars, self.at)
+        return self.layers.gold_daily()
 
     def gold_monthly(self) -> DataFrame:
-        return layers.gold_monthly(self.bars, self.at)
+        return self.layers.gold_monthly()
 
 
 def _rel(sql: str) -> str:
@@ -87,18 +101,18 @@ QUARANTINE_BAD_ROWS_SQL = layers.QUARANTINE_SQL
 
 
 def silver_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Silver: clean, adjusted, deduplicated bars with returns (no write)."""
-    return Warehouse(spark, root).silver()
+    """Silver derived from the landed bars in one plan (no write)."""
+    return layers.silver(open_landing(spark, root).bars, REFRESH_AT)
 
 
 def gold_daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Gold daily: silver plus moving averages and rolling volatility (no write)."""
-    return Warehouse(spark, root).gold_daily()
+    """Gold daily derived from the landed bars in one plan (no write)."""
+    return layers.gold_daily(open_landing(spark, root).bars, REFRESH_AT)
 
 
 def gold_monthly_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Gold monthly: monthly bars resampled from silver (no write)."""
-    return Warehouse(spark, root).gold_monthly()
+    """Gold monthly derived from the landed bars in one plan (no write)."""
+    return layers.gold_monthly(open_landing(spark, root).bars, REFRESH_AT)
 
 
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -575,6 +589,28 @@ LEFT JOIN (SELECT watchlist_id, count(*) AS n_symbols,
 """
 
 
+SPLIT_EVENTS_SQL = f"""
+WITH b AS (
+  SELECT ticker, date, raw_close, close AS adj_close FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date
+              ORDER BY volume DESC, close DESC, open DESC, high DESC, low DESC, raw_close DESC) AS rn
+    FROM ({layers.USABLE_SQL}) u) x WHERE rn = 1),
+s AS (
+  SELECT *, lag(raw_close) OVER w AS previous_close,
+         (adj_close / nullif(lag(adj_close) OVER w, 0))
+           / nullif(raw_close / nullif(lag(raw_close) OVER w, 0), 0) AS ratio
+  FROM b WINDOW w AS (PARTITION BY ticker ORDER BY date))
+SELECT ticker, date, previous_close, raw_close AS close, {reports.R('ratio', 4)} AS ratio,
+       CASE WHEN ratio >= 1 THEN 'split' ELSE 'consolidation' END AS kind
+FROM s WHERE ratio >= 1.5 OR ratio <= 1.0 / 1.5
+"""
+
+
+def split_events(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a symbol split or consolidated, from raw versus adjusted closes."""
+    return quality.split_events(Warehouse(spark, root).bars)
+
+
 def duplicate_bar_report(spark: SparkSession, root: str) -> DataFrame:
     """Symbol-days landed more than once, with runs and versions."""
     return quality.duplicate_bar_report(Warehouse(spark, root).bars)
@@ -718,7 +754,7 @@ def build_gold_daily(spark: SparkSession, root: str) -> DataFrame:
     """Write the enriched daily table (partitioned by ticker) and return it."""
     house = Warehouse(spark, root)
     paths = _paths(spark, "gold-daily")
-    write_gold_daily(house.gold_daily(), paths.gold_daily)
+    write_gold_daily(layers.gold_daily(house.bars, house.at), paths.gold_daily)
     return read_layer(spark, paths.gold_daily, schemas.GOLD_DAILY)
 
 
@@ -726,7 +762,7 @@ def build_gold_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Write the monthly table (partitioned by ticker) and return it."""
     house = Warehouse(spark, root)
     paths = _paths(spark, "gold-monthly")
-    write_gold_monthly(house.gold_monthly(), paths.gold_monthly)
+    write_gold_monthly(layers.gold_monthly(house.bars, house.at), paths.gold_monthly)
     return read_layer(spark, paths.gold_monthly, schemas.GOLD_MONTHLY)
 
 
@@ -782,12 +818,17 @@ def layer_audit(spark: SparkSession, root: str) -> DataFrame:
     return refresh_plan.layer_audit(house.bars, house.at)
 
 
+def build_gold_tables_from(spark: SparkSession, house: Warehouse, paths: LayerPaths) -> None:
+    """Write silver, then both gold tables from it, under ``paths``."""
+    refresh_plan.build_silver_table(house.bars, paths.silver, house.at)
+    refresh_plan.build_gold_tables(spark, paths.silver, paths.gold_daily, paths.gold_monthly)
+
+
 def register_gold(spark: SparkSession, root: str) -> DataFrame:
     """Write both gold tables, register them by name and count them through SQL."""
     house = Warehouse(spark, root)
     paths = _paths(spark, "gold")
-    write_gold_daily(house.gold_daily(), paths.gold_daily)
-    write_gold_monthly(house.gold_monthly(), paths.gold_monthly)
+    build_gold_tables_from(spark, house, paths)
     names = register_gold_tables(spark, paths.gold_daily, paths.gold_monthly)
     return refresh_plan.registered_counts(spark, names)
 
@@ -796,7 +837,7 @@ def recover_partition_column(spark: SparkSession, root: str) -> DataFrame:
     """Write silver by ticker and year, then read it back from the folder names."""
     house = Warehouse(spark, root)
     paths = _paths(spark, "recover")
-    write_silver(house.silver(), paths.silver)
+    write_silver(layers.silver(house.bars, house.at), paths.silver)
     return recover_partitions(spark, paths.silver, schemas.SILVER)
 
 

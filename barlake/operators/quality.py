@@ -175,3 +175,41 @@ __all__ = [
     "watchlist_coverage",
     "market_days",
 ]
+
+
+def split_events(landed: DataFrame, min_ratio: float = 1.5) -> DataFrame:
+    """Days on which a symbol split or consolidated, with the implied ratio.
+
+    On the delivery cleaning keeps for each symbol and day, compare the
+    day-over-day change of the raw close with that of the adjusted close.
+    Market moves cancel out of ``adjusted change / raw change``; a split
+    shows as a ratio near its factor (2 for two-for-one) and a
+    consolidation as its inverse.  Days whose ratio is at least
+    ``min_ratio`` (or at most its inverse) are reported; dividends and
+    revisions move the ratio far less.
+    """
+    from barlake.operators.clean import PREFERENCE
+
+    usable = usable_bars(landed)
+    best = usable.groupBy("ticker", "date").agg(
+        F.max(F.struct(*PREFERENCE, "raw_close")).alias("b")
+    )
+    bars = best.select(
+        "ticker", "date", F.col("b.raw_close").alias("raw_close"), F.col("b.close").alias("adj_close")
+    )
+    w = by_ticker()
+    raw_change = F.try_divide(F.col("raw_close"), F.lag("raw_close").over(w))
+    adj_change = F.try_divide(F.col("adj_close"), F.lag("adj_close").over(w))
+    staged = bars.withColumns(
+        {"previous_close": F.lag("raw_close").over(w), "ratio": F.try_divide(adj_change, raw_change)}
+    )
+    events = staged.where((F.col("ratio") >= min_ratio) | (F.col("ratio") <= 1.0 / min_ratio))
+    kind = F.when(F.col("ratio") >= 1, F.lit("split")).otherwise(F.lit("consolidation"))
+    return events.select(
+        "ticker",
+        "date",
+        "previous_close",
+        F.col("raw_close").alias("close"),
+        F.round("ratio", 4).alias("ratio"),
+        kind.alias("kind"),
+    )
