@@ -81,9 +81,12 @@ def write_bronze(bars: DataFrame, path: str) -> None:
     """Land bronze rows, replacing only the ticker partitions present in ``bars``.
 
     Tickers not in ``bars`` keep what they had, so a symbol skipped by a run
-    keeps its previous history.
+    keeps its previous history.  Bronze keeps every delivered copy, so one
+    symbol can hold a large share of the rows: rows are clustered by ticker
+    with a rebalance, which lets adaptive execution split an oversized
+    ticker over several writers instead of one straggler.
     """
-    clustered = bars.select(*schemas.BRONZE.fieldNames()).repartition("ticker")
+    clustered = bars.select(*schemas.BRONZE.fieldNames()).hint("rebalance", "ticker")
     _write_partitioned(clustered, path, ["ticker"], "dynamic")
 
 
