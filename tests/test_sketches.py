@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from barlake import jobs
 from barlake.operators import sketches
-from barlake.sources import open_landing
 from tests.compare import duck
 
 
