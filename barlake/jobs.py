@@ -611,6 +611,42 @@ def split_events(spark: SparkSession, root: str) -> DataFrame:
     return quality.split_events(Warehouse(spark, root).bars)
 
 
+RUN_DIFF_SQL = f"""
+WITH b AS (
+  SELECT run_id, ticker, date, raw_close AS close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, ticker, date
+              ORDER BY volume DESC, close DESC, open DESC, high DESC, low DESC, raw_close DESC) AS rn
+    FROM ({layers.USABLE_SQL}) u) x WHERE rn = 1),
+p AS (
+  SELECT * FROM (
+    SELECT watchlist_id, run_id,
+           lag(run_id) OVER (PARTITION BY watchlist_id ORDER BY started_at, run_id) AS previous_run_id
+    FROM fetch_runs) r
+  WHERE previous_run_id IS NOT NULL),
+l AS (SELECT p.watchlist_id, p.run_id, p.previous_run_id, b.ticker, b.date, b.close, b.volume
+      FROM b JOIN p ON p.run_id = b.run_id),
+e AS (SELECT p.watchlist_id, p.run_id, p.previous_run_id, b.ticker, b.date,
+             b.close AS previous_close, b.volume AS previous_volume
+      FROM b JOIN p ON p.previous_run_id = b.run_id),
+j AS (
+  SELECT coalesce(l.watchlist_id, e.watchlist_id) AS watchlist_id, coalesce(l.run_id, e.run_id) AS run_id,
+         coalesce(l.previous_run_id, e.previous_run_id) AS previous_run_id,
+         coalesce(l.ticker, e.ticker) AS ticker, coalesce(l.date, e.date) AS date,
+         CASE WHEN e.ticker IS NULL THEN 'added' WHEN l.ticker IS NULL THEN 'withdrawn'
+              WHEN l.close IS DISTINCT FROM e.previous_close
+                   OR l.volume IS DISTINCT FROM e.previous_volume THEN 'revised' END AS change,
+         e.previous_close, l.close, e.previous_volume, l.volume
+  FROM l FULL OUTER JOIN e ON l.run_id = e.run_id AND l.ticker = e.ticker AND l.date = e.date)
+SELECT * FROM j WHERE change IS NOT NULL
+"""
+
+
+def run_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Bars added, withdrawn or revised between consecutive runs of each watch-list."""
+    land = Warehouse(spark, root).landing
+    return quality.run_diff(land.bars, land.runs)
+
+
 def duplicate_bar_report(spark: SparkSession, root: str) -> DataFrame:
     """Symbol-days landed more than once, with runs and versions."""
     return quality.duplicate_bar_report(Warehouse(spark, root).bars)

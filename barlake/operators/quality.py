@@ -213,3 +213,63 @@ def split_events(landed: DataFrame, min_ratio: float = 1.5) -> DataFrame:
         F.round("ratio", 4).alias("ratio"),
         kind.alias("kind"),
     )
+
+
+def consecutive_runs(runs: DataFrame) -> DataFrame:
+    """Each run with the previous run of the same watch-list (by start time, then id)."""
+    from pyspark.sql import Window
+
+    order = Window.partitionBy("watchlist_id").orderBy("started_at", "run_id")
+    paired = runs.select("watchlist_id", "run_id", F.lag("run_id").over(order).alias("previous_run_id"))
+    return paired.where(F.col("previous_run_id").isNotNull())
+
+
+def run_diff(landed: DataFrame, runs: DataFrame) -> DataFrame:
+    """What changed between consecutive deliveries of each watch-list.
+
+    Each run's usable bars (one per symbol and day, the delivery cleaning
+    prefers) are compared with the previous run's: ``added`` when only the
+    later run has the bar, ``withdrawn`` when only the earlier one does,
+    ``revised`` when the unadjusted close or the volume differ.  Unchanged
+    bars are not listed.  Every bar meets at most one partner per side, so
+    the comparison is an equi-join with no fan-out.
+    """
+    from barlake.operators.clean import PREFERENCE
+
+    usable = usable_bars(landed)
+    per_run = usable.groupBy("run_id", "ticker", "date").agg(
+        F.max(F.struct(*PREFERENCE, "raw_close")).alias("b")
+    ).select("run_id", "ticker", "date", F.col("b.raw_close").alias("close"), F.col("b.volume").alias("volume"))
+    pairs = consecutive_runs(runs)
+    later = per_run.join(pairs, "run_id")
+    earlier = per_run.withColumnRenamed("run_id", "previous_run_id").join(pairs, "previous_run_id").select(
+        "watchlist_id",
+        "run_id",
+        "previous_run_id",
+        "ticker",
+        "date",
+        F.col("close").alias("previous_close"),
+        F.col("volume").alias("previous_volume"),
+    )
+    both = later.join(earlier, ["watchlist_id", "run_id", "previous_run_id", "ticker", "date"], "full_outer")
+    change = (
+        F.when(F.col("previous_volume").isNull() & F.col("previous_close").isNull(), F.lit("added"))
+        .when(F.col("volume").isNull() & F.col("close").isNull(), F.lit("withdrawn"))
+        .when(
+            ~F.col("close").eqNullSafe(F.col("previous_close"))
+            | ~F.col("volume").eqNullSafe(F.col("previous_volume")),
+            F.lit("revised"),
+        )
+    )
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "watchlist_id",
+        "run_id",
+        "previous_run_id",
+        "ticker",
+        "date",
+        "change",
+        "previous_close",
+        "close",
+        "previous_volume",
+        "volume",
+    )
