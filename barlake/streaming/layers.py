@@ -104,9 +104,9 @@ class LayerStream:
         if stored is not None:
             fresh = _keep_unchanged_stamps(fresh, stored)
         # The result replaces partitions it was read from: materialise it first.
+        # An empty batch writes nothing, and a dynamic overwrite of nothing
+        # leaves every partition as it was.
         silver = fresh.checkpoint()
-        if silver.isEmpty():
-            return
         write_silver(silver, self.paths.silver, partition_by=("ticker",), mode="dynamic")
         write_gold_daily(to_gold_daily(silver), self.paths.gold_daily, mode="dynamic")
         write_gold_monthly(monthly_bars(silver), self.paths.gold_monthly, mode="dynamic")
