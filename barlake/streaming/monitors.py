@@ -1,9 +1,9 @@
 """Small continuously maintained views: latest close per ticker, run progress.
 
 Both are streaming aggregations whose state lives in Spark's state store
-(one entry per ticker, or per run), so a restart resumes from the
-checkpoint without counting a row twice.  Each micro-batch rewrites the
-complete, small result table, which keeps the sink idempotent.
+(one entry per ticker, or per run and ticker), so a restart resumes from
+the checkpoint without counting a row twice.  Each micro-batch rewrites
+the complete, small result table, which keeps the sink idempotent.
 """
 
 from __future__ import annotations
@@ -27,29 +27,51 @@ def latest_close_view(landed: DataFrame) -> DataFrame:
     return best.select("ticker", F.col("b.date").alias("latest_date"), F.col("b.close").alias("latest_close"))
 
 
-def run_progress_view(landed: DataFrame) -> DataFrame:
-    """Rows, tickers, rejected rows and landing span per fetch run (batch or stream)."""
+def run_ticker_counts(landed: DataFrame) -> DataFrame:
+    """Per fetch run and ticker: rows, rejected rows and landing span.
+
+    This is the stateful part of run progress: its state holds one entry
+    per (run, ticker), spread over the state store's partitions, so no
+    single entry grows with the number of tickers a run delivers.
+    """
     checked = rejection_reason(landed)
-    return checked.groupBy("run_id").agg(
+    return checked.groupBy("run_id", "ticker").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.size(F.collect_set("ticker")).cast("long").alias("n_tickers"),
         F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
 
 
-def _overwrite_to(path: str):
+def roll_up_runs(counts: DataFrame) -> DataFrame:
+    """One row per run from its per-ticker counts."""
+    return counts.groupBy("run_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_tickers"),
+        F.sum("n_rejected").alias("n_rejected"),
+        F.min("first_fetched_at").alias("first_fetched_at"),
+        F.max("last_fetched_at").alias("last_fetched_at"),
+    )
+
+
+def run_progress_view(landed: DataFrame) -> DataFrame:
+    """Rows, tickers, rejected rows and landing span per fetch run (batch form)."""
+    return roll_up_runs(run_ticker_counts(landed))
+
+
+def _overwrite_to(path: str, finish=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        (finish(batch) if finish else batch).write.mode("overwrite").parquet(path)
 
     return write
 
 
-def _start(view: DataFrame, table_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(
+    view: DataFrame, table_path: str, checkpoint: str, available_now: bool, finish=None
+) -> StreamingQuery:
     writer = (
         view.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_to(table_path))
+        .foreachBatch(_overwrite_to(table_path, finish))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -68,5 +90,5 @@ def start_run_progress_stream(
     spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
     max_files_per_trigger: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
-    view = run_progress_view(landed_stream(spark, landing_dir, max_files_per_trigger))
-    return _start(view, table_path, checkpoint, available_now)
+    view = run_ticker_counts(landed_stream(spark, landing_dir, max_files_per_trigger))
+    return _start(view, table_path, checkpoint, available_now, roll_up_runs)
