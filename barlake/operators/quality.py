@@ -21,11 +21,16 @@ def duplicate_bar_report(landed: DataFrame) -> DataFrame:
     A version is the tuple (open, high, low, close, adj_close, volume) with
     NULL equal to NULL and NaN equal to NaN.
     """
-    version = F.struct("open", "high", "low", "close", "adj_close", "volume")
-    out = _dated(landed).groupBy("ticker", F.col("bar_date").alias("date")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    version = F.struct("open", "high", "low", "close", "adj_close", "volume").alias("version")
+    # Exact copies collapse first in a plain hash aggregate, so the distinct
+    # counts below only see one row per (run, version) of each bar.
+    copies = _dated(landed).groupBy("ticker", F.col("bar_date").alias("date"), "run_id", version).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    out = copies.groupBy("ticker", "date").agg(
+        F.sum("copies").alias("n_rows"),
         F.count_distinct("run_id").alias("n_runs"),
-        F.count_distinct(version).alias("n_versions"),
+        F.count_distinct("version").alias("n_versions"),
     )
     return out.where(F.col("n_rows") > 1)
 
