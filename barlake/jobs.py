@@ -2,10 +2,13 @@
 
 ``root`` is a folder holding the landing tables (``vendor_bars.parquet``,
 ``fetch_runs.parquet``, ``watch_symbols.parquet``).  Each job opens them
-with declared schemas, derives the layers it needs and applies one operator
-with its default parameters.  Jobs that must write (landing bronze, the
-refresh, the bar store, streams) write below a fresh folder of the shared
-work area named by the session (see :mod:`barlake.plans.workspace`).
+with declared schemas and applies one operator with its default
+parameters.  Reports read silver and gold from the committed snapshot of
+the landed files (:mod:`barlake.plans.materialised`), built by the first
+job that needs it; the ``build_*`` jobs and the refreshes derive and write
+the layers themselves.  Jobs that must write (landing bronze, the refresh,
+the bar store, streams) write below a fresh folder of the shared work area
+named by the session (see :mod:`barlake.plans.workspace`).
 
 Parameters that the operators take from "now" are pinned here so a job
 gives the same answer every time it runs over the same tables:
@@ -382,7 +385,8 @@ WHERE daily_return IS NOT NULL AND benchmark_return IS NOT NULL
 GROUP BY ticker HAVING count(*) >= 60
 """
 WEEKDAY_RETURN_PROFILE_SQL = f"""
-SELECT ticker, day_of_week, count(*) AS n_bars, avg(daily_return) AS avg_daily_return,
+SELECT ticker, day_of_week, count(*) AS n_bars,
+       {layers.ordered_mean_sql('daily_return', 'date')} AS avg_daily_return,
        avg(volume) AS avg_volume
 FROM {SILVER_REL} s GROUP BY ticker, day_of_week
 """
@@ -407,17 +411,21 @@ FROM b GROUP BY ticker, spell
 SIGNAL_FORWARD_RETURNS_SQL = f"""
 WITH s AS (SELECT *, lead(daily_return) OVER (PARTITION BY ticker ORDER BY date) AS next_return
            FROM {_SIGNALED} g)
-SELECT ticker, signal, count(next_return) AS n_bars, avg(next_return) AS avg_next_return,
+SELECT ticker, signal, count(next_return) AS n_bars,
+       {layers.ordered_mean_sql('next_return', 'date')} AS avg_next_return,
        avg(CASE WHEN next_return IS NULL THEN NULL WHEN next_return > 0 THEN 1.0 ELSE 0.0 END)
            AS hit_rate
 FROM s GROUP BY ticker, signal
 """
 LONG_MOVING_AVERAGES_SQL = f"""
 SELECT ticker, date, close,
-       avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS ma_20,
-       avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS ma_50,
-       avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS ma_200
+       {layers.frame_mean_sql('close', 'w20')} AS ma_20,
+       {layers.frame_mean_sql('close', 'w50')} AS ma_50,
+       {layers.frame_mean_sql('close', 'w200')} AS ma_200
 FROM {SILVER_REL} s
+WINDOW w20 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+       w50 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+       w200 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
 """
 
 

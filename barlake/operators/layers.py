@@ -81,15 +81,61 @@ FROM ({CLEAN_SQL}) b
 WINDOW w AS (PARTITION BY ticker ORDER BY date)
 """
 
+
+
+def frame_mean_sql(column: str, window: str) -> str:
+    """Mean over a window frame, summed oldest value first."""
+    return (
+        f"list_reduce(list({column}) OVER {window}, lambda a, x: a + x, 0.0::DOUBLE)"
+        f" / count({column}) OVER {window}"
+    )
+
+
+def frame_moments_sql(column: str, window: str) -> str:
+    """Welford's running (n, mean, m2) over a window frame's non-NULL values, oldest first."""
+    return (
+        f"list_reduce(list_filter(list({column}) OVER {window}, lambda v: v IS NOT NULL), "
+        "lambda s, x: {'n': s.n + 1.0, 'mean': s.mean + (x - s.mean) / (s.n + 1.0), "
+        "'m2': s.m2 + (x - s.mean) * ((x - s.mean) - (x - s.mean) / (s.n + 1.0))}, "
+        "{'n': 0.0::DOUBLE, 'mean': 0.0::DOUBLE, 'm2': 0.0::DOUBLE})"
+    )
+
+
+def ordered_mean_sql(column: str, order: str) -> str:
+    """Mean of a group's non-NULL values, summed in ``order``."""
+    values = f"list_filter(list({column} ORDER BY {order}), lambda v: v IS NOT NULL)"
+    return f"list_reduce({values}, lambda a, x: a + x, 0.0::DOUBLE) / nullif(count({column}), 0)"
+
+
+def ordered_moments_sql(column: str, order: str) -> str:
+    """Welford's (n, mean, m2) over a group's non-NULL values, taken in ``order``."""
+    return (
+        f"list_reduce(list_filter(list({column} ORDER BY {order}), lambda v: v IS NOT NULL), "
+        "lambda s, x: {'n': s.n + 1.0, 'mean': s.mean + (x - s.mean) / (s.n + 1.0), "
+        "'m2': s.m2 + (x - s.mean) * ((x - s.mean) - (x - s.mean) / (s.n + 1.0))}, "
+        "{'n': 0.0::DOUBLE, 'mean': 0.0::DOUBLE, 'm2': 0.0::DOUBLE})"
+    )
+
+
+def sample_stddev_sql(moments: str) -> str:
+    """Sample standard deviation from a moments struct; NULL below two values."""
+    return f"CASE WHEN {moments}.n < 2 THEN NULL ELSE sqrt({moments}.m2 / ({moments}.n - 1.0)) END"
+
+
 GOLD_DAILY_SQL = f"""
-SELECT s.*,
-       avg(close) OVER w7 AS ma_7,
-       avg(close) OVER w30 AS ma_30,
-       stddev_samp(daily_return) OVER w7 AS volatility_7,
-       stddev_samp(daily_return) OVER w30 AS volatility_30
-FROM ({SILVER_SQL}) s
-WINDOW w7 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
-       w30 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+SELECT * EXCLUDE (m7, m30),
+       {sample_stddev_sql('m7')} AS volatility_7,
+       {sample_stddev_sql('m30')} AS volatility_30
+FROM (
+  SELECT s.*,
+         {frame_mean_sql('close', 'w7')} AS ma_7,
+         {frame_mean_sql('close', 'w30')} AS ma_30,
+         {frame_moments_sql('daily_return', 'w7')} AS m7,
+         {frame_moments_sql('daily_return', 'w30')} AS m30
+  FROM ({SILVER_SQL}) s
+  WINDOW w7 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         w30 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+) g
 """
 
 GOLD_MONTHLY_SQL = f"""
@@ -99,8 +145,8 @@ SELECT ticker, year, month,
        min(low) AS monthly_low,
        arg_max(close, date) AS monthly_close,
        CAST(sum(volume) AS BIGINT) AS monthly_volume,
-       avg(daily_return) AS avg_daily_return,
-       stddev_samp(daily_return) AS monthly_volatility,
+       {ordered_mean_sql('daily_return', 'date')} AS avg_daily_return,
+       {sample_stddev_sql('(' + ordered_moments_sql('daily_return', 'date') + ')')} AS monthly_volatility,
        count(date) AS trading_days,
        (arg_max(close, date) - arg_min(open, date)) / nullif(arg_min(open, date), 0)
            AS monthly_return
