@@ -377,12 +377,24 @@ SELECT s.ticker, s.date, s.daily_return, b.benchmark_return,
 FROM {SILVER_REL} s JOIN {_BENCH_SERIES} b ON b.date = s.date
 WHERE s.ticker <> '{BENCHMARK}'
 """
+# Co-moments of (ticker return x, benchmark return y), updated one day at a time in date order.
+_CO_MOMENTS = (
+    "list_reduce(list({'x': daily_return, 'y': benchmark_return} ORDER BY date), "
+    "lambda s, v: {'n': s.n + 1.0, "
+    "'xm': s.xm + (v.x - s.xm) / (s.n + 1.0), "
+    "'ym': s.ym + (v.y - s.ym) / (s.n + 1.0), "
+    "'ck': s.ck + (v.x - s.xm) * (v.y - (s.ym + (v.y - s.ym) / (s.n + 1.0))), "
+    "'m2': s.m2 + (v.y - s.ym) * ((v.y - s.ym) - (v.y - s.ym) / (s.n + 1.0))}, "
+    "{'n': 0.0::DOUBLE, 'xm': 0.0::DOUBLE, 'ym': 0.0::DOUBLE, 'ck': 0.0::DOUBLE, 'm2': 0.0::DOUBLE})"
+)
 BETA_TO_BENCHMARK_SQL = f"""
-SELECT ticker, count(*) AS n_days,
-       covar_samp(daily_return, benchmark_return) / nullif(var_samp(benchmark_return), 0) AS beta
-FROM ({BENCHMARK_RELATIVE_RETURNS_SQL}) p
-WHERE daily_return IS NOT NULL AND benchmark_return IS NOT NULL
-GROUP BY ticker HAVING count(*) >= 60
+SELECT ticker, n_days, (c.ck / (c.n - 1.0)) / nullif(c.m2 / (c.n - 1.0), 0) AS beta
+FROM (
+  SELECT ticker, count(*) AS n_days, {_CO_MOMENTS} AS c
+  FROM ({BENCHMARK_RELATIVE_RETURNS_SQL}) p
+  WHERE daily_return IS NOT NULL AND benchmark_return IS NOT NULL
+  GROUP BY ticker HAVING count(*) >= 60
+) m
 """
 WEEKDAY_RETURN_PROFILE_SQL = f"""
 SELECT ticker, day_of_week, count(*) AS n_bars,
