@@ -869,9 +869,11 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and columns of every layer from landing to gold."""
+    """Rows and columns of every layer from landing to gold (layers from the snapshot)."""
     house = Warehouse(spark, root)
-    return refresh_plan.layer_audit(house.bars, house.at)
+    return refresh_plan.layer_audit(
+        house.bars, house.at, house.silver(), house.gold_daily(), house.gold_monthly()
+    )
 
 
 def build_gold_tables_from(spark: SparkSession, house: Warehouse, paths: LayerPaths) -> None:

@@ -126,14 +126,30 @@ def daily_refresh(spark: SparkSession, landed: DataFrame, paths: LayerPaths, at)
     )
 
 
-def layer_audit(landed: DataFrame, at) -> DataFrame:
-    """Row count and column list of every layer, computed without writing."""
+def layer_audit(
+    landed: DataFrame,
+    at=None,
+    silver: DataFrame | None = None,
+    gold_daily: DataFrame | None = None,
+    gold_monthly: DataFrame | None = None,
+) -> DataFrame:
+    """Row count and column list of every layer from landing to gold.
+
+    Stored layers may be passed in; any layer not given is derived from
+    ``landed`` (stamped with ``at``) without writing.
+    """
+    if silver is None:
+        silver = layers.silver(landed, at)
+    if gold_daily is None:
+        gold_daily = layers.gold_daily(landed, at)
+    if gold_monthly is None:
+        gold_monthly = layers.gold_monthly(landed, at)
     return concat_parts(
         [
             audit_row("landed", landed),
-            audit_row("silver", layers.silver(landed, at)),
-            audit_row("gold_daily", layers.gold_daily(landed, at)),
-            audit_row("gold_monthly", layers.gold_monthly(landed, at)),
+            audit_row("silver", silver),
+            audit_row("gold_daily", gold_daily),
+            audit_row("gold_monthly", gold_monthly),
         ]
     )
 
