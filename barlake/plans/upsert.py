@@ -53,12 +53,15 @@ def merge_rows(spark: SparkSession, store_path: str, landed_rows: DataFrame) ->
     if _store_exists(spark, store_path):
         touched = incoming.select("ticker").distinct()
         stored = read_store(spark, store_path).join(touched, "ticker", "left_semi")
-        incoming = latest_per_bar(stored.unionByName(incoming))
+        # Both sides hold one row per (ticker, date), so clustering them by
+        # ticker is bounded per ticker and serves the merge and the write.
+        incoming = latest_per_bar(stored.unionByName(incoming).repartition("ticker"))
+    else:
+        incoming = incoming.repartition("ticker")
     # The merge reads partitions it is about to replace: materialise it first.
     merged = incoming.checkpoint()
     (
-        merged.repartition("ticker")
-        .sortWithinPartitions("ticker", "date")
+        merged.sortWithinPartitions("ticker", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ticker")
