@@ -30,9 +30,14 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def utc_timestamp(at) -> Column:
-    """A timestamp literal; naive datetimes and ISO texts are read as UTC."""
+    """A timestamp literal; naive datetimes and ISO texts are read as UTC.
+
+    ``None`` means the time the query runs (one value for the whole query).
+    """
     import datetime as _dt
 
+    if at is None:
+        return F.current_timestamp()
     if isinstance(at, str):
         at = _dt.datetime.fromisoformat(at)
     if isinstance(at, _dt.date) and not isinstance(at, _dt.datetime):

@@ -136,3 +136,12 @@ def test_schemas_of_layers(spark):
     assert layers.gold_daily(bars, AT).schema.fieldNames() == schemas.GOLD_DAILY.fieldNames()
     assert layers.gold_monthly(bars, AT).schema.fieldNames() == schemas.GOLD_MONTHLY.fieldNames()
     assert dict(layers.silver(bars, AT).dtypes)["ingestion_timestamp"] == "timestamp"
+
+
+def test_live_stamp_is_the_query_time(spark):
+    bars = landed(spark, [("AA", "2024-01-02", 1, 1, 1, 1, 1)])
+    before = dt.datetime.now(dt.timezone.utc)
+    (row,) = layers.silver(bars, None).collect()
+    stamp = row["ingestion_timestamp"]
+    stamp = stamp.replace(tzinfo=dt.timezone.utc) if stamp.tzinfo is None else stamp
+    assert stamp >= before.replace(microsecond=0) - dt.timedelta(seconds=1)
