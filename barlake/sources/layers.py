@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,15 +41,17 @@ def scan_prefix(spark: SparkSession, prefix: str, schema: StructType) -> DataFra
 
     Other files (notes, markers) are ignored and empty folders add nothing;
     a prefix holding no Parquet file gives an empty table with the declared
-    columns.
+    columns.  On object stores an empty prefix does not exist at all, so a
+    missing prefix also reads as an empty table.
     """
-    return (
-        spark.read.schema(schema)
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "false")
-        .parquet(prefix)
-        .select(*schema.fieldNames())
-    )
+    reader = spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
+    try:
+        scanned = reader.parquet(prefix)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+    return scanned.select(*schema.fieldNames())
 
 
 def recover_partition_column(

@@ -49,6 +49,8 @@ def test_scan_prefix_ignores_clutter_and_empty_prefixes(spark, scratch):
     empty = os.path.join(scratch, "empty_folder")
     nothing = scan_prefix(spark, empty, schemas.GOLD_DAILY)
     assert nothing.count() == 0 and nothing.schema.fieldNames() == schemas.GOLD_DAILY.fieldNames()
+    missing = scan_prefix(spark, os.path.join(scratch, "never_written"), schemas.GOLD_DAILY)
+    assert missing.count() == 0 and missing.schema == schemas.GOLD_DAILY
 
 
 def test_register_gold_shows_every_partition(spark, scratch):
