@@ -31,7 +31,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.operators import analytics, dashboard, ingest, layers, quality, reports, sketches
+from barlake.operators import (
+    analytics,
+    clean,
+    dashboard,
+    indicators,
+    ingest,
+    layers,
+    quality,
+    reports,
+    resample,
+    sketches,
+)
 from barlake.operators.sqltext import trend_signal as _sql_signal
 from barlake.plans import bronze as bronze_plan
 from barlake.plans import incremental, progress, upsert, workspace
@@ -120,9 +131,7 @@ def gold_monthly_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows cleaning rejects, with the reason (no write)."""
-    from barlake.operators.clean import quarantine_bad_rows
-
-    return quarantine_bad_rows(Warehouse(spark, root).bars)
+    return clean.quarantine_bad_rows(Warehouse(spark, root).bars)
 
 
 # --- reports ----------------------------------------------------------------
@@ -513,23 +522,17 @@ def signal_forward_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def long_moving_averages(spark: SparkSession, root: str) -> DataFrame:
     """20/50/200-bar moving averages of close on every clean bar."""
-    from barlake.operators.indicators import long_moving_averages as build
-
-    return build(Warehouse(spark, root).silver())
+    return indicators.long_moving_averages(Warehouse(spark, root).silver())
 
 
 def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
     """ISO-week bars per ticker."""
-    from barlake.operators.resample import weekly_bars as build
-
-    return build(Warehouse(spark, root).silver())
+    return resample.weekly_bars(Warehouse(spark, root).silver())
 
 
 def yearly_bars(spark: SparkSession, root: str) -> DataFrame:
     """Calendar-year bars per ticker."""
-    from barlake.operators.resample import yearly_bars as build
-
-    return build(Warehouse(spark, root).silver())
+    return resample.yearly_bars(Warehouse(spark, root).silver())
 
 
 # --- data quality ---------------------------------------------------------------

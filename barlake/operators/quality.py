@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions import parse_iso_date, utc_date
-from barlake.operators.clean import usable_bars
+from barlake.operators.clean import PREFERENCE, usable_bars
 from barlake.operators.indicators import by_ticker
+from barlake.operators.ingest import normalised_symbol
 
 
 def _dated(landed: DataFrame) -> DataFrame:
@@ -144,8 +145,6 @@ def monthly_volume_reconciliation(silver: DataFrame, monthly: DataFrame) -> Data
 
 def watchlist_coverage(watch: DataFrame, landed: DataFrame) -> DataFrame:
     """Hygiene of each watch-list: entries, blanks, symbols, repeats, unknowns."""
-    from barlake.operators.ingest import normalised_symbol
-
     entries = watch.withColumn("sym", normalised_symbol("symbol"))
     counts = entries.groupBy("watchlist_id").agg(
         F.count(F.lit(1)).alias("n_entries"),
@@ -193,8 +192,6 @@ def split_events(landed: DataFrame, min_ratio: float = 1.5) -> DataFrame:
     ``min_ratio`` (or at most its inverse) are reported; dividends and
     revisions move the ratio far less.
     """
-    from barlake.operators.clean import PREFERENCE
-
     usable = usable_bars(landed)
     best = usable.groupBy("ticker", "date").agg(
         F.max(F.struct(*PREFERENCE, "raw_close")).alias("b")
@@ -222,8 +219,6 @@ def split_events(landed: DataFrame, min_ratio: float = 1.5) -> DataFrame:
 
 def consecutive_runs(runs: DataFrame) -> DataFrame:
     """Each run with the previous run of the same watch-list (by start time, then id)."""
-    from pyspark.sql import Window
-
     order = Window.partitionBy("watchlist_id").orderBy("started_at", "run_id")
     paired = runs.select("watchlist_id", "run_id", F.lag("run_id").over(order).alias("previous_run_id"))
     return paired.where(F.col("previous_run_id").isNotNull())
@@ -239,8 +234,6 @@ def run_diff(landed: DataFrame, runs: DataFrame) -> DataFrame:
     bars are not listed.  Every bar meets at most one partner per side, so
     the comparison is an equi-join with no fan-out.
     """
-    from barlake.operators.clean import PREFERENCE
-
     usable = usable_bars(landed)
     per_run = usable.groupBy("run_id", "ticker", "date").agg(
         F.max(F.struct(*PREFERENCE, "raw_close")).alias("b")
