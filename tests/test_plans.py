@@ -132,3 +132,22 @@ def test_ingest_status_counts_errors_before_the_range(spark):
     )
     got = {r["ticker"]: (r["n_rows"], r["status"]) for r in ingest.ingest_status(bars, runs, watch, 1).collect()}
     assert got == {"AA": (2, "ok"), "BB": (1, "error"), "CC": (0, "empty"), "ZZ": (0, "empty")}
+
+
+def test_refresh_stopped_part_way_and_restarted_gives_the_same_tables(spark, landing, scratch):
+    clean_run = LayerPaths(f"{scratch}/clean")
+    refresh.daily_refresh(spark, landing.bars, clean_run, AT).collect()
+    restarted = LayerPaths(f"{scratch}/restarted")
+    # The first attempt stops after quarantine and silver are written.
+    refresh.build_quarantine_table(landing.bars, restarted.quarantine)
+    refresh.build_silver_table(landing.bars, restarted.silver, AT)
+    refresh.daily_refresh(spark, landing.bars, restarted, AT).collect()
+    for path, schema in (
+        ("silver", schemas.SILVER),
+        ("gold_daily", schemas.GOLD_DAILY),
+        ("gold_monthly", schemas.GOLD_MONTHLY),
+        ("quarantine", schemas.QUARANTINE),
+    ):
+        a = read_layer(spark, getattr(clean_run, path), schema)
+        b = read_layer(spark, getattr(restarted, path), schema)
+        assert _same(a, b), path
