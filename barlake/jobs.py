@@ -597,7 +597,8 @@ WHERE d.daily_volume IS DISTINCT FROM m.monthly_volume
 """
 _SYMBOL = "upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'))"
 WATCHLIST_COVERAGE_SQL = f"""
-WITH e AS (SELECT watchlist_id, {_SYMBOL} AS sym FROM watch_symbols),
+WITH e AS (SELECT watchlist_id, {_SYMBOL} AS sym
+           FROM (SELECT DISTINCT ON (watchlist_id, position) * FROM watch_symbols) w),
 s AS (SELECT DISTINCT watchlist_id, sym FROM e WHERE sym <> ''),
 k AS (SELECT DISTINCT ticker FROM vendor_bars)
 SELECT c.watchlist_id, c.n_entries, c.n_blank, coalesce(p.n_symbols, 0) AS n_symbols,

@@ -144,8 +144,14 @@ def monthly_volume_reconciliation(silver: DataFrame, monthly: DataFrame) -> Data
 
 
 def watchlist_coverage(watch: DataFrame, landed: DataFrame) -> DataFrame:
-    """Hygiene of each watch-list: entries, blanks, symbols, repeats, unknowns."""
-    entries = watch.withColumn("sym", normalised_symbol("symbol"))
+    """Hygiene of each watch-list: entries, blanks, symbols, repeats, unknowns.
+
+    An entry is one position of a list; rows repeating a position are copies
+    and count once.
+    """
+    entries = watch.dropDuplicates(["watchlist_id", "position"]).withColumn(
+        "sym", normalised_symbol("symbol")
+    )
     counts = entries.groupBy("watchlist_id").agg(
         F.count(F.lit(1)).alias("n_entries"),
         F.count_if(F.col("sym") == "").alias("n_blank"),

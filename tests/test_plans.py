@@ -151,3 +151,17 @@ def test_refresh_stopped_part_way_and_restarted_gives_the_same_tables(spark, lan
         a = read_layer(spark, getattr(clean_run, path), schema)
         b = read_layer(spark, getattr(restarted, path), schema)
         assert _same(a, b), path
+
+
+def test_watchlist_copies_count_once(spark):
+    from barlake.operators import quality
+    from tests.landed_rows import landed
+
+    # A made-up watch-list whose second position was stored twice.
+    watch = spark.createDataFrame(
+        [(7, 1, "AA", None), (7, 2, " bb", None), (7, 2, " bb", None), (7, 3, "", None), (7, 4, "aa", None)],
+        schemas.WATCH_SYMBOLS,
+    )
+    bars = landed(spark, [("AA", "2024-01-02", 1, 1, 1, 1, 1)])
+    (row,) = quality.watchlist_coverage(watch, bars).collect()
+    assert (row["n_entries"], row["n_blank"], row["n_symbols"], row["n_repeated"], row["n_unknown"]) == (4, 1, 2, 1, 1)
