@@ -2,8 +2,9 @@
 
 Both are streaming aggregations whose state lives in Spark's state store
 (one entry per ticker, or per run and ticker), so a restart resumes from
-the checkpoint without counting a row twice.  Each micro-batch rewrites
-the complete, small result table, which keeps the sink idempotent.
+the checkpoint without counting a row twice.  Each micro-batch writes the
+complete, small result as a new committed version, which keeps the sink
+idempotent and never exposes a half-written result.
 """
 
 from __future__ import annotations
@@ -59,19 +60,38 @@ def run_progress_view(landed: DataFrame) -> DataFrame:
     return roll_up_runs(run_ticker_counts(landed))
 
 
-def _overwrite_to(path: str, finish=None):
+def _versioned_sink(table_path: str, finish=None):
+    """Write each batch's complete result to its own folder, then commit it.
+
+    Readers take the latest committed version (:func:`read_result`), so a
+    result is never seen half written; a replayed batch rewrites its own
+    folder before committing again.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (finish(batch) if finish else batch).write.mode("overwrite").parquet(path)
+        result = finish(batch) if finish else batch
+        result.write.mode("overwrite").parquet(f"{table_path}/v{batch_id}")
+        batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
+            f"{table_path}/_committed"
+        )
 
     return write
 
 
+def read_result(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest committed result of a monitor stream."""
+    latest = (
+        spark.read.schema("batch_id long").parquet(f"{table_path}/_committed").agg(F.max("batch_id")).first()[0]
+    )
+    return spark.read.parquet(f"{table_path}/v{latest}")
+
+
 def _start(
     view: DataFrame, table_path: str, checkpoint: str, available_now: bool, finish=None
 ) -> StreamingQuery:
     writer = (
         view.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_to(table_path, finish))
+        .foreachBatch(_versioned_sink(table_path, finish))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -87,4 +87,4 @@ def test_monitor_streams_restart_without_double_counting(spark, streamed, tmp_pa
         table, checkpoint = str(tmp_path / f"{view.__name__}"), str(tmp_path / f"{view.__name__}_ckpt")
         start(spark, landing, table, checkpoint).awaitTermination()
         start(spark, landing, table, checkpoint).awaitTermination()
-        assert _same(spark.read.parquet(table), view(bars))
+        assert _same(monitors.read_result(spark, table), view(bars))
