@@ -29,7 +29,9 @@ def available_jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="barlake", description=__doc__)
-    parser.add_argument("job", choices=sorted(known))
+    parser.add_argument(
+        "job", choices=sorted(known), metavar="JOB", help="one of: " + ", ".join(sorted(known))
+    )
     parser.add_argument("root", help="folder holding vendor_bars, fetch_runs and watch_symbols")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet to this path instead")
