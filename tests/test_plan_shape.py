@@ -61,3 +61,16 @@ def test_reports_need_no_python(spark, sf_tiny):
     gold = layers.gold_daily(bars, AT)
     for df in (reports.top_volatile(gold), reports.signal_report(gold), reports.latest_close(gold)):
         assert not re.search(r"EvalPython|PythonUDF|FlatMapGroupsInPandas", _plan(df))
+
+
+def test_reports_read_only_their_columns_from_the_stored_layers(spark, sf_tiny):
+    from barlake import jobs
+
+    expected = {
+        "latest_close": "struct<ticker:string,date:date,close:double>",
+        "market_breadth": "struct<date:date,daily_return:double>",
+        "volume_share": "struct<ticker:string,year:int,month:int,monthly_volume:bigint>",
+    }
+    for name, schema in expected.items():
+        plan = _plan(getattr(jobs, name)(spark, sf_tiny))
+        assert f"ReadSchema: {schema}" in plan, name
