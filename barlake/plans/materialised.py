@@ -33,6 +33,7 @@ from barlake.operators import clean, indicators, layers, resample
 from barlake.operators.indicators import to_gold_daily
 from barlake.operators.resample import monthly_bars
 from barlake.plans.workspace import shared_root
+from barlake.sources.layers import is_missing_path
 
 # The code that decides what silver and gold contain; a change to it is a
 # new layout, so its text is part of every snapshot key.
@@ -106,7 +107,9 @@ class MaterialisedLayers:
     def _committed(self) -> Snapshot | None:
         try:
             row = self.spark.read.schema("build string").parquet(self.marker).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
         return Snapshot(row["build"]) if row is not None else None
 

@@ -19,6 +19,7 @@ from barlake.operators.clean import usable_bars
 from barlake.plans.progress import applied_runs, mark_applied, runs_in_order
 from barlake.plans.workspace import ensure_checkpointing
 from barlake.sources.landing import Landing
+from barlake.sources.layers import is_missing_path
 
 # Newest delivery wins; equal landing times fall back to the cleaning preference.
 LATEST_KEY = ("fetched_at", "volume", "close", "open", "high", "low", "run_id")
@@ -42,7 +43,9 @@ def _store_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.schema(schemas.BAR_STORE).parquet(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return False
 
 

@@ -20,6 +20,11 @@ from pyspark.sql.types import StructType
 from barlake import schemas
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """True when a read failed only because the path does not exist (yet)."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_layer(
     spark: SparkSession, path: str, schema: StructType, base_path: str | None = None
 ) -> DataFrame:
@@ -48,7 +53,7 @@ def scan_prefix(spark: SparkSession, prefix: str, schema: StructType) -> DataFra
     try:
         scanned = reader.parquet(prefix)
     except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error):
+        if not is_missing_path(error):
             raise
         return spark.createDataFrame([], schema)
     return scanned.select(*schema.fieldNames())

@@ -33,7 +33,13 @@ from barlake.operators.clean import best_bar_per_day, quarantine_bad_rows, usabl
 from barlake.operators.indicators import to_gold_daily, to_silver
 from barlake.operators.resample import monthly_bars
 from barlake.plans.workspace import ensure_checkpointing
-from barlake.sources.layers import read_layer, write_gold_daily, write_gold_monthly, write_silver
+from barlake.sources.layers import (
+    is_missing_path,
+    read_layer,
+    write_gold_daily,
+    write_gold_monthly,
+    write_silver,
+)
 from barlake.streaming.source import landed_stream
 
 # Columns whose change marks a silver row as updated by a batch.
@@ -70,7 +76,9 @@ class StreamPaths:
 def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return read_layer(spark, path, schema)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
 
 
