@@ -21,7 +21,7 @@ from barlake.llm.tables import slices, utf8
 
 #: Bytes in a sequence, and bytes handled at once.
 GRAM = 4
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 
 UNDETERMINED = "und"
 

@@ -101,7 +101,7 @@ def _joined(doc: np.ndarray, first: np.ndarray, until: np.ndarray, run: np.ndarr
     return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[head], first[head], until[tail])], ["doc_id", "first", "until"])
 
 
-def _compared(cuts: DataFrame, kind: Repeats, batch_bytes: int = 1 << 21) -> DataFrame:
+def _compared(cuts: DataFrame, kind: Repeats, batch_bytes: int = 1 << 19) -> DataFrame:
     """Repeated spans among runs cut out around the same anchors, each anchor's in one task."""
 
     def settle(rows: pa.Table) -> Iterator[pa.RecordBatch]:

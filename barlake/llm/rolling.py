@@ -15,7 +15,7 @@ import functools
 import numpy as np
 
 #: Units handled at once; positions must fit the low bits of a packed gram.
-POSITION_BITS = 20
+POSITION_BITS = 18
 SLICE = 1 << POSITION_BITS
 
 _BASE = 0x9E3779B97F4A7C15
