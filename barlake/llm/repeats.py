@@ -11,6 +11,8 @@ run, and only runs whose anchor occurs elsewhere are looked at again:
 A window that repeats thus costs nothing but its run, except at the edges of
 what repeats.  No step emits pairs, and every count is combined before it is
 shuffled, so a passage that a third of all documents share stays spread out.
+Counts are stored before they are joined: Spark can then split a join whose key
+holds many rows, which it cannot do above an aggregation in the same stage.
 """
 
 from __future__ import annotations
@@ -147,7 +149,7 @@ def _counted(cuts: DataFrame, kind: Repeats) -> DataFrame:
 
     windows = stored(cuts.mapInArrow(each, RUNS), "windows")
     seen = windows.groupBy("gram", "extent").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
-    return windows.join(seen.where("n > 1"), ["gram", "extent"]).where(kind.whole).select("doc_id", "first", "until")
+    return windows.join(stored(seen.where("n > 1"), "seen-windows"), ["gram", "extent"]).where(kind.whole).select("doc_id", "first", "until")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -170,12 +172,12 @@ def repeated_spans(docs: DataFrame, kind: Repeats, crowd: int = 500) -> DataFram
     tasks instead of in one.
     """
     runs = stored(anchored_runs(docs, kind), "runs")
-    twice = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    twice = stored(runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "grams")
     shared = stored(runs.join(twice, "gram", "left_semi"), "shared-runs")
     extents = stored(
         shared.groupBy("gram", "extent").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")), "extents"
     )
-    around = extents.groupBy("gram").agg(F.count("*").alias("kinds"))
+    around = stored(extents.groupBy("gram").agg(F.count("*").alias("kinds")), "kinds")
     known = shared.join(extents.join(around, "gram"), ["gram", "extent"]).select(
         "*", F.expr("kinds > 1 and doc_id = first_id").alias("differs")
     )
