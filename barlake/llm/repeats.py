@@ -53,13 +53,19 @@ class Repeats:
     compare: Callable[[rolling.Prefix, np.ndarray, np.ndarray], np.ndarray]
 
 
-def anchored_runs(docs: DataFrame, kind: Repeats) -> DataFrame:
-    """Runs of windows with their anchor's hash, their own hash, and their bytes' bounds."""
+def anchored_runs(rows: DataFrame, kind: Repeats, gram: int) -> DataFrame:
+    """Runs of windows with their anchor's hash, their own hash, and their bytes' bounds.
+
+    ``rows`` are documents (``doc_id``, ``text``), or pieces cut out of them, with
+    the byte they begin at as ``first``; runs of pieces come with their bytes.
+    """
+    cut = "first" in rows.columns
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             data, bounds = utf8(batch.column(1))
+            shift = batch.column(2).to_numpy() if cut else np.zeros(len(ids), np.int64)
             for row, end in slices(bounds, rolling.SLICE):
                 own = bounds[row : end + 1]
                 units, begins, ends, inner = kind.units(data[own[0] : own[-1]], own - own[0])
@@ -67,27 +73,25 @@ def anchored_runs(docs: DataFrame, kind: Repeats) -> DataFrame:
                     part = units[at : at + rolling.SLICE]
                     prefix = rolling.Prefix(part)
                     starts = rolling.window_starts(np.clip(inner - at, 0, len(part)), kind.window)
-                    gram, anchor, first, last = rolling.runs(prefix, starts, kind.window, kind.gram)
-                    if len(gram):
+                    anchors, anchor, first, last = rolling.runs(prefix, starts, kind.window, gram)
+                    if len(anchors):
                         extent = prefix.stretches(first, last + kind.window) ^ rolling.mix((anchor - first).astype(np.uint64))
                         text = np.searchsorted(inner, first + at, side="right") - 1
-                        columns = (
-                            ids[row + text],
-                            gram.view(np.int64),
-                            extent.view(np.int64),
-                            begins[first + at] - own[text] + own[0],
-                            ends[last + at + kind.window - 1] - own[text] + own[0],
-                        )
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, pa.int64()) for c in columns], ["doc_id", "gram", "extent", "first", "until"]
-                        )
+                        begin, until = begins[first + at] + own[0], ends[last + at + kind.window - 1] + own[0]
+                        away = shift[row + text] - own[text]
+                        columns = (ids[row + text], anchors.view(np.int64), extent.view(np.int64), begin + away, until + away)
+                        found = pa.table([pa.array(c, pa.int64()) for c in columns], ["doc_id", "gram", "extent", "first", "until"])
+                        if cut:
+                            bodies = [data[a:b].tobytes() for a, b in zip(begin, until)]
+                            found = found.append_column("body", pa.array(bodies, pa.binary()))
+                        yield from found.to_batches()
 
-    return docs.mapInArrow(each, RUNS)
+    return rows.mapInArrow(each, f"{RUNS}, body binary" if cut else RUNS)
 
 
 def _cut_windows(batch: pa.Table, kind: Repeats) -> tuple[rolling.Prefix, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Windows of cut-out runs: their prefix hashes, starts, run, and first and last byte in the document."""
-    data, bounds = utf8(batch.column("body").combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
+    data, bounds = utf8(batch.column("body").combine_chunks())
     own = bounds - bounds[0]
     units, begins, ends, inner = kind.units(data[bounds[0] : bounds[-1]], own)
     starts = rolling.window_starts(inner, kind.window)
@@ -164,34 +168,57 @@ def _merged(spans: DataFrame) -> DataFrame:
     return joined.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "until"))).alias("spans"))
 
 
-def repeated_spans(docs: DataFrame, kind: Repeats, crowd: int = 500) -> DataFrame:
-    """``(doc_id, spans)``: the bytes of each document that windows found elsewhere cover.
+def _told_apart(runs: DataFrame, kind: Repeats) -> DataFrame:
+    """Runs whose anchor occurs again, with what is known of them.
 
-    ``docs`` has ``doc_id`` (long, not null) and ``text``.  Anchors with more
-    than ``crowd`` different runs are compared window by window across all
-    tasks instead of in one.
+    ``n`` counts the run's occurrences, ``first_id`` is the smallest document
+    with it, and ``kinds`` the number of different runs around its anchor.
+    ``differs`` marks the copies to compare window by window.
     """
-    runs = stored(anchored_runs(docs, kind), "runs")
     twice = stored(runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "grams")
     shared = stored(runs.join(twice, "gram", "left_semi"), "shared-runs")
     extents = stored(
         shared.groupBy("gram", "extent").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")), "extents"
     )
     around = stored(extents.groupBy("gram").agg(F.count("*").alias("kinds")), "kinds")
-    known = shared.join(extents.join(around, "gram"), ["gram", "extent"]).select(
-        "*", F.expr("kinds > 1 and doc_id = first_id").alias("differs")
+    known = shared.join(extents.join(around, "gram"), ["gram", "extent"])
+    known = known.withColumn("differs", F.expr("kinds > 1 and doc_id = first_id"))
+    return stored(known.where(F.expr(kind.whole) | F.col("differs")), "known-runs")
+
+
+def _crowded(cuts: DataFrame, kind: Repeats, crowd: int) -> DataFrame:
+    """Repeated spans around anchors with many different runs.
+
+    The runs are divided by new anchors almost as long as a window, which sets
+    apart all that differ near the old one.  Only what is still crowded then
+    is compared window by window across all tasks.
+    """
+    fine = stored(anchored_runs(cuts.select("doc_id", "body", "first"), kind, kind.window - kind.window // 7), "fine-runs")
+    known = _told_apart(fine, kind)
+    differing = known.where("differs").select("doc_id", "gram", "kinds", "first", "body")
+    return (
+        known.where(kind.whole).select("doc_id", "first", "until")
+        .union(_compared(differing.where(F.col("kinds") <= crowd), kind))
+        .union(_counted(differing.where(F.col("kinds") > crowd), kind))
     )
-    known = stored(known.where(F.expr(kind.whole) | F.col("differs")), "known-runs")
+
+
+def repeated_spans(docs: DataFrame, kind: Repeats, crowd: int = 500) -> DataFrame:
+    """``(doc_id, spans)``: the bytes of each document that windows found elsewhere cover.
+
+    ``docs`` has ``doc_id`` (long, not null) and ``text``.  At most ``crowd``
+    different runs around one anchor meet in a task.
+    """
+    known = _told_apart(stored(anchored_runs(docs, kind, kind.gram), "runs"), kind)
     body = F.substring(F.col("text").cast("binary"), (F.col("first") + 1).cast("int"), (F.col("until") - F.col("first")).cast("int"))
     cuts = stored(
         docs.join(known.where("differs").hint("shuffle_hash"), "doc_id").select("doc_id", "gram", "kinds", "first", body.alias("body")),
         "cut-runs",
     )
     spans = (
-        known.where(kind.whole)
-        .select("doc_id", "first", "until")
+        known.where(kind.whole).select("doc_id", "first", "until")
         .union(_compared(cuts.where(F.col("kinds") <= crowd), kind))
-        .union(_counted(cuts.where(F.col("kinds") > crowd), kind))
+        .union(_crowded(cuts.where(F.col("kinds") > crowd), kind, crowd))
     )
     return _merged(spans)
 

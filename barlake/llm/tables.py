@@ -29,8 +29,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column end to end, and each row's bounds in them (null: empty)."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """The bytes of a string or binary column end to end, and each row's bounds in them (null: empty)."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, bounds, data = column.buffers()
     at = np.frombuffer(bounds, np.int64, len(column) + 1, column.offset * 8)
     if data is None:
