@@ -8,6 +8,7 @@ beyond it are linked as wholes, without looking at their points.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -42,18 +43,27 @@ def build(unit: np.ndarray, members: np.ndarray, reach: float = 2.0, finest: flo
         node, reach = open_nodes.pop()
         if len(node.members) < 2 or node.radius <= finest:
             continue
-        left = node.members
-        while len(left):
-            far = distance(unit[left] @ unit[left[0]])
-            far[0] = 0.0
-            near = far <= reach
-            child = Node(int(left[0]), left[near], float(far[near].max()))
-            node.children.append(child)
-            open_nodes.append((child, reach / 2))
-            left = left[~near]
+        node.children = list(_cover(unit, node.members, reach))
+        open_nodes += [(child, reach / 2) for child in node.children if len(child.members) > 1]
     return root
 
 
+def _cover(unit: np.ndarray, left: np.ndarray, reach: float) -> Iterator[Node]:
+    """Nodes within ``reach``: the first point not covered yet takes all that are near it."""
+    least = 1.0 - reach * reach / 2
+    while len(left):
+        cosine = unit[left[:_TILE]] @ unit[left].T
+        near, open_points = cosine >= least, np.ones(len(left), bool)
+        for at in range(len(cosine)):
+            if open_points[at]:
+                mine = np.flatnonzero(near[at] & open_points)
+                mine = np.concatenate(([at], mine[mine != at]))
+                open_points[mine] = False
+                radius = float(distance(cosine[at, mine[1:]].min())) if len(mine) > 1 else 0.0
+                yield Node(int(left[at]), left[mine], radius)
+        left = left[open_points]
+
+
 class Links:
     """Counts of linked partners and links that connect what is connected."""
 
