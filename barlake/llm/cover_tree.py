@@ -17,6 +17,10 @@ import numpy as np
 _SLACK = 1e-9
 _TILE = 512
 
+#: Point pairs of two small nodes that are compared at once instead of level by level, and all such pairs held at a time.
+_FEW = 64
+_HELD = 1 << 16
+
 
 @dataclass
 class Node:
@@ -107,6 +111,15 @@ class Links:
             i, j = np.nonzero(near)
             self._pairs(a[at + i], b[j])
 
+    def _few(self, left: list[Node], right: list[Node], i: np.ndarray, j: np.ndarray) -> None:
+        """Compare the points of many pairs of small nodes."""
+        a, b = [left[x].members for x in i], [right[y].members for y in j]
+        wide = np.array([len(y) for y in b])
+        a = np.concatenate([np.repeat(x, n) for x, n in zip(a, wide)])
+        b = np.concatenate([np.tile(y, len(left[x].members)) for x, y in zip(i, b)])
+        near = np.einsum("ij,ij->i", self.unit[a], self.unit[b]) >= self.cosine
+        self._pairs(a[near], b[near])
+
     def _pairs(self, a: np.ndarray, b: np.ndarray) -> None:
         np.add.at(self.count, a, 1)
         np.add.at(self.count, b, 1)
@@ -115,7 +128,7 @@ class Links:
     def _between(self, left: list[Node], right: list[Node], same: bool) -> None:
         centre = [np.array([n.centre for n in side]) for side in (left, right)]
         radius = [np.array([n.radius for n in side]) for side in (left, right)]
-        alone = [np.array([len(n.members) == 1 for n in side]) for side in (left, right)]
+        sizes = [np.array([len(n.members) for n in side]) for side in (left, right)]
         for at in range(0, len(left), _TILE):
             rows = slice(at, at + _TILE)
             cosine = self.unit[centre[0][rows]] @ self.unit[centre[1]].T
@@ -124,10 +137,14 @@ class Links:
             if same:
                 near = np.triu(near, at + 1)
             i, j = np.nonzero(near)
-            single = alone[0][at + i] & alone[1][j]
+            single = (sizes[0][at + i] == 1) & (sizes[1][j] == 1)
             linked = single & (cosine[i, j] >= self.cosine)
             self._pairs(centre[0][at + i[linked]], centre[1][j[linked]])
-            for x, y in zip(i[~single], j[~single]):
+            few = ~single & (sizes[0][at + i] * sizes[1][j] <= _FEW)
+            for part in range(0, int(few.sum()), _HELD // _FEW):
+                chosen = slice(part, part + _HELD // _FEW)
+                self._few(left, right, at + i[few][chosen], j[few][chosen])
+            for x, y in zip(i[~single & ~few], j[~single & ~few]):
                 if apart[x, y] + reach[x, y] <= self.within - _SLACK:
                     self._all(left[at + x].members, right[y].members)
                 else:
