@@ -12,21 +12,30 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
 
-#: Stretches that no piece reaches across: spaces only begin pieces.
+_LETTER = "0-9A-Za-zÀ-ɏ"
+#: ASCII marks and control characters.
+_MARK = r"\x00-\x1F!-/:-@\[-^`{-~"
+
+#: Stretches that no piece reaches across, as spaces only begin pieces; and shorter ones, for
+#: vocabularies in which no piece goes on from a Latin letter or digit to a mark.
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_SHORT_STRETCH = re.compile(
+    rf"(?!\Z){SPACE}*[{_MARK}]*(?:[^{_MARK}{SPACE}]*[^{_LETTER}{_MARK}{SPACE}][{_MARK}]+)*[^{_MARK}{SPACE}]*"
+)
+_ONWARDS = re.compile(f"[{_LETTER}][{_MARK}]")
 
 #: Encoded stretches a worker remembers, which bounds its memory.
-_REMEMBERED = 600_000
+_REMEMBERED = 1_000_000
 
 
 class Pieces:
@@ -43,6 +52,7 @@ class Pieces:
         for piece in self.ids:
             self.ending[piece[-1]] = max(len(piece), self.ending.get(piece[-1], 1))
         self.longest = max(self.ending.values())
+        self.stretches = (_STRETCH if any(map(_ONWARDS.search, self.ids)) else _SHORT_STRETCH).findall
         self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         self.bytes = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
@@ -67,17 +77,17 @@ class Pieces:
         found = self.pairs[left, right] = self.merged(left + right) == [x for x in (left, right) if x]
         return found
 
-    def _ending_at(self, text: str, end: int, back: dict[int, str]) -> str:
-        """The piece that ends at a boundary; ``back`` holds those found so far, from the last settled one on."""
+    def _ending_at(self, text: str, end: int, back: dict[int, str], done: int) -> str:
+        """The piece that ends at a boundary; ``back`` holds those found since ``done``, the last settled one."""
         found = back.get(end)
         if found is None:
             ids, pairs = self.ids, self.pairs
-            for start in range(max(next(iter(back)), end - self.ending.get(text[end - 1], 1)), end):
+            for start in range(max(done, end - self.ending.get(text[end - 1], 1)), end):
                 piece = text[start:end]
                 if piece in ids or end - start == 1:
                     left = back.get(start)
                     if left is None:
-                        left = self._ending_at(text, start, back)
+                        left = self._ending_at(text, start, back, done)
                     fits = pairs.get((left, piece))
                     if fits or fits is None and self._beside(left, piece):
                         back[end] = found = piece
@@ -86,20 +96,20 @@ class Pieces:
 
     def search(self, text: str) -> Iterator[str]:
         """The pieces of a stretch, each given out as soon as it is certain."""
-        back, window = {0: ""}, 8 * self.longest
+        back, done, window = {0: ""}, 0, 8 * self.longest
         for end in [*range(window, len(text), window), len(text)]:
             live = {end} if end == len(text) else set(range(end - self.longest + 1, end + 1))
             while len(live) > 1:
                 last = max(live)
                 live.remove(last)
-                live.add(last - len(self._ending_at(text, last, back)))
+                live.add(last - len(self._ending_at(text, last, back, done)))
             meet = at = live.pop()
-            done, path = next(iter(back)), []
+            path: list[str] = []
             while at > done:
-                path.append(self._ending_at(text, at, back))
+                path.append(self._ending_at(text, at, back, done))
                 at -= len(path[-1])
             yield from reversed(path)
-            back = {meet: back[meet]}
+            back, done = {meet: back[meet]}, meet
 
     def _packed(self, stretch: str) -> bytes:
         found = []
@@ -113,7 +123,7 @@ class Pieces:
         if not text:
             return np.zeros(0, np.int32)
         out, known = [], self.known
-        for stretch in _STRETCH.findall(SPACE + text.replace(" ", SPACE)):
+        for stretch in self.stretches(SPACE + text.replace(" ", SPACE)):
             packed = known.get(stretch)
             if packed is None:
                 packed = self._packed(stretch)
@@ -141,40 +151,42 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode(docs: DataFrame, model: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, ids)`` of every whole text, the same ids the vocabulary's own library gives.
-
-    Null and empty texts have no ids.  An empty table gives an empty result;
-    other columns are not read.
-    """
-    model = model or default_model()
+def _added(rows: DataFrame, source: str, to: str, kind: DataType, convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``rows`` with a column made from another; a column that has its name is replaced."""
+    fields = [f for f in rows.schema if f.name != to]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = vocabulary(model)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                ids = [own.encode(x.as_py() or "") for x in part.column(1)]
-                bounds = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "ids"])
+                columns = [part.column(f.name) for f in fields] + [convert(part.column(source))]
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields] + [to])
+
+    return rows.mapInArrow(each, StructType([*fields, StructField(to, kind)]))
+
+
+def encode(docs: DataFrame, model: str | None = None, text: str = "text", to: str = "ids") -> DataFrame:
+    """``docs`` with the ids of every whole text, the same ids the vocabulary's own library gives.
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string"))
-    return rows.mapInArrow(each, "doc_id long, ids array<int>")
+    Null and empty texts have no ids.  An empty table gives an empty result;
+    all other columns stay as they are.
+    """
+    model = model or default_model()
+
+    def convert(texts: pa.Array) -> pa.Array:
+        ids = [vocabulary(model).encode(x.as_py() or "") for x in texts]
+        bounds = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
+
+    return _added(docs, text, to, ArrayType(IntegerType()), convert)
 
 
-def decode(encoded: DataFrame, model: str | None = None, doc_id: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """``(doc_id, text)`` of every list of ids (null: an empty text); ids out of range stand for nothing."""
+def decode(encoded: DataFrame, model: str | None = None, ids: str = "ids", to: str = "text") -> DataFrame:
+    """``encoded`` with the text of every list of ids (null: an empty text); unknown ids stand for nothing."""
     model = model or default_model()
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert(lists: pa.Array) -> pa.Array:
         own = vocabulary(model)
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                texts = [own.decode(x.values.to_pylist() if x.is_valid else []) for x in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+        return pa.array([own.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
 
-    return encoded.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(ids).cast("array<int>")).mapInArrow(
-        each, "doc_id long, text string"
-    )
+    return _added(encoded, ids, to, StringType(), convert)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import embedding_dedup, exact_dedup, language_id, packing, pieces, simhash, substring_dedup, suffix_dedup, toxicity, warc
-from barlake.llm.tables import stored, table
+from barlake.llm.tables import table
 
 
 def _fold(doc_id: str, folds: int) -> Column:
@@ -72,12 +72,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text again."""
-    docs = table(spark, root, "documents")
-    encoded = stored(pieces.encode(docs), "encoded")
-    back = pieces.decode(encoded).select("doc_id", F.xxhash64("text").alias("decoded"))
-    source = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("source"))
-    same = back.join(source, "doc_id").select("doc_id", (F.col("decoded") == F.col("source")).alias("restored"))
-    return encoded.join(same, "doc_id").select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")
+    encoded = pieces.encode(table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    again = pieces.decode(encoded.select("doc_id", "ids", F.xxhash64("text").alias("source")))
+    restored = (F.xxhash64("text") == F.col("source")).alias("restored")
+    return again.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", restored)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
