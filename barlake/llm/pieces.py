@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -94,29 +95,38 @@ class Pieces:
                         break
         return found
 
+    def _path(self, text: str, end: int, back: dict[int, str], done: int) -> list[str]:
+        """The pieces between ``done`` and a later boundary."""
+        path = []
+        while end > done:
+            path.append(self._ending_at(text, end, back, done))
+            end -= len(path[-1])
+        path.reverse()
+        return path
+
     def search(self, text: str) -> Iterator[str]:
         """The pieces of a stretch, each given out as soon as it is certain."""
         back, done, window = {0: ""}, 0, 8 * self.longest
-        for end in [*range(window, len(text), window), len(text)]:
-            live = {end} if end == len(text) else set(range(end - self.longest + 1, end + 1))
+        for end in range(window, len(text), window):
+            live = set(range(end - self.longest + 1, end + 1))
             while len(live) > 1:
                 last = max(live)
                 live.remove(last)
                 live.add(last - len(self._ending_at(text, last, back, done)))
-            meet = at = live.pop()
-            path: list[str] = []
-            while at > done:
-                path.append(self._ending_at(text, at, back, done))
-                at -= len(path[-1])
-            yield from reversed(path)
+            meet = live.pop()
+            yield from self._path(text, meet, back, done)
             back, done = {meet: back[meet]}, meet
+        yield from self._path(text, len(text), back, done)
 
     def _packed(self, stretch: str) -> bytes:
-        found = []
+        found = array("i")
         for piece in self.search(stretch):
             own = self.ids.get(piece)
-            found += [self.byte_ids[b] for b in piece.encode()] if own is None else [own]
-        return np.array(found, np.int32).tobytes()
+            if own is None:
+                found.extend(self.byte_ids[b] for b in piece.encode())
+            else:
+                found.append(own)
+        return found.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
