@@ -78,10 +78,14 @@ class Pieces:
         found = self.pairs[left, right] = self.merged(left + right) == [x for x in (left, right) if x]
         return found
 
-    def _ending_at(self, text: str, end: int, back: dict[int, str], done: int) -> str:
-        """The piece that ends at a boundary; ``back`` holds those found since ``done``, the last settled one."""
+    def _ending_at(self, text: str, end: int, back: dict[int, str | bool], done: int) -> str | bool:
+        """The piece that ends at a boundary; ``back`` holds those found since ``done``, the last settled one.
+
+        ``False`` if it would begin before ``done``: nothing that follows goes through such a boundary.
+        """
         found = back.get(end)
         if found is None:
+            found = False
             ids, pairs = self.ids, self.pairs
             for start in range(max(done, end - self.ending.get(text[end - 1], 1)), end):
                 piece = text[start:end]
@@ -89,10 +93,13 @@ class Pieces:
                     left = back.get(start)
                     if left is None:
                         left = self._ending_at(text, start, back, done)
+                    if left is False:
+                        continue
                     fits = pairs.get((left, piece))
                     if fits or fits is None and self._beside(left, piece):
-                        back[end] = found = piece
+                        found = piece
                         break
+            back[end] = found
         return found
 
     def _path(self, text: str, end: int, back: dict[int, str], done: int) -> list[str]:

@@ -95,7 +95,7 @@ def _entries(prints: DataFrame, group_limit: int) -> DataFrame:
 
 
 def _near(a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
-    return np.bitwise_count(a ^ b) <= distance
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= distance  # of a signed number it would count the magnitude's bits
 
 
 def _spanning(prints: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
