@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A landed date text is valid only in this exact shape and naming a real day.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A landed date text is valid only in this exact shape and naming a real day;
+# `$` would also accept a line end after it.
+ISO_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

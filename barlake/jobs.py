@@ -16,8 +16,7 @@ gives the same answer every time it runs over the same tables:
 * ``REFRESH_AT`` stamps ``ingestion_timestamp``;
 * ``as_of`` defaults to the latest bar date in the data;
 * ``REPORT_YEAR`` is the year of the yearly reports;
-* dashboard selections default to the first three tickers and the whole
-  date range, as the dashboard does.
+* dashboard selections cover every ticker and the whole date range.
 
 Each ``*_SQL`` constant states the same result in DuckDB SQL over the
 landing tables; the test-suite runs both and compares them.
@@ -217,13 +216,7 @@ def stale_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- dashboard datasets -----------------------------------------------------
-# Default selection: the first three tickers and the whole date range.
-
-
-_FIRST3 = "(SELECT ticker FROM (SELECT DISTINCT ticker FROM {rel} u ORDER BY ticker LIMIT 3) f)"
-_FIRST3_GOLD = _FIRST3.format(rel=GOLD_REL)
-_FIRST3_MONTHLY = _FIRST3.format(rel=MONTHLY_REL)
-_FIRST3_SILVER = _FIRST3.format(rel=SILVER_REL)
+# Every ticker over the whole date range.
 
 TICKER_UNIVERSE_SQL = f"SELECT DISTINCT ticker FROM {GOLD_REL} g ORDER BY ticker"
 DATE_BOUNDS_SQL = f"SELECT min(date) AS min_date, max(date) AS max_date FROM {GOLD_REL} g"
@@ -233,14 +226,14 @@ SELECT ticker, max(date) AS date,
        round_even(arg_max(ma_7, date) FILTER (WHERE ma_7 IS NOT NULL), 2) AS ma_7,
        round_even(arg_max(ma_30, date) FILTER (WHERE ma_30 IS NOT NULL), 2) AS ma_30,
        arg_max({_sql_signal()}, date) AS signal
-FROM {GOLD_REL} g WHERE ticker IN {_FIRST3_GOLD}
+FROM {GOLD_REL} g
 GROUP BY ticker ORDER BY ticker
 """
 KPI_SNAPSHOT_SQL = f"""
 WITH stepped AS (
   SELECT *, close - coalesce(lag(close) OVER (PARTITION BY ticker ORDER BY date), close) AS delta,
          row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
-  FROM {GOLD_REL} g WHERE ticker IN {_FIRST3_GOLD}
+  FROM {GOLD_REL} g
 )
 SELECT ticker, date, close, delta, daily_return * 100 AS daily_return_pct,
        printf('$%.2f', close) AS value_label,
@@ -253,14 +246,14 @@ SELECT date, open, high, low, close, ma_7, ma_30 FROM {GOLD_REL} g
 WHERE ticker = (SELECT min(ticker) FROM {GOLD_REL} x) ORDER BY date
 """
 RETURNS_SERIES_SQL = f"""
-SELECT date, ticker, daily_return FROM {GOLD_REL} g WHERE ticker IN {_FIRST3_GOLD} ORDER BY date, ticker
+SELECT date, ticker, daily_return FROM {GOLD_REL} g ORDER BY date, ticker
 """
 VOLATILITY_SERIES_SQL = f"""
-SELECT date, ticker, volatility_30 FROM {GOLD_REL} g WHERE ticker IN {_FIRST3_GOLD} ORDER BY date, ticker
+SELECT date, ticker, volatility_30 FROM {GOLD_REL} g ORDER BY date, ticker
 """
 MONTHLY_RETURN_MATRIX_SQL = f"""
 SELECT ticker, printf('%d-%02d', year, month) AS period, avg(monthly_return) AS avg_monthly_return
-FROM {MONTHLY_REL} m WHERE ticker IN {_FIRST3_MONTHLY} AND monthly_return IS NOT NULL
+FROM {MONTHLY_REL} m WHERE monthly_return IS NOT NULL
 GROUP BY ticker, period ORDER BY ticker, period
 """
 MONTHLY_HEATMAP_SQL = f"""
@@ -271,7 +264,7 @@ CUMULATIVE_RETURNS_SQL = f"""
 SELECT date, ticker, close,
        close / nullif(first_value(close) OVER (PARTITION BY ticker ORDER BY date
               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) - 1 AS cumulative_return
-FROM {SILVER_REL} s WHERE ticker IN {_FIRST3_SILVER} ORDER BY ticker, date
+FROM {SILVER_REL} s ORDER BY ticker, date
 """
 
 
@@ -286,12 +279,12 @@ def date_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_signals(spark: SparkSession, root: str) -> DataFrame:
-    """Latest close, averages and trend state of the default selection."""
+    """Latest close, averages and trend state of every ticker."""
     return dashboard.latest_signals(Warehouse(spark, root).gold_daily())
 
 
 def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Headline figures of the default selection."""
+    """Headline figures of every ticker."""
     return dashboard.kpi_snapshot(Warehouse(spark, root).gold_daily())
 
 
@@ -301,28 +294,28 @@ def candlestick_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def returns_series(spark: SparkSession, root: str) -> DataFrame:
-    """Daily returns of the default selection."""
+    """Daily returns of every ticker."""
     return dashboard.returns_series(Warehouse(spark, root).gold_daily())
 
 
 def volatility_series(spark: SparkSession, root: str) -> DataFrame:
-    """30-bar volatility of the default selection."""
+    """30-bar volatility of every ticker."""
     return dashboard.volatility_series(Warehouse(spark, root).gold_daily())
 
 
 def monthly_return_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Heatmap data (long form) of the default selection."""
+    """Heatmap data (long form) of every ticker."""
     return dashboard.monthly_return_matrix(Warehouse(spark, root).gold_monthly())
 
 
 def monthly_heatmap(spark: SparkSession, root: str) -> DataFrame:
-    """Heatmap of the default selection, one column per ``YYYY-MM`` period."""
+    """Heatmap of every ticker, one column per ``YYYY-MM`` period."""
     matrix = dashboard.monthly_return_matrix(Warehouse(spark, root).gold_monthly())
     return dashboard.heatmap_wide(matrix)
 
 
 def cumulative_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Growth since the first bar for the default selection."""
+    """Growth since the first bar for every ticker."""
     return dashboard.cumulative_returns(Warehouse(spark, root).silver())
 
 

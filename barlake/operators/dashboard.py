@@ -1,9 +1,7 @@
 """Datasets behind the dashboard panels.
 
-A selection is a ticker list plus an inclusive date range.  With no ticker
-list the dashboard's default applies: the first three tickers in text
-order, found by a top-3 query and joined back (a broadcast of at most three
-rows).  Indicators are always read from the full-history gold rows and only
+A selection is a ticker list plus an inclusive date range.  No ticker list
+means every ticker, an empty one none.  Indicators are always read from the full-history gold rows and only
 then filtered, so the first bar in range keeps its lookback.
 """
 
@@ -16,8 +14,6 @@ from pyspark.sql import functions as F
 
 from barlake.functions import period_label, round_half_even, trend_signal
 
-DEFAULT_SELECTION = 3
-
 
 def ticker_universe(daily: DataFrame, n: int | None = None) -> DataFrame:
     """Distinct tickers in code-point order, the first ``n`` if given."""
@@ -30,11 +26,10 @@ def date_bounds(daily: DataFrame) -> DataFrame:
     return daily.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
 
 
-def select_tickers(df: DataFrame, tickers: Sequence[str] | None, universe_from: DataFrame) -> DataFrame:
-    """Rows of the chosen tickers (exact text); ``None`` picks the default three."""
+def select_tickers(df: DataFrame, tickers: Sequence[str] | None) -> DataFrame:
+    """Rows of the chosen tickers (exact text); ``None`` picks all."""
     if tickers is None:
-        first = F.broadcast(ticker_universe(universe_from, DEFAULT_SELECTION))
-        return df.join(first, "ticker", "left_semi")
+        return df
     return df.where(F.col("ticker").isin(list(tickers)))
 
 
@@ -42,7 +37,7 @@ def select_bars(
     daily: DataFrame, tickers: Sequence[str] | None = None, start=None, end=None
 ) -> DataFrame:
     """Bars of the selected tickers with ``start <= date <= end`` (open ends allowed)."""
-    out = select_tickers(daily, tickers, daily)
+    out = select_tickers(daily, tickers)
     if start is not None:
         out = out.where(F.col("date") >= F.lit(start).cast("date"))
     if end is not None:
@@ -105,13 +100,12 @@ def kpi_snapshot(daily: DataFrame, tickers=None, start=None, end=None) -> DataFr
 def candlestick_series(daily: DataFrame, ticker: str | None = None, start=None, end=None) -> DataFrame:
     """Prices and both moving averages of one ticker in date order.
 
-    With no ticker the first one of the default selection is shown.
+    With no ticker the first one in text order is shown.  Its name is looked
+    up beforehand, so that the filter on it reaches the files.
     """
     if ticker is None:
-        first = F.broadcast(ticker_universe(daily, 1))
-        chosen = select_bars(daily.join(first, "ticker", "left_semi"), None, start, end)
-    else:
-        chosen = select_bars(daily, [ticker], start, end)
+        ticker = daily.agg(F.min("ticker")).first()[0]
+    chosen = select_bars(daily, [ticker] if ticker is not None else [], start, end)
     return chosen.select("date", "open", "high", "low", "close", "ma_7", "ma_30").orderBy("date")
 
 
@@ -132,7 +126,7 @@ def monthly_return_matrix(monthly: DataFrame, tickers=None) -> DataFrame:
 
     The date range does not apply; pairs with no non-NULL return are left out.
     """
-    chosen = select_tickers(monthly, tickers, monthly).where(F.col("monthly_return").isNotNull())
+    chosen = select_tickers(monthly, tickers).where(F.col("monthly_return").isNotNull())
     out = (
         chosen.withColumn("period", period_label("year", "month"))
         .groupBy("ticker", "period")
