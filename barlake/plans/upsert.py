@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.operators.clean import usable_bars
 from barlake.plans.progress import applied_runs, mark_applied, runs_in_order
-from barlake.plans.workspace import ensure_checkpointing
+from barlake.plans.staging import finish_replacement, replace_partitions
 from barlake.sources.landing import Landing
 from barlake.sources.layers import is_missing_path
 
@@ -49,37 +49,32 @@ def _store_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _write(bars: DataFrame, path: str) -> None:
+    clustered = bars.repartition("ticker").sortWithinPartitions("ticker", "date")
+    writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("ticker").parquet(path)
+
+
 def merge_rows(spark: SparkSession, store_path: str, landed_rows: DataFrame) -> None:
     """Merge landed rows (any runs) into the store, rewriting touched tickers only."""
-    ensure_checkpointing(spark)
+    finish_replacement(spark, store_path, schemas.BAR_STORE, _write)
     incoming = latest_per_bar(usable_bars(landed_rows))
     if _store_exists(spark, store_path):
         touched = incoming.select("ticker").distinct()
         stored = read_store(spark, store_path).join(touched, "ticker", "left_semi")
-        # Both sides hold one row per (ticker, date), so clustering them by
-        # ticker is bounded per ticker and serves the merge and the write.
-        incoming = latest_per_bar(stored.unionByName(incoming).repartition("ticker"))
-    else:
-        incoming = incoming.repartition("ticker")
-    # The merge reads partitions it is about to replace: materialise it first.
-    merged = incoming.checkpoint()
-    (
-        merged.sortWithinPartitions("ticker", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ticker")
-        .parquet(store_path)
-    )
+        incoming = latest_per_bar(stored.unionByName(incoming))
+    replace_partitions(incoming.select(*schemas.BAR_STORE.fieldNames()), store_path, _write)
 
 
 def merge_runs(spark: SparkSession, landing: Landing, store_path: str, log_path: str) -> list[int]:
-    """Merge every fetch run in start order, resuming after the last logged one."""
+    """Merge every fetch run not in the log yet, and return them in start order.
+
+    A merge keeps the latest delivery whatever order runs come in, so all
+    waiting runs are merged at once.  After a stop they are merged again.
+    """
     done = applied_runs(spark, log_path)
-    merged = []
-    for run_id in runs_in_order(landing.runs):
-        if run_id in done:
-            continue
-        merge_rows(spark, store_path, landing.bars.where(F.col("run_id") == F.lit(run_id)))
-        mark_applied(spark, log_path, run_id)
-        merged.append(run_id)
-    return merged
+    waiting = [run_id for run_id in runs_in_order(landing.runs) if run_id not in done]
+    if waiting:
+        merge_rows(spark, store_path, landing.bars.where(F.col("run_id").isin(waiting)))
+        mark_applied(spark, log_path, *waiting)
+    return waiting

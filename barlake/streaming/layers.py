@@ -32,7 +32,7 @@ from barlake import schemas
 from barlake.operators.clean import best_bar_per_day, quarantine_bad_rows, usable_bars
 from barlake.operators.indicators import to_gold_daily, to_silver
 from barlake.operators.resample import monthly_bars
-from barlake.plans.workspace import ensure_checkpointing
+from barlake.plans.staging import finish_replacement, replace_partitions
 from barlake.sources.layers import (
     is_missing_path,
     read_layer,
@@ -82,6 +82,11 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+def _write_silver(silver: DataFrame, path: str) -> None:
+    """Replace the tickers in ``silver``, each written by one task."""
+    write_silver(silver.repartition("ticker"), path, partition_by=("ticker",), mode="dynamic")
+
+
 class LayerStream:
     """The ``foreachBatch`` body maintaining the layer tables under ``paths``."""
 
@@ -100,7 +105,7 @@ class LayerStream:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_checkpointing(spark)
+        finish_replacement(spark, self.paths.silver, schemas.SILVER, _write_silver)
         at = _dt.datetime.now(_dt.timezone.utc)
         rejected = quarantine_bad_rows(batch).withColumn("batch_id", F.lit(batch_id))
         (
@@ -121,11 +126,10 @@ class LayerStream:
         fresh = to_silver(merged, at)
         if stored is not None:
             fresh = _keep_unchanged_stamps(fresh, stored)
-        # The result replaces partitions it was read from: materialise it first.
         # An empty batch writes nothing, and a dynamic overwrite of nothing
         # leaves every partition as it was.
-        silver = fresh.checkpoint()
-        write_silver(silver, self.paths.silver, partition_by=("ticker",), mode="dynamic")
+        fresh = fresh.select(*schemas.SILVER.fieldNames())
+        silver = replace_partitions(fresh, self.paths.silver, _write_silver)
         write_gold_daily(to_gold_daily(silver), self.paths.gold_daily, mode="dynamic")
         write_gold_monthly(monthly_bars(silver), self.paths.gold_monthly, mode="dynamic")
 
