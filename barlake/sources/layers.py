@@ -122,10 +122,9 @@ def write_gold_daily(
 def write_gold_monthly(
     monthly: DataFrame, path: str, partition_by: Sequence[str] = ("ticker",), mode: str = "static"
 ) -> None:
-    """Write the monthly table partitioned by ticker (whole table by default)."""
-    _write_partitioned(
-        monthly.select(*schemas.GOLD_MONTHLY.fieldNames()), path, list(partition_by), mode
-    )
+    """Write the monthly table partitioned by ticker (whole table by default), one file per ticker."""
+    clustered = monthly.select(*schemas.GOLD_MONTHLY.fieldNames()).repartition("ticker")
+    _write_partitioned(clustered, path, list(partition_by), mode)
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:

@@ -155,7 +155,7 @@ def start_layer_stream(
     spark: SparkSession,
     landing_dir: str,
     paths: StreamPaths,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1_000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the folder is drained."""
@@ -167,7 +167,7 @@ def start_layer_stream(
     return writer.start()
 
 
-def run_layer_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths, max_files_per_trigger: int = 1) -> None:
+def run_layer_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths, max_files_per_trigger: int = 1_000) -> None:
     """Process everything currently landed, then return (restartable any time)."""
     query = start_layer_stream(spark, landing_dir, paths, max_files_per_trigger, True)
     query.awaitTermination()

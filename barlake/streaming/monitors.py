@@ -100,7 +100,7 @@ def _start(
 
 def start_latest_close_stream(
     spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
-    max_files_per_trigger: int = 1, available_now: bool = True,
+    max_files_per_trigger: int = 1_000, available_now: bool = True,
 ) -> StreamingQuery:
     view = latest_close_view(landed_stream(spark, landing_dir, max_files_per_trigger))
     return _start(view, table_path, checkpoint, available_now)
@@ -108,7 +108,7 @@ def start_latest_close_stream(
 
 def start_run_progress_stream(
     spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
-    max_files_per_trigger: int = 1, available_now: bool = True,
+    max_files_per_trigger: int = 1_000, available_now: bool = True,
 ) -> StreamingQuery:
     view = run_ticker_counts(landed_stream(spark, landing_dir, max_files_per_trigger))
     return _start(view, table_path, checkpoint, available_now, roll_up_runs)

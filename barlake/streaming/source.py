@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake import schemas
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1_000) -> DataFrame:
     """New Parquet files in ``landing_dir``, oldest first, as a streaming DataFrame.
 
     The schema is declared, so a drifting file fails instead of widening the
