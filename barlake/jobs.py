@@ -41,6 +41,7 @@ from barlake.operators import (
     reports,
     resample,
     sketches,
+    versions,
 )
 from barlake.operators.sqltext import trend_signal as _sql_signal
 from barlake.plans import bronze as bronze_plan
@@ -788,6 +789,11 @@ def watchlist_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def adjustment_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and adjusted returns of every bar, with the days the vendor adjusted for flagged."""
+    return versions.adjustment_drift(Warehouse(spark, root).bars)
+
+
 # --- jobs that write ------------------------------------------------------------
 
 
@@ -795,6 +801,14 @@ def _paths(spark: SparkSession, label: str) -> LayerPaths:
     return LayerPaths(workspace.fresh_folder(spark, label))
 
 
+def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every delivered version of each bar with its time span and return the stored table."""
+    history = versions.bar_version_history(Warehouse(spark, root).bars)
+    path = f"{workspace.fresh_folder(spark, 'versions')}/bar_versions"
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
     """Write silver (partitioned by ticker and year) and return the stored table."""
     house = Warehouse(spark, root)
