@@ -24,7 +24,8 @@ landing tables; the test-suite runs both and compares them.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from barlake.operators import (
     analytics,
     clean,
     dashboard,
+    forecast,
     indicators,
     ingest,
     layers,
@@ -45,7 +47,7 @@ from barlake.operators import (
 )
 from barlake.operators.sqltext import trend_signal as _sql_signal
 from barlake.plans import bronze as bronze_plan
-from barlake.plans import incremental, progress, upsert, workspace
+from barlake.plans import incremental, progress, publish, upsert, workspace
 from barlake.plans import refresh as refresh_plan
 from barlake.plans.materialised import MaterialisedLayers
 from barlake.plans.refresh import LayerPaths
@@ -54,8 +56,6 @@ from barlake.sources.layers import read_layer, write_gold_daily, write_gold_mont
 from barlake.sources.layers import recover_partition_column as recover_partitions
 from barlake.sources.layers import register_gold as register_gold_tables
 
-log = logging.getLogger(__name__)
-
 REFRESH_AT = "2027-01-10 00:00:00"
 REPORT_YEAR = 2025
 BENCHMARK = "QVZ"
@@ -432,6 +432,16 @@ SELECT ticker, signal, count(next_return) AS n_bars,
            AS hit_rate
 FROM s GROUP BY ticker, signal
 """
+MA_CROSSOVER_BACKTEST_SQL = f"""
+WITH s AS (SELECT ticker, date, 1 + coalesce(daily_return, 0) AS growth,
+                  coalesce(lag(ma_7 - ma_30 > 1e-12 * abs(ma_30)) OVER w, false) AS held
+           FROM {GOLD_REL} g WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+t AS (SELECT *, held AND NOT coalesce(lag(held) OVER (PARTITION BY ticker ORDER BY date), false) AS entered FROM s)
+SELECT ticker, count(*) AS n_bars, count(*) FILTER (WHERE held) AS held_bars,
+       count(*) FILTER (WHERE entered) AS n_trades,
+       product(CASE WHEN held THEN growth ELSE 1 END) - 1 AS strategy_return, product(growth) - 1 AS hold_return
+FROM t GROUP BY ticker
+"""
 LONG_MOVING_AVERAGES_SQL = f"""
 SELECT ticker, date, close,
        {layers.frame_mean_sql('close', 'w20')} AS ma_20,
@@ -514,6 +524,21 @@ def signal_forward_returns(spark: SparkSession, root: str) -> DataFrame:
     return analytics.signal_forward_returns(Warehouse(spark, root).gold_daily())
 
 
+def ma_crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Returns of holding each ticker only while its trend is bullish, and of holding it throughout."""
+    return analytics.ma_crossover_backtest(Warehouse(spark, root).gold_daily())
+
+
+def volatility_forecast(spark: SparkSession, root: str, out: str | None = None, split="2026-01-01") -> DataFrame:
+    """Forecast volatility of each ticker's next 30 bars; its errors are kept as ``forecast_errors``."""
+    paths = _paths(spark, "forecast", out)
+    made = forecast.volatility_forecast(Warehouse(spark, root).gold_daily(), split)
+    made.write.mode("overwrite").parquet(paths.report("volatility_forecast"))
+    stored = spark.read.schema(made.schema).parquet(paths.report("volatility_forecast"))
+    forecast.forecast_errors(stored).write.mode("overwrite").parquet(paths.report("forecast_errors"))
+    return stored.drop("volatility_30")
+
+
 def long_moving_averages(spark: SparkSession, root: str) -> DataFrame:
     """20/50/200-bar moving averages of close on every clean bar."""
     return indicators.long_moving_averages(Warehouse(spark, root).silver())
@@ -639,7 +664,7 @@ p AS (
   SELECT * FROM (
     SELECT watchlist_id, run_id,
            lag(run_id) OVER (PARTITION BY watchlist_id ORDER BY started_at, run_id) AS previous_run_id
-    FROM fetch_runs) r
+    FROM fetch_runs WHERE finished_at IS NOT NULL) r
   WHERE previous_run_id IS NOT NULL),
 l AS (SELECT p.watchlist_id, p.run_id, p.previous_run_id, b.ticker, b.date, b.close, b.volume
       FROM b JOIN p ON p.run_id = b.run_id),
@@ -797,8 +822,12 @@ def adjustment_drift(spark: SparkSession, root: str) -> DataFrame:
 # --- jobs that write ------------------------------------------------------------
 
 
-def _paths(spark: SparkSession, label: str) -> LayerPaths:
-    return LayerPaths(workspace.fresh_folder(spark, label))
+# ``out`` names the warehouse folder a job writes into; run again, the job replaces or carries
+# on with what it finds there.  Without it the job starts in a fresh folder of the work area.
+
+
+def _paths(spark: SparkSession, label: str, out: str | None) -> LayerPaths:
+    return LayerPaths(out.rstrip("/") if out else workspace.fresh_folder(spark, label))
 
 
 def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
@@ -809,34 +838,34 @@ def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(history.schema).parquet(path)
 
 
-def build_silver(spark: SparkSession, root: str) -> DataFrame:
+def build_silver(spark: SparkSession, root: str, out: str | None = None, at=REFRESH_AT) -> DataFrame:
     """Write silver (partitioned by ticker and year) and return the stored table."""
-    house = Warehouse(spark, root)
-    paths = _paths(spark, "silver")
+    house = Warehouse(spark, root, at)
+    paths = _paths(spark, "silver", out)
     refresh_plan.build_silver_table(house.bars, paths.silver, house.at)
     return read_layer(spark, paths.silver, schemas.SILVER)
 
 
-def build_gold_daily(spark: SparkSession, root: str) -> DataFrame:
+def build_gold_daily(spark: SparkSession, root: str, out: str | None = None, at=REFRESH_AT) -> DataFrame:
     """Write the enriched daily table (partitioned by ticker) and return it."""
-    house = Warehouse(spark, root)
-    paths = _paths(spark, "gold-daily")
+    house = Warehouse(spark, root, at)
+    paths = _paths(spark, "gold-daily", out)
     write_gold_daily(layers.gold_daily(house.bars, house.at), paths.gold_daily)
     return read_layer(spark, paths.gold_daily, schemas.GOLD_DAILY)
 
 
-def build_gold_monthly(spark: SparkSession, root: str) -> DataFrame:
+def build_gold_monthly(spark: SparkSession, root: str, out: str | None = None, at=REFRESH_AT) -> DataFrame:
     """Write the monthly table (partitioned by ticker) and return it."""
-    house = Warehouse(spark, root)
-    paths = _paths(spark, "gold-monthly")
+    house = Warehouse(spark, root, at)
+    paths = _paths(spark, "gold-monthly", out)
     write_gold_monthly(layers.gold_monthly(house.bars, house.at), paths.gold_monthly)
     return read_layer(spark, paths.gold_monthly, schemas.GOLD_MONTHLY)
 
 
-def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_bad_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the quarantine table of rejected landed rows and return it."""
     house = Warehouse(spark, root)
-    paths = _paths(spark, "quarantine")
+    paths = _paths(spark, "quarantine", out)
     refresh_plan.build_quarantine_table(house.bars, paths.quarantine)
     return read_layer(spark, paths.quarantine, schemas.QUARANTINE)
 
@@ -873,10 +902,21 @@ SELECT 'gold_monthly_aggregates', count(*) FROM {MONTHLY_REL} m
 """
 
 
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str, out: str | None = None, at=REFRESH_AT) -> DataFrame:
     """Rebuild every layer, register gold, and report rows per layer."""
-    house = Warehouse(spark, root)
-    return refresh_plan.daily_refresh(spark, house.bars, _paths(spark, "refresh"), house.at)
+    house = Warehouse(spark, root, at)
+    return refresh_plan.daily_refresh(spark, house.bars, _paths(spark, "refresh", out), house.at)
+
+
+def publish_reports(
+    spark: SparkSession, root: str, out: str | None = None, at=None, year: int = REPORT_YEAR, as_of=None,
+    tickers: Sequence[str] | None = None, start=None, end=None,
+) -> DataFrame:
+    """Refresh the warehouse, write every report and dashboard dataset from it, and count their rows."""
+    at = at or datetime.now(timezone.utc)
+    paths = _paths(spark, "reports", out)
+    bars = Warehouse(spark, root).bars
+    return publish.publish_reports(spark, bars, paths, at, year, as_of, tickers, start, end)
 
 
 def layer_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -893,10 +933,10 @@ def build_gold_tables_from(spark: SparkSession, house: Warehouse, paths: LayerPa
     refresh_plan.build_gold_tables(spark, paths.silver, paths.gold_daily, paths.gold_monthly)
 
 
-def register_gold(spark: SparkSession, root: str) -> DataFrame:
+def register_gold(spark: SparkSession, root: str, out: str | None = None, at=REFRESH_AT) -> DataFrame:
     """Write both gold tables, register them by name and count them through SQL."""
-    house = Warehouse(spark, root)
-    paths = _paths(spark, "gold")
+    house = Warehouse(spark, root, at)
+    paths = _paths(spark, "gold", out)
     build_gold_tables_from(spark, house, paths)
     names = register_gold_tables(spark, paths.gold_daily, paths.gold_monthly)
     return refresh_plan.registered_counts(spark, names)
@@ -905,7 +945,7 @@ def register_gold(spark: SparkSession, root: str) -> DataFrame:
 def recover_partition_column(spark: SparkSession, root: str) -> DataFrame:
     """Write silver by ticker and year, then read it back from the folder names."""
     house = Warehouse(spark, root)
-    paths = _paths(spark, "recover")
+    paths = _paths(spark, "recover", None)
     write_silver(layers.silver(house.bars, house.at), paths.silver)
     return recover_partitions(spark, paths.silver, schemas.SILVER)
 
@@ -959,32 +999,31 @@ INCREMENTAL_GOLD_REFRESH_SQL = layers.sql_over(
 )
 
 
-def build_bronze(spark: SparkSession, root: str) -> DataFrame:
+def build_bronze(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land the latest fetch run's ok symbols as bronze and return the landed rows.
 
-    The run's delivery status per symbol is logged; broken or empty symbols
-    are skipped without stopping the others.
+    Broken or empty symbols are skipped without stopping the others.  The
+    run's delivery status per symbol is kept as the report ``ingest_status``.
     """
     land = Warehouse(spark, root).landing
-    paths = _paths(spark, "bronze")
+    paths = _paths(spark, "bronze", out)
     status = bronze_plan.land_run(spark, land, _latest_run_id(land.runs), paths.bronze)
-    for row in status.where(F.col("status") != ingest.OK).collect():
-        log.info("skipped %s: %s", row["ticker"], row["status"])
+    status.write.mode("overwrite").parquet(paths.report("ingest_status"))
     return bronze_plan.read_bronze(spark, paths.bronze)
 
 
-def replay_runs_bronze(spark: SparkSession, root: str) -> DataFrame:
+def replay_runs_bronze(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land every fetch run in order and return the resulting bronze."""
     land = Warehouse(spark, root).landing
-    paths = _paths(spark, "replay")
+    paths = _paths(spark, "replay", out)
     bronze_plan.replay_runs(spark, land, paths.bronze, f"{paths.progress}/bronze")
     return bronze_plan.read_bronze(spark, paths.bronze)
 
 
-def bar_upsert(spark: SparkSession, root: str) -> DataFrame:
+def bar_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge every fetch run into a bar store in order and return the store."""
     land = Warehouse(spark, root).landing
-    paths = _paths(spark, "store")
+    paths = _paths(spark, "store", out)
     upsert.merge_runs(spark, land, paths.bar_store, f"{paths.progress}/store")
     return upsert.read_store(spark, paths.bar_store)
 
@@ -1002,7 +1041,7 @@ def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     house = Warehouse(spark, root)
     land = house.landing
     run_id = _latest_run_id(land.runs)
-    paths = _paths(spark, "incremental")
+    paths = _paths(spark, "incremental", None)
     before = land.bars.join(progress.runs_before(land.runs, run_id).select("run_id"), "run_id", "left_semi")
     refresh_plan.build_silver_table(before, paths.silver, house.at)
     refresh_plan.build_gold_tables(spark, paths.silver, paths.gold_daily, paths.gold_monthly)

@@ -109,6 +109,12 @@ def candlestick_series(daily: DataFrame, ticker: str | None = None, start=None,
     return chosen.select("date", "open", "high", "low", "close", "ma_7", "ma_30").orderBy("date")
 
 
+def candlesticks(daily: DataFrame, tickers=None, start=None, end=None) -> DataFrame:
+    """Prices and both moving averages of all selected tickers, by ticker then date."""
+    chosen = select_bars(daily, tickers, start, end)
+    return chosen.select("ticker", "date", "open", "high", "low", "close", "ma_7", "ma_30").orderBy("ticker", "date")
+
+
 def returns_series(daily: DataFrame, tickers=None, start=None, end=None) -> DataFrame:
     """Stored daily returns of the selected tickers, by date then ticker."""
     chosen = select_bars(daily, tickers, start, end)

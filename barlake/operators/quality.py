@@ -224,14 +224,18 @@ def split_events(landed: DataFrame, min_ratio: float = 1.5) -> DataFrame:
 
 
 def consecutive_runs(runs: DataFrame) -> DataFrame:
-    """Each run with the previous run of the same watch-list (by start time, then id)."""
+    """Each finished run with the finished one before it of the same watch-list.
+
+    A run that stopped delivered only part of its symbols, which would read as
+    bars withdrawn; it is passed over.
+    """
     order = Window.partitionBy("watchlist_id").orderBy("started_at", "run_id")
-    paired = runs.select("watchlist_id", "run_id", F.lag("run_id").over(order).alias("previous_run_id"))
+    paired = runs.where(F.col("finished_at").isNotNull()).select("watchlist_id", "run_id", F.lag("run_id").over(order).alias("previous_run_id"))
     return paired.where(F.col("previous_run_id").isNotNull())
 
 
 def run_diff(landed: DataFrame, runs: DataFrame) -> DataFrame:
-    """What changed between consecutive deliveries of each watch-list.
+    """What changed between consecutive whole deliveries of each watch-list.
 
     Each run's usable bars (one per symbol and day, the delivery cleaning
     prefers) are compared with the previous run's: ``added`` when only the

@@ -24,6 +24,7 @@ from barlake.sources.layers import (
     concat_parts,
     read_layer,
     register_gold,
+    row_count,
     write_gold_daily,
     write_gold_monthly,
     write_quarantine,
@@ -66,6 +67,9 @@ class LayerPaths:
     def bar_store(self) -> str:
         return f"{self.root}/store/bars"
 
+    def report(self, name: str) -> str:
+        return f"{self.root}/reports/{name}"
+
     @property
     def progress(self) -> str:
         return f"{self.root}/_progress"
@@ -120,10 +124,7 @@ def daily_refresh(spark: SparkSession, landed: DataFrame, paths: LayerPaths, at)
         ("gold_daily", spark.table(DAILY_NAME)),
         ("gold_monthly", spark.table(MONTHLY_NAME)),
     ]
-    return concat_parts(
-        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("layer"), "n_rows")
-        for name, df in layers_written
-    )
+    return concat_parts(row_count(df, "layer", name) for name, df in layers_written)
 
 
 def layer_audit(

@@ -142,9 +142,10 @@ def register_gold(
     """Register both gold folders as external, ticker-partitioned SQL tables.
 
     Partitions are recovered from the folders right away, so a SQL count
-    over a name sees every ticker.  An existing external table of the same
-    name is re-pointed; a managed table of that name is left alone and
-    reported as an error, because dropping it would delete its data.
+    over a name sees every ticker.  A table already registered at its folder
+    stays and only has its partitions brought up to date; one at another folder
+    is re-pointed.  A managed table of that name is left alone and reported as
+    an error, because dropping it would delete its data.
     """
     for name, path, schema in (
         (daily_name, daily_path, schemas.GOLD_DAILY),
@@ -158,9 +159,14 @@ def _register_external(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_by: list[str]
 ) -> None:
     if spark.catalog.tableExists(name):
-        table_type = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").first()
-        if table_type is None or table_type["data_type"].strip().upper() != "EXTERNAL":
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name in ('Type', 'Location')").collect()
+        known = {row["col_name"]: row["data_type"].strip() for row in described}
+        if known.get("Type", "").upper() != "EXTERNAL":
             raise ValueError(f"table {name} exists and is not an external table")
+        if known.get("Location", "").removeprefix("file:") == path.removeprefix("file:"):
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+            spark.catalog.refreshTable(name)
+            return
         spark.sql(f"DROP TABLE {name}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     location = path.replace("'", "\\'")
@@ -203,6 +209,11 @@ def read_parts(spark: SparkSession, paths: Sequence[str], schema: StructType | N
     )
 
 
+def row_count(df: DataFrame, column: str, name: str) -> DataFrame:
+    """One row: ``name`` under ``column``, and the number of rows of ``df`` as ``n_rows``."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias(column), "n_rows")
+
+
 def audit_row(name: str, df: DataFrame) -> DataFrame:
     """One-row summary of a layer: its name, row count and column list."""
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(

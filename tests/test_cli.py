@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from barlake.__main__ import available_jobs, main
 
 
@@ -14,5 +16,16 @@ def test_prints_and_writes(spark, sf_tiny, scratch, capsys):
     main(["latest_close", sf_tiny, "--rows", "3"])
     assert "latest_close" in capsys.readouterr().out
     out = os.path.join(scratch, "latest")
-    main(["latest_close", sf_tiny, "--out", out])
+    main(["latest_close", sf_tiny, "--result", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_a_warehouse_folder_is_kept_current(spark, sf_tiny, scratch):
+    main(["build_gold_monthly", sf_tiny, "--out", scratch, "--at", "2024-01-01"])
+    main(["build_gold_monthly", sf_tiny, "--out", scratch])
+    assert spark.read.parquet(f"{scratch}/curated/monthly_aggregates").count() > 0
+
+
+def test_options_a_job_lacks_are_refused(sf_tiny):
+    with pytest.raises(SystemExit):
+        main(["latest_close", sf_tiny, "--year", "2024"])
