@@ -1037,7 +1037,7 @@ def gold_as_of_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Store layers as of the runs before the latest, then refresh its tickers only."""
+    """Store layers as of the runs before the latest, then merge the latest into them."""
     house = Warehouse(spark, root)
     land = house.landing
     run_id = _latest_run_id(land.runs)
@@ -1045,6 +1045,5 @@ def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     before = land.bars.join(progress.runs_before(land.runs, run_id).select("run_id"), "run_id", "left_semi")
     refresh_plan.build_silver_table(before, paths.silver, house.at)
     refresh_plan.build_gold_tables(spark, paths.silver, paths.gold_daily, paths.gold_monthly)
-    so_far = land.bars.join(progress.runs_up_to(land.runs, run_id).select("run_id"), "run_id", "left_semi")
-    incremental.refresh_after_run(spark, so_far, run_id, paths, house.at)
+    incremental.refresh_after_run(spark, land.bars, run_id, paths, house.at)
     return read_layer(spark, paths.gold_daily, schemas.GOLD_DAILY)

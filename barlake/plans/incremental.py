@@ -1,10 +1,9 @@
-"""Incremental refresh: recompute silver and gold only for touched tickers.
+"""Incremental refresh: bring silver and gold up to date with one fetch run.
 
-When a run lands, only tickers it delivered can change.  Their silver,
-gold daily and gold monthly partitions are recomputed from all their
-landed rows and replaced (dynamic partition overwrite); every other
-ticker's partitions stay as stored.  Because a ticker's history only
-grows, its recomputed partitions cover every partition it had before.
+Only tickers the run delivered can change.  Its clean bars are merged with the
+stored ones of those tickers, which hold all that cleaning compares, so earlier
+deliveries are not read again.  The partitions of these tickers are replaced;
+every other ticker's stay as stored.
 """
 
 from __future__ import annotations
@@ -13,31 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.operators import layers
-from barlake.operators.indicators import to_gold_daily
+from barlake.operators.clean import best_bar_per_day, clean_bars
+from barlake.operators.indicators import to_gold_daily, to_silver
 from barlake.operators.resample import monthly_bars
 from barlake.plans.refresh import LayerPaths
+from barlake.plans.staging import finish_replacement, replace_partitions
 from barlake.sources.layers import read_layer, write_gold_daily, write_gold_monthly, write_silver
 
 
-def refresh_tickers(
-    spark: SparkSession, landed: DataFrame, touched: DataFrame, paths: LayerPaths, at
-) -> None:
-    """Recompute and replace the layers of the ``touched`` tickers.
-
-    ``landed`` holds all landed rows to consider (every run so far);
-    ``touched`` is a one-column ``ticker`` frame.
-    """
-    rows = landed.join(touched, "ticker", "left_semi")
-    write_silver(layers.silver(rows, at), paths.silver, mode="dynamic")
-    stored = read_layer(spark, paths.silver, schemas.SILVER).join(touched, "ticker", "left_semi")
-    write_gold_daily(to_gold_daily(stored), paths.gold_daily, mode="dynamic")
-    write_gold_monthly(monthly_bars(stored), paths.gold_monthly, mode="dynamic")
+def _write_silver(silver: DataFrame, path: str) -> None:
+    write_silver(silver.repartition("ticker"), path, mode="dynamic")
 
 
-def refresh_after_run(
-    spark: SparkSession, landed_so_far: DataFrame, run_id: int, paths: LayerPaths, at
-) -> None:
-    """Refresh the tickers delivered by ``run_id`` (any of its rows counts)."""
-    touched = landed_so_far.where(F.col("run_id") == F.lit(run_id)).select("ticker").distinct()
-    refresh_tickers(spark, landed_so_far, touched, paths, at)
+def refresh_after_run(spark: SparkSession, landed: DataFrame, run_id: int, paths: LayerPaths, at) -> None:
+    """Merge the rows of ``run_id`` into the stored layers; doing it again changes nothing."""
+    finish_replacement(spark, paths.silver, schemas.SILVER, _write_silver)
+    delivered = clean_bars(landed.where(F.col("run_id") == F.lit(run_id)))
+    touched = delivered.select("ticker").distinct()
+    stored = read_layer(spark, paths.silver, schemas.SILVER).join(touched, "ticker", "left_semi")
+    bars = best_bar_per_day(stored.select(*delivered.columns).unionByName(delivered))
+    silver = replace_partitions(to_silver(bars, at), paths.silver, _write_silver)
+    write_gold_daily(to_gold_daily(silver), paths.gold_daily, mode="dynamic")
+    write_gold_monthly(monthly_bars(silver), paths.gold_monthly, mode="dynamic")

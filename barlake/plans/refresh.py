@@ -19,6 +19,7 @@ from barlake.operators import layers
 from barlake.operators.clean import quarantine_bad_rows
 from barlake.operators.indicators import to_gold_daily
 from barlake.operators.resample import monthly_bars
+from barlake.plans.staging import forget_replacement
 from barlake.sources.layers import (
     audit_row,
     concat_parts,
@@ -86,6 +87,7 @@ def build_silver_table(landed: DataFrame, path: str, at) -> dict[str, int]:
     written_obs, written_count = _count("silver_written")
     observed = landed.observe(read_obs, read_count)
     silver = layers.silver(observed, at).observe(written_obs, written_count)
+    forget_replacement(landed.sparkSession, path)
     write_silver(silver, path)
     counts = {"read": read_obs.get["rows"], "written": written_obs.get["rows"]}
     log.info("silver: %(read)d landed rows read, %(written)d bars written", counts)

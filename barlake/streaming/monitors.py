@@ -2,9 +2,8 @@
 
 Both are streaming aggregations whose state lives in Spark's state store
 (one entry per ticker, or per run and ticker), so a restart resumes from
-the checkpoint without counting a row twice.  Each micro-batch writes the
-complete, small result as a new committed version, which keeps the sink
-idempotent and never exposes a half-written result.
+the checkpoint without counting a row twice.  Each micro-batch writes only the
+rows it changed; readers take the last one of every key.
 """
 
 from __future__ import annotations
@@ -16,6 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from barlake.operators.clean import PREFERENCE, rejection_reason, usable_bars
 from barlake.streaming.source import landed_stream
 
+LATEST_CLOSE = "ticker string, latest_date date, latest_close double"
+RUN_TICKER_COUNTS = (
+    "run_id long, ticker string, n_rows long, n_rejected long, first_fetched_at timestamp, last_fetched_at timestamp"
+)
+
 
 def latest_close_view(landed: DataFrame) -> DataFrame:
     """Latest bar date and its preferred close per ticker (batch or stream).
@@ -60,42 +64,33 @@ def run_progress_view(landed: DataFrame) -> DataFrame:
     return roll_up_runs(run_ticker_counts(landed))
 
 
-def _versioned_sink(table_path: str, finish=None):
-    """Write each batch's complete result to its own folder, then commit it.
-
-    Readers take the latest committed version (:func:`read_result`), so a
-    result is never seen half written; a replayed batch rewrites its own
-    folder before committing again.
-    """
+def _start(changes: DataFrame, table_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep each micro-batch's changed rows in a folder of their own, which a repeated batch replaces."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(f"{table_path}/v{batch_id}")
-        batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            f"{table_path}/_committed"
-        )
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
-    return write
+    writer = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def read_result(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest committed result of a monitor stream."""
-    latest = (
-        spark.read.schema("batch_id long").parquet(f"{table_path}/_committed").agg(F.max("batch_id")).first()[0]
-    )
-    return spark.read.parquet(f"{table_path}/v{latest}")
+def _current(spark: SparkSession, table_path: str, schema: str, *keys: str) -> DataFrame:
+    """The last row written for every key."""
+    changes = spark.read.schema(f"{schema}, batch_id long").parquet(table_path)
+    values = [name for name in changes.columns if name not in (*keys, "batch_id")]
+    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("last"))
+    return last.select(*keys, "last.*")
 
 
-def _start(
-    view: DataFrame, table_path: str, checkpoint: str, available_now: bool, finish=None
-) -> StreamingQuery:
-    writer = (
-        view.writeStream.outputMode("complete")
-        .foreachBatch(_versioned_sink(table_path, finish))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def read_latest_close(spark: SparkSession, table_path: str) -> DataFrame:
+    """Latest bar date and close per ticker, as far as the stream has come."""
+    return _current(spark, table_path, LATEST_CLOSE, "ticker")
+
+
+def read_run_progress(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per fetch run, as far as the stream has come."""
+    return roll_up_runs(_current(spark, table_path, RUN_TICKER_COUNTS, "run_id", "ticker"))
 
 
 def start_latest_close_stream(
@@ -111,4 +106,4 @@ def start_run_progress_stream(
     max_files_per_trigger: int = 1_000, available_now: bool = True,
 ) -> StreamingQuery:
     view = run_ticker_counts(landed_stream(spark, landing_dir, max_files_per_trigger))
-    return _start(view, table_path, checkpoint, available_now, roll_up_runs)
+    return _start(view, table_path, checkpoint, available_now)

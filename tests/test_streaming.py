@@ -80,11 +80,11 @@ def test_quarantine_is_not_duplicated(spark, streamed):
 
 def test_monitor_streams_restart_without_double_counting(spark, streamed, tmp_path):
     _, bars, landing = streamed
-    for view, start in (
-        (monitors.latest_close_view, monitors.start_latest_close_stream),
-        (monitors.run_progress_view, monitors.start_run_progress_stream),
+    for view, start, read in (
+        (monitors.latest_close_view, monitors.start_latest_close_stream, monitors.read_latest_close),
+        (monitors.run_progress_view, monitors.start_run_progress_stream, monitors.read_run_progress),
     ):
         table, checkpoint = str(tmp_path / f"{view.__name__}"), str(tmp_path / f"{view.__name__}_ckpt")
+        start(spark, landing, table, checkpoint, max_files_per_trigger=2).awaitTermination()
         start(spark, landing, table, checkpoint).awaitTermination()
-        start(spark, landing, table, checkpoint).awaitTermination()
-        assert _same(monitors.read_result(spark, table), view(bars))
+        assert _same(read(spark, table), view(bars))
