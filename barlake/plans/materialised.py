@@ -19,7 +19,6 @@ number of symbols.
 from __future__ import annotations
 
 import hashlib
-import inspect
 import uuid
 from dataclasses import dataclass
 
@@ -27,25 +26,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake import functions, schemas
-from barlake.functions import dates, labels, prices
-from barlake.operators import clean, indicators, layers, resample
+from barlake import schemas
+from barlake.operators import layers
 from barlake.operators.indicators import to_gold_daily
 from barlake.operators.resample import monthly_bars
 from barlake.plans.workspace import shared_root
 from barlake.sources.layers import is_missing_path
 
-# The code that decides what silver and gold contain; a change to it is a
-# new layout, so its text is part of every snapshot key.
-_LAYOUT_MODULES = (schemas, functions, dates, labels, prices, clean, indicators, resample, layers)
-
-
-def layout_version() -> str:
-    digest = hashlib.sha256()
-    for module in _LAYOUT_MODULES:
-        digest.update(inspect.getsource(module).encode())
-    digest.update(inspect.getsource(_write_clustered).encode())
-    return digest.hexdigest()[:16]
+#: Part of every snapshot's key: raise it when silver or gold come to hold something else.
+LAYOUT = 2
 
 
 def snapshot_fingerprint(spark: SparkSession, path: str) -> str:
@@ -95,7 +84,7 @@ class MaterialisedLayers:
         self.spark = spark
         self.landed = landed
         self.at = at
-        identity = f"{snapshot_fingerprint(spark, landed_path)}|{at}|{layout_version()}"
+        identity = f"{snapshot_fingerprint(spark, landed_path)}|{at}|{LAYOUT}"
         key = hashlib.sha256(identity.encode()).hexdigest()[:24]
         self.root = f"{shared_root(spark)}/barlake/layers/{key}"
         self._snapshot: Snapshot | None = None
