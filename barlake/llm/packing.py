@@ -14,6 +14,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barlake.llm.tables import stored
 
@@ -31,16 +32,30 @@ def tokenizer(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+@functools.cache
+def patient_tokenizer(ranks: str) -> Tokenizer:
+    """The same tokenizer from the JSON file beside ``ranks``: slower, but with no limit to a run of white space."""
+    found = Tokenizer.from_file(f"{os.path.splitext(ranks)[0]}.json")
+    found.encode_special_tokens = True  # their names in a text are ordinary text
+    return found
+
+
+def token_ids(text: str, ranks: str) -> np.ndarray:
+    """The ids of a whole text."""
+    try:
+        return tokenizer(ranks).encode_to_numpy(text, disallowed_special=())
+    except ValueError:  # a million white-space characters in a row exhaust its pattern search
+        return np.array(patient_tokenizer(ranks).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, doc_id: str, text: str, ranks: str, window: int, end_id: int) -> DataFrame:
     """Every document's ids, its end id included, cut into full windows and a rest."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(ranks).encode_to_numpy
         for batch in batches:
             rows = []
             for key, body in zip(batch.column(0), batch.column(1)):
-                ids = encode(body.as_py() or "", disallowed_special=())
-                ids = np.append(ids, end_id).astype("<u4")
+                ids = np.append(token_ids(body.as_py() or "", ranks), end_id).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append((key.as_py(), start, len(piece), zlib.crc32(piece), len(ids)))
@@ -120,7 +135,8 @@ def pack(
     or its own length where that is a power of two.  Null texts count as
     empty and hold only their end id; an empty table gives an empty result.
     ``ranks`` is the tokenizer's rank file, by default that of the byte-level
-    vocabulary in ``TOKENIZER_DIR``.
+    vocabulary in ``TOKENIZER_DIR``; its JSON file lies beside it under the
+    same name.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = stored(token_pieces(docs, doc_id, text, ranks, window, end_id), "pieces")
