@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.tables import slices, utf8
+from barlake.llm.tables import slices, stored, utf8
 
 #: Bytes in a sequence, and bytes handled at once.
 GRAM = 4
@@ -54,7 +54,7 @@ def grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """Bit-sliced Bloom filter: ``slots`` holds a set of languages per slot."""
+    """Bit-sliced Bloom filter: ``slots`` holds a set of languages per slot, a row of words for every 64 languages."""
 
     languages: list[str]
     slots: np.ndarray
@@ -70,24 +70,29 @@ class LanguageFilter:
     def of(cls, frequent: dict[str, list[int]], slots: int) -> LanguageFilter:
         """The filter of each language's frequent sequences; ``slots`` is a power of two."""
         languages = sorted(frequent)
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= 8 * t().itemsize)
-        held = np.zeros(slots, kind)
-        for bit, language in enumerate(languages):
+        kind = next((t for t in (np.uint8, np.uint16, np.uint32) if len(languages) <= 8 * t().itemsize), np.uint64)
+        held = np.zeros((-(-len(languages) // 64), slots), kind)
+        fill = np.zeros(len(languages))
+        for at, language in enumerate(languages):
+            word, bit = held[at // 64], at % 64
             for probe in cls._probes(np.array(frequent[language], np.uint32), slots):
-                held[probe] |= kind(1 << bit)
-        fill = np.array([((held >> kind(bit)) & kind(1)).mean() for bit in range(len(languages))])
+                word[probe] |= kind(1 << bit)
+            fill[at] = ((word >> kind(bit)) & kind(1)).mean()
         return cls(languages, held, fill**2)
 
     def shares(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each text and language, the share of its sequences the language owns."""
         sequences, ends = grams(data, bounds)
-        one, two = (self.slots[probe] for probe in self._probes(sequences, len(self.slots)))
-        owners, kind = one & two, self.slots.dtype.type
+        one, two = self._probes(sequences, self.slots.shape[1])
+        kind = self.slots.dtype.type
         total = np.diff(ends)
         out = np.zeros((len(total), len(self.languages)))
-        for bit in range(len(self.languages)):
+        for at in range(len(self.languages)):
+            word, bit = divmod(at, 64)
+            if not bit:
+                owners = self.slots[word][one] & self.slots[word][two]
             found = np.concatenate(([0], np.cumsum((owners >> kind(bit)) & kind(1), dtype=np.int64)))[ends]
-            out[:, bit] = (np.diff(found) / np.maximum(total, 1) - self.chance[bit]) / (1 - self.chance[bit])
+            out[:, at] = (np.diff(found) / np.maximum(total, 1) - self.chance[at]) / (1 - self.chance[at])
         return np.maximum(out, 0)
 
 
@@ -102,16 +107,15 @@ def learn(
     """Learn each language's ``frequent`` most frequent sequences from whole texts.
 
     Reads about ``sample_docs`` documents of each language, chosen by a hash
-    of the text.  At most 64 languages; rows without a language are left out.
+    of the text.  Rows without a language are left out.
     """
     known = docs.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string").alias("lang"), _lower(text).alias("text"))
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(65)}
-    if len(sizes) > 64:
-        raise ValueError("a filter holds at most 64 languages")
-    if not sizes:
-        return LanguageFilter([], np.zeros(slots, np.uint8), np.zeros(0))
-    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_docs / n))))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sizes = stored(known.groupBy("lang").agg(F.count("*").alias("size")), "languages")
+    best: dict[str, list[int]] = {r["lang"]: [] for r in sizes.select("lang").collect()}
+    if not best:
+        return LanguageFilter.of(best, slots)
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(sample_docs) / F.col("size") * (1 << 20)
+    chosen = known.join(F.broadcast(sizes), "lang").where(drawn).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,9 +133,8 @@ def learn(
 
     counted = chosen.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    best: dict[str, list[int]] = {name: [] for name in sizes}
-    for row in counted.withColumn("place", place).where(F.col("place") <= frequent).collect():
-        best[row["lang"]].append(row["gram"])
+    most = counted.withColumn("place", place).where(F.col("place") <= frequent)
+    best |= {r["lang"]: r["grams"] for r in most.groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect()}
     return LanguageFilter.of(best, slots)
 
 
