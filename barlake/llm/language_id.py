@@ -106,16 +106,17 @@ def learn(
 ) -> LanguageFilter:
     """Learn each language's ``frequent`` most frequent sequences from whole texts.
 
-    Reads about ``sample_docs`` documents of each language, chosen by a hash
-    of the text.  Rows without a language are left out.
+    Reads about ``sample_docs`` different texts of each language, chosen by a
+    hash of the text, and each of them once.  Rows without a language are left out.
     """
     known = docs.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string").alias("lang"), _lower(text).alias("text"))
-    sizes = stored(known.groupBy("lang").agg(F.count("*").alias("size")), "languages")
+    texts = known.select("lang", F.xxhash64("text").alias("key")).distinct()
+    sizes = stored(texts.groupBy("lang").agg(F.count("*").alias("size")), "languages")
     best: dict[str, list[int]] = {r["lang"]: [] for r in sizes.select("lang").collect()}
     if not best:
         return LanguageFilter.of(best, slots)
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(sample_docs) / F.col("size") * (1 << 20)
-    chosen = known.join(F.broadcast(sizes), "lang").where(drawn).select("lang", "text")
+    chosen = known.join(F.broadcast(sizes), "lang").where(drawn).select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
