@@ -12,32 +12,49 @@ from barlake.llm import exact_dedup, language_id, packing, simhash, suffix_dedup
 from barlake.llm.tables import stored, table
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among the chosen ones (a null id can be)."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id")).hint("shuffle_hash")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi")
+#: The column that tells rows apart inside a stage, whatever their ids are.
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key of its own for every row, stored so that repeated tasks agree on it."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The keyed rows whose key is among the chosen ones, without it."""
+    return rows.join(chosen.select(ROW).hint("shuffle_hash"), ROW, "left_semi").drop(ROW)
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """The row with the smallest id of every group (``groups`` names each key as ``doc_id``); rows without an id come last."""
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", ROW)
+    members = rows.select(ROW, F.col("doc_id").alias("id")).join(groups.select(F.col("doc_id").alias(ROW), group), ROW)
+    return _only(rows, members.groupBy(group).agg(F.min(order).alias("first")).select(f"first.{ROW}"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language that can be told; texts without a letter go."""
-    found = language_id.identify(docs, language_id.learn(docs))
-    return _only(docs, found.where(F.col("lang_pred") != language_id.UNDETERMINED))
+    rows = _keyed(docs)
+    found = language_id.identify(rows, language_id.learn(docs), doc_id=ROW)
+    return _only(rows, found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumnRenamed("doc_id", ROW))
 
 
 def one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of every group of equal texts, the one with the smallest id."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    rows = _keyed(docs)
+    return _first_of_each(rows, exact_dedup.exact_duplicates(rows, doc_id=ROW), "keep_id")
 
 
 def one_version(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of every group whose fingerprints differ in three bits or fewer."""
-    found = simhash.near_duplicates(docs, shingle=3, distance=3)
-    return _only(docs, found.where(F.col("component_id").eqNullSafe(F.col("doc_id"))))
+    rows = _keyed(docs)
+    return _first_of_each(rows, simhash.near_duplicates(rows, doc_id=ROW, shingle=3, distance=3), "component_id")
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without the strings of 400 bytes that occur again; cut characters go whole."""
-    left = suffix_dedup.remove_repeats(docs, length=400, others=docs.columns)
+    left = suffix_dedup.remove_repeats(_keyed(docs), doc_id=ROW, length=400, others=docs.columns)
     text = F.regexp_replace(F.expr("make_valid_utf8(cast(kept as string))"), "�", "")
     changed = F.when(F.col("spans").isNull(), F.col("others.text")).otherwise(text)
     left = left.select("others", changed.alias("text"))

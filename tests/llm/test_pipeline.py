@@ -26,3 +26,29 @@ def test_stages_keep_clean_documents(spark):
     clean = {1, 5, 6, *range(10, 20)}
     assert seen["language"] == clean | {2}
     assert all(seen[name] == clean for name in list(seen)[1:])
+
+
+def _through_stages(spark, rows):
+    """What every stage leaves of ``(doc_id, text, lang)`` rows: ids and texts, and last the packed pieces."""
+    docs = spark.createDataFrame([(*r, "s", len(r[1] or "")) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
+        left.append(docs.collect())
+    return left
+
+
+def _texts(count):
+    draw = random.Random(4)
+    return [" ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(120)) for _ in range(count)]
+
+
+def test_repeated_rows_and_missing_ids_keep_their_texts(spark):
+    twice, one, other, named = _texts(4)
+    rows = [(7, twice, "en"), (7, twice, "en"), (None, one, "en"), (None, other, "en"), (None, named, "en"), (9, named, "en"), (None, "12", "en")]
+    *texts, packed = _through_stages(spark, rows)
+    want = {(7, twice), (None, one), (None, other), (9, named)}
+    assert len(texts[0]) == 6
+    for left in texts[1:]:
+        assert len(left) == 4 and {(r["doc_id"], r["text"]) for r in left} == want
+    assert sorted(str(r["doc_id"]) for r in packed) == ["7", "9", "None", "None"]
