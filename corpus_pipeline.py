@@ -34,9 +34,15 @@ def _first_of_each(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that can be told; texts without a letter go."""
+    """Documents in a language that can be told; texts without a letter go.
+
+    Where no row names a language to learn from, every text with a letter stays.
+    """
+    languages = language_id.learn(docs)
+    if not languages.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = _keyed(docs)
-    found = language_id.identify(rows, language_id.learn(docs), doc_id=ROW)
+    found = language_id.identify(rows, languages, doc_id=ROW)
     return _only(rows, found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumnRenamed("doc_id", ROW))
 
 

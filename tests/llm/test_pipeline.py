@@ -52,3 +52,9 @@ def test_repeated_rows_and_missing_ids_keep_their_texts(spark):
     for left in texts[1:]:
         assert len(left) == 4 and {(r["doc_id"], r["text"]) for r in left} == want
     assert sorted(str(r["doc_id"]) for r in packed) == ["7", "9", "None", "None"]
+
+
+def test_texts_stay_when_no_language_is_named(spark):
+    rows = [(1, "one two", None, "s", 7), (2, None, None, "s", 0), (3, "12 34", None, "s", 5), (4, "é", None, "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
