@@ -1,8 +1,8 @@
 """Removal of long word passages that an earlier document already has.
 
 Documents are joined on anchors, short word sequences that any two copies of
-a passage choose alike.  A match is extended both ways from its anchor, run
-by run and then word by word, and kept where it reaches the wanted length.
+a passage choose alike.  Around a shared anchor the hashes of all windows of
+the wanted length are compared, whole runs of them at once where they agree.
 """
 
 from __future__ import annotations
