@@ -2,11 +2,37 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import embedding_dedup, exact_dedup, language_id, packing, pieces, simhash, substring_dedup, suffix_dedup, toxicity, warc
+from barlake.llm import (
+    centroids,
+    embedding_dedup,
+    exact_dedup,
+    language_id,
+    packing,
+    periodic_runs,
+    pieces,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+    warc,
+)
 from barlake.llm.tables import table
+from barlake.llm.url_filter import ALLOW, BLOCK, Listed
+
+#: Which sites and languages to take pages from.
+SITES = (
+    Listed(ALLOW, "com", "/"),
+    Listed(BLOCK, "example.com", "/en/"),
+    Listed(ALLOW, "www.example.com", "/en/"),
+    Listed(BLOCK, "net", "/es/"),
+    Listed(BLOCK, "net", "/fr/"),
+)
 
 
 def _fold(doc_id: str, folds: int) -> Column:
@@ -81,3 +107,37 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents in training sequences of at most 2048 tokens."""
     return packing.pack(table(spark, root, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster, with how tight the cluster and the whole clustering are."""
+    found = centroids.cluster_vectors(table(spark, root, "embeddings"), size=64, clusters=8, rounds=10, scale=1024, seed="3")
+    whole = lambda total: F.expr(f"try_cast({total} as long)").alias(total)  # null where a total exceeds 64 bits
+    tight = found.assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(20,0)")).alias("cluster_inertia"))
+    sums = {row["cluster"]: row["cluster_inertia"] for row in tight.collect()}  # a row per centroid
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids.tolist()]
+    clusters = spark.createDataFrame(
+        [(number, held, sum(sums.values()), digests[number]) for number, held in sums.items()],
+        "cluster int, cluster_inertia decimal(38,0), inertia decimal(38,0), centroid_sha256 string",
+    ).select("cluster", whole("cluster_inertia"), whole("inertia"), "centroid_sha256")
+    return found.assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to take each page, by the listed sites and what they teach about the others."""
+    return url_filter.judge_urls(table(spark, root, "pages"), SITES)
+
+
+def described_repetitions(docs: DataFrame) -> DataFrame:
+    """Every document's most repetitive run, and digests of all its runs and of its text without repetitions."""
+    steadiest = F.aggregate(
+        F.col("runs"), F.get("runs", F.lit(0)), lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+    )
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return periodic_runs.find_runs(docs).select("*", steadiest.alias("run")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "run.start", "run.length", "run.period",
+        F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
