@@ -9,13 +9,14 @@ taking off what its filter would answer by chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.llm.tables import slices, stored, utf8
 
@@ -139,11 +140,14 @@ def learn(
     return LanguageFilter.of(best, slots)
 
 
-def identify(docs: DataFrame, languages: LanguageFilter, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def identify(
+    docs: DataFrame, languages: LanguageFilter, doc_id: str = "doc_id", text: str = "text", others: Sequence[str] = ()
+) -> DataFrame:
     """The language of every whole text.
 
-    Returns ``doc_id``, ``lang_pred`` and ``score`` (the language's part of
-    all shares, 0 to 1).  A null text or one without a letter is ``und`` with
+    Returns ``doc_id``, ``lang_pred``, ``score`` (the language's part of all
+    shares, 0 to 1) and, if asked for, ``others``, a struct of further columns
+    of the row.  A null text or one without a letter is ``und`` with
     score 0; a text none of whose sequences is known gets the first language
     in text order with an even score.  With no language learned every text is
     ``und``.  An empty table gives an empty result; other columns are not read.
@@ -164,11 +168,13 @@ def identify(docs: DataFrame, languages: LanguageFilter, doc_id: str = "doc_id",
             score = np.where(readable, np.concatenate(scores), 0.0) if scores else np.zeros(0)
             name = [n if ok else UNDETERMINED for n, ok in zip(names, readable)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(name, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
+                [batch.column(0), pa.array(name, pa.string()), pa.array(score), *batch.columns[3:]],
+                ["doc_id", "lang_pred", "score", "others"][: len(batch.columns)],
             )
 
     has_letter = F.coalesce(F.col(text).cast("string").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(languages.languages))
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _lower(text), has_letter)
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _lower(text), has_letter, *([F.struct(*others).alias("others")] if others else []))
     if not languages.languages:
-        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return rows.mapInArrow(each, "doc_id long, lang_pred string, score double")
+        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), *rows.columns[3:])
+    result = StructType.fromDDL("doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(each, StructType([*result.fields, *rows.schema.fields[3:]]))

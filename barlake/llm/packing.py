@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -24,26 +24,32 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+def _described(ranks: str) -> str:
+    """The JSON file beside the rank file ``ranks``."""
+    return f"{os.path.splitext(ranks)[0]}.json"
+
+
 @functools.cache
 def tokenizer(ranks: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer whose ranks lie in the file ``ranks``."""
+    """The byte-level tokenizer whose ranks lie in the file ``ranks``, with the special tokens of the JSON file beside it."""
+    with open(_described(ranks), encoding="utf-8") as described:
+        special = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    merges = {token: rank for token, rank in merges.items() if rank not in special.values()}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
 
 
 @functools.cache
 def patient_tokenizer(ranks: str) -> Tokenizer:
-    """The same tokenizer from the JSON file beside ``ranks``: slower, but with no limit to a run of white space."""
-    found = Tokenizer.from_file(f"{os.path.splitext(ranks)[0]}.json")
-    found.encode_special_tokens = True  # their names in a text are ordinary text
-    return found
+    """The same tokenizer from the JSON file: slower, but with no limit to a run of white space."""
+    return Tokenizer.from_file(_described(ranks))
 
 
 def token_ids(text: str, ranks: str) -> np.ndarray:
     """The ids of a whole text."""
     try:
-        return tokenizer(ranks).encode_to_numpy(text, disallowed_special=())
+        return tokenizer(ranks).encode_to_numpy(text, allowed_special="all")
     except ValueError:  # a million white-space characters in a row exhaust its pattern search
         return np.array(patient_tokenizer(ranks).encode(text, add_special_tokens=False).ids, np.uint32)
 
@@ -133,7 +139,9 @@ def pack(
     numbers), ``doc_tokens``, ``sequence_id``, ``offset`` and
     ``padded_length``, the length to which the sequence is padded: the window,
     or its own length where that is a power of two.  Null texts count as
-    empty and hold only their end id; an empty table gives an empty result.
+    empty and hold only their end id; repeated rows and rows without an id are
+    packed like any other.  An empty table gives an empty result; other
+    columns are not read.
     ``ranks`` is the tokenizer's rank file, by default that of the byte-level
     vocabulary in ``TOKENIZER_DIR``; its JSON file lies beside it under the
     same name.
@@ -142,17 +150,16 @@ def pack(
     pieces = stored(token_pieces(docs, doc_id, text, ranks, window, end_id), "pieces")
     batches = max(1, round(pieces.count() / batch_pieces))
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
-        placed = np.array(best_fit(rows["length"].tolist(), window), np.int64).reshape(-1, 2)
-        filled = np.bincount(placed[:, 0], rows["length"]).astype(np.int64)
+    def place(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        length, batch = rows.column("length").to_numpy(), rows.column("batch")[0].as_py()
+        placed = np.array(best_fit(length.tolist(), window), np.int64).reshape(-1, 2)
+        filled = np.bincount(placed[:, 0], length).astype(np.int64)
         padded = np.where(filled & (filled - 1), window, filled)
-        batch = rows.pop("batch").iloc[0]
-        return rows.assign(
-            sequence_id=(batch << 32) + placed[:, 0], offset=placed[:, 1], padded_length=padded[placed[:, 0]]
-        )
+        rows = rows.drop_columns("batch").append_column("sequence_id", pa.array((batch << 32) + placed[:, 0]))
+        return rows.append_column("offset", pa.array(placed[:, 1])).append_column("padded_length", pa.array(padded[placed[:, 0]]))
 
     batch = F.pmod(F.xxhash64("doc_id", "start"), F.lit(batches)).alias("batch")
-    return pieces.select("*", batch).groupBy("batch").applyInPandas(
+    return pieces.select("*", batch).groupBy("batch").applyInArrow(
         place, f"{PIECES}, sequence_id long, offset long, padded_length long"
     )

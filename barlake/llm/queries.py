@@ -82,7 +82,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page as read back from the archives written of all pages."""
     streams = warc.write_pages(table(spark, root, "pages"), date="2027-01-01T00:00:00Z")
     records = warc.read_records(warc.normalise(spark, streams))
-    page = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).cast("long")
+    page = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")  # a page without an id: null
     return records.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from barlake.llm import rolling
 from barlake.llm.tables import slices, stored, utf8
 
-RUNS = "doc_id long, gram long, extent long, first long, until long"
-SPANS = "doc_id long, first long, until long"
+RUNS = "row long, doc_id long, gram long, extent long, first long, until long"
+SPANS = "row long, first long, until long"
 
 #: (rows of units, first byte of every unit, end of every unit, bounds of the texts in units)
 Units = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -42,7 +42,7 @@ class Repeats:
     ``units`` turns texts into bytes or words, ``window`` units must match, and
     ``gram`` units make an anchor.  ``whole`` is a condition on a run's ``n`` (its
     occurrences), ``first_id`` (the smallest document with it) and ``doc_id``
-    under which all its windows are repeats.  ``compare`` gets windows cut from
+    (the run's own) under which all its windows are repeats.  ``compare`` gets windows cut from
     runs, as equal-length arrays of hashes and documents, and marks repeats.
     """
 
@@ -56,16 +56,16 @@ class Repeats:
 def anchored_runs(rows: DataFrame, kind: Repeats, gram: int) -> DataFrame:
     """Runs of windows with their anchor's hash, their own hash, and their bytes' bounds.
 
-    ``rows`` are documents (``doc_id``, ``text``), or pieces cut out of them, with
-    the byte they begin at as ``first``; runs of pieces come with their bytes.
+    ``rows`` are documents (``row``, ``doc_id``, ``text``), or pieces cut out of them,
+    with the byte they begin at as ``first``; runs of pieces come with their bytes.
     """
     cut = "first" in rows.columns
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            data, bounds = utf8(batch.column(1))
-            shift = batch.column(2).to_numpy() if cut else np.zeros(len(ids), np.int64)
+            places, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            data, bounds = utf8(batch.column(2))
+            shift = batch.column(3).to_numpy() if cut else np.zeros(len(ids), np.int64)
             for row, end in slices(bounds, rolling.SLICE):
                 own = bounds[row : end + 1]
                 units, begins, ends, inner = kind.units(data[own[0] : own[-1]], own - own[0])
@@ -79,8 +79,8 @@ def anchored_runs(rows: DataFrame, kind: Repeats, gram: int) -> DataFrame:
                         text = np.searchsorted(inner, first + at, side="right") - 1
                         begin, until = begins[first + at] + own[0], ends[last + at + kind.window - 1] + own[0]
                         away = shift[row + text] - own[text]
-                        columns = (ids[row + text], anchors.view(np.int64), extent.view(np.int64), begin + away, until + away)
-                        found = pa.table([pa.array(c, pa.int64()) for c in columns], ["doc_id", "gram", "extent", "first", "until"])
+                        columns = (places[row + text], ids[row + text], anchors.view(np.int64), extent.view(np.int64), begin + away, until + away)
+                        found = pa.table([pa.array(c, pa.int64()) for c in columns], ["row", "doc_id", "gram", "extent", "first", "until"])
                         if cut:
                             bodies = [data[a:b].tobytes() for a, b in zip(begin, until)]
                             found = found.append_column("body", pa.array(bodies, pa.binary()))
@@ -100,11 +100,11 @@ def _cut_windows(batch: pa.Table, kind: Repeats) -> tuple[rolling.Prefix, np.nda
     return rolling.Prefix(units), starts, run, begins[starts] + shift, ends[starts + kind.window - 1] + shift
 
 
-def _joined(doc: np.ndarray, first: np.ndarray, until: np.ndarray, run: np.ndarray) -> pa.RecordBatch:
+def _joined(row: np.ndarray, first: np.ndarray, until: np.ndarray, run: np.ndarray) -> pa.RecordBatch:
     """Repeated windows of one run that overlap or touch, as one span each."""
     cut = np.flatnonzero((run[1:] != run[:-1]) | (first[1:] > until[:-1])) + 1
     head, tail = np.concatenate(([0], cut)), np.concatenate((cut, [len(run)])) - 1
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[head], first[head], until[tail])], ["doc_id", "first", "until"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (row[head], first[head], until[tail])], ["row", "first", "until"])
 
 
 def _compared(cuts: DataFrame, kind: Repeats, batch_bytes: int = 1 << 19) -> DataFrame:
@@ -112,10 +112,9 @@ def _compared(cuts: DataFrame, kind: Repeats, batch_bytes: int = 1 << 19) -> Dat
 
     def settle(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         prefix, starts, run, first, until = _cut_windows(rows, kind)
-        doc = rows.column("doc_id").to_numpy()[run]
-        again = np.flatnonzero(kind.compare(prefix, starts, doc))
+        again = np.flatnonzero(kind.compare(prefix, starts, rows.column("doc_id").to_numpy()[run]))
         if len(again):
-            yield _joined(doc[again], first[again], until[again], run[again])
+            yield _joined(rows.column("row").to_numpy()[run[again]], first[again], until[again], run[again])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.Table] = []
@@ -148,24 +147,25 @@ def _counted(cuts: DataFrame, kind: Repeats) -> DataFrame:
                 part = rows.slice(at, 1000)
                 prefix, starts, run, first, until = _cut_windows(part, kind)
                 hashes = prefix.stretches(starts, starts + kind.window).view(np.int64)
-                columns = (part.column("doc_id").to_numpy()[run], part.column("gram").to_numpy()[run], hashes, first, until)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "gram", "extent", "first", "until"])
+                own = [part.column(name).to_numpy()[run] for name in ("row", "doc_id", "gram")]
+                columns = (*own, hashes, first, until)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "doc_id", "gram", "extent", "first", "until"])
 
     windows = stored(cuts.mapInArrow(each, RUNS), "windows")
     seen = windows.groupBy("gram", "extent").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
-    return windows.join(stored(seen.where("n > 1"), "seen-windows"), ["gram", "extent"]).where(kind.whole).select("doc_id", "first", "until")
+    return windows.join(stored(seen.where("n > 1"), "seen-windows"), ["gram", "extent"]).where(kind.whole).select("row", "first", "until")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Per document, its spans in order, overlapping and touching ones joined."""
-    order = Window.partitionBy("doc_id").orderBy("first", "until")
+    """Per row, its spans in order, overlapping and touching ones joined."""
+    order = Window.partitionBy("row").orderBy("first", "until")
     before = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("first") <= before, 0).otherwise(1)
     islands = spans.select("*", opens.alias("opens")).select(
         "*", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("island")
     )
-    joined = islands.groupBy("doc_id", "island").agg(F.min("first").alias("first"), F.max("until").alias("until"))
-    return joined.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "until"))).alias("spans"))
+    joined = islands.groupBy("row", "island").agg(F.min("first").alias("first"), F.max("until").alias("until"))
+    return joined.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "until"))).alias("spans"))
 
 
 def _told_apart(runs: DataFrame, kind: Repeats) -> DataFrame:
@@ -193,46 +193,54 @@ def _crowded(cuts: DataFrame, kind: Repeats, crowd: int) -> DataFrame:
     apart all that differ near the old one.  Only what is still crowded then
     is compared window by window across all tasks.
     """
-    fine = stored(anchored_runs(cuts.select("doc_id", "body", "first"), kind, kind.window - kind.window // 7), "fine-runs")
+    fine = stored(anchored_runs(cuts.select("row", "doc_id", "body", "first"), kind, kind.window - kind.window // 7), "fine-runs")
     known = _told_apart(fine, kind)
-    differing = known.where("differs").select("doc_id", "gram", "kinds", "first", "body")
+    differing = known.where("differs").select("row", "doc_id", "gram", "kinds", "first", "body")
     return (
-        known.where(kind.whole).select("doc_id", "first", "until")
+        known.where(kind.whole).select("row", "first", "until")
         .union(_compared(differing.where(F.col("kinds") <= crowd), kind))
         .union(_counted(differing.where(F.col("kinds") > crowd), kind))
     )
 
 
 def repeated_spans(docs: DataFrame, kind: Repeats, crowd: int = 500) -> DataFrame:
-    """``(doc_id, spans)``: the bytes of each document that windows found elsewhere cover.
+    """``(row, spans)``: the bytes of each text that windows found elsewhere cover.
 
-    ``docs`` has ``doc_id`` (long, not null) and ``text``.  At most ``crowd``
-    different runs around one anchor meet in a task.
+    ``docs`` is a stored table of ``row`` (a number of its own for every row),
+    ``doc_id`` (long, not null, by which documents come earlier or later) and
+    ``text``.  At most ``crowd`` different runs around one anchor meet in a task.
     """
+    docs = docs.select("row", "doc_id", "text")
     known = _told_apart(stored(anchored_runs(docs, kind, kind.gram), "runs"), kind)
     body = F.substring(F.col("text").cast("binary"), (F.col("first") + 1).cast("int"), (F.col("until") - F.col("first")).cast("int"))
     cuts = stored(
-        docs.join(known.where("differs").hint("shuffle_hash"), "doc_id").select("doc_id", "gram", "kinds", "first", body.alias("body")),
+        docs.select("row", "text").join(known.where("differs").hint("shuffle_hash"), "row")
+        .select("row", "doc_id", "gram", "kinds", "first", body.alias("body")),
         "cut-runs",
     )
     spans = (
-        known.where(kind.whole).select("doc_id", "first", "until")
+        known.where(kind.whole).select("row", "first", "until")
         .union(_compared(cuts.where(F.col("kinds") <= crowd), kind))
         .union(_crowded(cuts.where(F.col("kinds") > crowd), kind, crowd))
     )
     return _merged(spans)
 
 
-def without_spans(text: Column, spans: Column, between: bytes = b"") -> Column:
-    """The bytes of ``text`` outside ``spans`` (null: none), with ``between`` in place of each span."""
+def whole_characters(text: Column, spans: Column) -> Column:
+    """The spans, widened so that they never cut a character in two."""
     data = F.coalesce(text, F.lit("")).cast("binary")
-    start = F.struct(F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("at"))
+    inner = lambda at: F.hex(F.substring(data, (at + 1).cast("int"), F.lit(1))).between("80", "BF")  # not a character's first byte
+
+    def moved(at: Column, step: int) -> Column:
+        return F.when(~inner(at), at).when(~inner(at + step), at + step).when(~inner(at + 2 * step), at + 2 * step).otherwise(at + 3 * step)
 
-    def step(state: Column, span: Column) -> Column:
-        piece = F.substring(data, (state["at"] + 1).cast("int"), (span["first"] - state["at"]).cast("int"))
-        return F.struct(F.concat(state["kept"], piece, F.lit(between)).alias("kept"), span["until"].alias("at"))
+    return F.transform(spans, lambda span: F.struct(moved(span["first"], -1).alias("first"), moved(span["until"], 1).alias("until")))
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["kept"], F.substring(data, (state["at"] + 1).cast("int"), F.lit(2**31 - 1)))
 
-    return F.when(spans.isNull(), data).otherwise(F.aggregate(spans, start, step, finish))
+def without_spans(text: Column, spans: Column, between: str = "") -> Column:
+    """The bytes of ``text`` outside ``spans`` (null: none), with ``between`` in place of each span."""
+    data = F.coalesce(text, F.lit("")).cast("binary")
+    starts = F.concat(F.array(F.lit(0).cast("long")), spans["until"])
+    ends = F.concat(spans["first"], F.array(F.octet_length(data).cast("long")))
+    piece = lambda start, end: F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+    return F.when(spans.isNull(), data).otherwise(F.array_join(F.zip_with(starts, ends, piece), between).cast("binary"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm import repeats, rolling
 from barlake.llm.exact_dedup import SPACES
+from barlake.llm.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,27 +43,27 @@ def remove_copied_passages(
     passages are judged on the input, not on what is left of it.  Returns
     ``doc_id``, ``n_words``, ``n_removed``, ``spans`` (removed byte ranges;
     null: none) and ``kept`` (the remaining words joined by one space).  Null
-    and empty texts have no words.  Rows that repeat an id do not count as
-    earlier than each other, and a null id counts as the largest.  An empty
-    table gives an empty result; other columns are not read.
+    and empty texts have no words.  Rows that repeat an id are judged each by
+    its own text and do not count as earlier than each other; a null id counts
+    as the largest.  An empty table gives an empty result; other columns are
+    not read.
     """
     kind = repeats.Repeats(
         units=_words, window=words, gram=gram, whole="first_id < doc_id",
         compare=lambda prefix, starts, doc: _seen_earlier(prefix, starts, doc, words),
     )
-    rows = docs.select(
-        F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
+    rows = stored(docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(doc_id).cast("long").alias("own_id"),
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
-    )
-    spans = repeats.repeated_spans(rows, kind)
-    kept = repeats.without_spans(F.col("text"), F.col("spans"), b" ").cast("string")
+    ), "texts")
+    order = F.coalesce("own_id", F.lit(2**63 - 1)).alias("doc_id")
+    spans = repeats.repeated_spans(rows.select("row", order, "text"), kind)
+    kept = repeats.without_spans(F.col("text"), F.col("spans"), " ").cast("string")
     kept = F.btrim(F.regexp_replace(kept, SPACES, " "))
     count = lambda column: F.regexp_count(column, F.lit(WORD)).cast("long")
     return (
-        rows.join(spans.hint("shuffle_hash"), "doc_id", "left")
-        .select("doc_id", "spans", count(F.col("text")).alias("n_words"), kept.alias("kept"))
-        .select(
-            F.nullif("doc_id", F.lit(2**63 - 1)).alias("doc_id"),
-            "n_words", (F.col("n_words") - count(F.col("kept"))).alias("n_removed"), "spans", "kept",
-        )
+        rows.join(spans.hint("shuffle_hash"), "row", "left")
+        .select(F.col("own_id").alias("doc_id"), "spans", count(F.col("text")).alias("n_words"), kept.alias("kept"))
+        .select("doc_id", "n_words", (F.col("n_words") - count(F.col("kept"))).alias("n_removed"), "spans", "kept")
     )

@@ -14,6 +14,7 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -45,14 +46,18 @@ def write_pages(
 
     Of pages with equal payloads of at least ``revisit_bytes`` bytes the one
     with the smallest id is a response and the others revisit it.  Null html
-    is an empty payload, a null url is left out.
+    is an empty payload, a null url is left out.  A page without an id has an
+    empty one in its record; it is a revisit where another copy has an id.
+    Rows that repeat an id and its payload are records of one type.  An empty
+    table gives archives without records; other columns are not read.
     """
     rows = pages.select(
         F.col(page_id).cast("string").alias("id"), F.col(page_id).alias("page"), F.col(url).cast("string").alias("url"),
         F.coalesce(F.col(html).cast("string"), F.lit("")).alias("payload"),
     ).select("*", base32_sha1(F.col("payload")).alias("digest"), F.octet_length("payload").alias("bytes"))
     copies = rows.where(F.col("bytes") >= revisit_bytes).groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("n"))
-    rows = rows.join(copies.where("n > 1").select("digest", "first"), "digest", "left")
+    # Stored, so that Spark can split the join where many pages share a payload.
+    rows = rows.join(stored(copies.where("n > 1").select("digest", "first"), "payloads"), "digest", "left")
     revisits = F.coalesce(F.col("first") != F.col("page"), F.col("first").isNotNull()) & (F.col("bytes") >= revisit_bytes)
 
     def line(name: str, value: Column) -> Column:
@@ -81,18 +86,15 @@ def write_pages(
     return folder
 
 
-def inflated_records(stream: bytes, chunk: int = 1 << 18) -> Iterator[bytes]:
+def inflated_records(archive: BinaryIO, chunk: int = 1 << 18) -> Iterator[bytes]:
     """The records of a compressed archive, whether one stream or many, with their closing blank lines."""
-    inflate, held, rest = zlib.decompressobj(31), bytearray(), memoryview(stream)
-    need = 0
-    while len(rest):
-        held += inflate.decompress(rest[:chunk])
-        rest = rest[chunk:]
-        while inflate.eof and (len(inflate.unused_data) or len(rest)):
-            rest = memoryview(inflate.unused_data + bytes(rest))
-            inflate = zlib.decompressobj(31)
-            held += inflate.decompress(rest[:chunk])
-            rest = rest[chunk:]
+    inflate, held, need = zlib.decompressobj(31), bytearray(), 0
+    while block := archive.read(chunk):
+        while block:
+            held += inflate.decompress(block)
+            block = inflate.unused_data
+            if inflate.eof:
+                inflate = zlib.decompressobj(31)
         while True:
             if not need and (head := held.find(b"\r\n\r\n")) >= 0:
                 need = head + 8 + int(_fields(bytes(held[:head]))["content-length"])
@@ -120,14 +122,19 @@ def normalise(spark: SparkSession, streams: str, level: int = 1) -> DataFrame:
     folder = fresh_folder(spark, "archives")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, found = fs.FileSystem.from_uri(streams)
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         for batch in batches:
-            for path, content in zip(batch.column(0), batch.column(1)):
-                name = posixpath.basename(path.as_py()).split(".")[0] + ".warc.gz"
+            for path in batch.column(0).to_pylist():
+                own = posixpath.basename(path)
+                name = own.split(".")[0] + ".warc.gz"
                 part, rows, offset = f"{root}/.{uuid.uuid4().hex}", [], 0
-                with store.open_output_stream(part, compression=None) as out:
-                    for record in inflated_records(content.as_buffer()):
+                with (
+                    source.open_input_stream(f"{found}/{own}", compression=None) as archive,
+                    store.open_output_stream(part, compression=None) as out,
+                ):
+                    for record in inflated_records(archive):
                         pack = zlib.compressobj(level, zlib.DEFLATED, 31)
                         member = pack.compress(record) + pack.flush()
                         out.write(member)
@@ -144,12 +151,14 @@ def normalise(spark: SparkSession, streams: str, level: int = 1) -> DataFrame:
                 )
 
     found = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-    return stored(found.load(f"{streams}/*.gz").select("path", "content").mapInArrow(each, INDEX), "archive-index")
+    return stored(found.load(f"{streams}/*.gz").select("path").mapInArrow(each, INDEX), "archive-index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
     """The records an index names, each read from its offset and checked against its digest.
 
+    An index without entries gives no records, a repeated entry its record again.
+
     ``payload`` is the page itself, and null for a revisit, whose length and
     digest are those of the full payload it stands for.
     """

@@ -21,7 +21,8 @@ def test_stages_keep_clean_documents(spark):
             assert docs.columns == columns
         if name == "repeated strings":
             texts = {r["doc_id"]: r for r in docs.collect()}
-            assert all(shared not in r["text"] and r["n_chars"] == len(r["text"]) for r in texts.values())
+            assert [i for i, r in texts.items() if shared in r["text"]] in ([5], [6])  # one of the two keeps it
+            assert all(r["n_chars"] == len(r["text"]) for r in texts.values())
             assert texts[10]["text"] == rows[6][1]
     clean = {1, 5, 6, *range(10, 20)}
     assert seen["language"] == clean | {2}
@@ -58,3 +59,25 @@ def test_texts_stay_when_no_language_is_named(spark):
     rows = [(1, "one two", None, "s", 7), (2, None, None, "s", 0), (3, "12 34", None, "s", 5), (4, "é", None, "s", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_odd_tables_pass_through_all_stages(spark):
+    """Extra columns with the stages' own names, a very long text, a text all copied, and characters kept whole."""
+    long, first, copied = " ".join(_texts(400)), "é�" * 150 + "a" + "é" * 400, "é" * 400
+    rows = [(1, long, None, 5), (2, first, "en", 6), (3, copied, "en", 7), (4, "12 " + copied[:-20] + " genuine � sign", "en", 8), (5, None, "en", 9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, row_key int").selectExpr("*", "row_key as others", "row_key as document", "'x' as spans")
+    docs = table
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs.coalesce(1), ""), "stage")
+        assert docs.columns == table.columns
+    left = {r["doc_id"]: r for r in docs.collect()}
+    assert left[1]["text"] == long and left[1]["lang"] == "en"
+    assert left[2]["text"] == first and (left[2]["row_key"], left[2]["document"]) == (6, 6)
+    assert 3 not in left and left[4]["text"] == "12  genuine � sign"
+
+
+def test_an_empty_table_gives_no_sequences(spark):
+    nothing = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES:
+        nothing = corpus_pipeline.stored(stage(spark, nothing, ""), "stage")
+    assert nothing.count() == 0

@@ -3,11 +3,12 @@
 import base64
 import gzip
 import hashlib
+import io
 
 import numpy as np
 import pytest
 
-from barlake.llm import embedding_dedup, warc
+from barlake.llm import embedding_dedup, queries, warc
 
 
 @pytest.mark.parametrize("options", [{}, {"block_rows": 15, "most_centres": 16}])
@@ -50,7 +51,17 @@ def test_archives_give_back_every_page(spark):
 
 def test_records_of_one_stream_and_of_many():
     records = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(b), b) for b in (b"", b"a\r\n\r\nb", b"c" * 9000)]
-    assert list(warc.inflated_records(gzip.compress(b"".join(records)), 100)) == records
-    assert list(warc.inflated_records(b"".join(map(gzip.compress, records)), 7)) == records
+    assert list(warc.inflated_records(io.BytesIO(gzip.compress(b"".join(records))), 100)) == records
+    assert list(warc.inflated_records(io.BytesIO(b"".join(map(gzip.compress, records))), 7)) == records
     with pytest.raises(ValueError):
-        list(warc.inflated_records(gzip.compress(records[1][:-5])))
+        list(warc.inflated_records(io.BytesIO(gzip.compress(records[1][:-5]))))
+
+
+def test_pages_without_an_id_and_repeated_pages(spark, tmp_path):
+    rows = [(None, "u", "same"), (4, None, "same"), (4, None, "same"), (9, "u", "same"), (None, "u", "alone"), (5, "u", None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((str(r["page_id"]), r["payload_bytes"], r["record_type"], r["refers_to"]) for r in found) == [
+        ("4", 4, "response", None), ("4", 4, "response", None), ("5", 0, "response", None),
+        ("9", 4, "revisit", 4), ("None", 4, "revisit", 4), ("None", 5, "response", None),
+    ]
