@@ -12,59 +12,60 @@ from barlake.llm import exact_dedup, language_id, packing, simhash, suffix_dedup
 from barlake.llm.tables import stored, table
 
 
-#: The column that tells rows apart inside a stage, whatever their ids are.
+#: Tells rows apart inside a stage, whatever their ids are.
 ROW = "row_key"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a key of its own for every row, stored so that repeated tasks agree on it."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
-
-
-def _only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The keyed rows whose key is among the chosen ones, without it."""
-    return rows.join(chosen.select(ROW).hint("shuffle_hash"), ROW, "left_semi").drop(ROW)
+    """Every document with a key of its own, stored so that repeated tasks agree on it."""
+    return stored(docs.select(F.monotonically_increasing_id().alias(ROW), F.struct(*docs.columns).alias("document")), "rows")
 
 
 def _first_of_each(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
-    """The row with the smallest id of every group (``groups`` names each key as ``doc_id``); rows without an id come last."""
-    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", ROW)
-    members = rows.select(ROW, F.col("doc_id").alias("id")).join(groups.select(F.col("doc_id").alias(ROW), group), ROW)
-    return _only(rows, members.groupBy(group).agg(F.min(order).alias("first")).select(f"first.{ROW}"))
+    """The document with the smallest id of every group (``groups`` names each key as ``doc_id``); those without an id come last."""
+    doc_id = F.col("document.doc_id")
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), ROW)
+    members = rows.select(ROW, order.alias("order")).join(groups.select(F.col("doc_id").alias(ROW), group), ROW)
+    first = members.groupBy(group).agg(F.min("order").alias("first")).select(f"first.{ROW}")
+    return rows.join(first.hint("shuffle_hash"), ROW, "left_semi").select("document.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that can be told; texts without a letter go.
+    """Documents in a language that can be told, which is filled in where ``lang`` is null.
 
-    Where no row names a language to learn from, every text with a letter stays.
+    Null texts and texts without a letter go.  Where no row names a language
+    to learn from, every text with a letter stays.
     """
     languages = language_id.learn(docs)
     if not languages.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = _keyed(docs)
-    found = language_id.identify(rows, languages, doc_id=ROW)
-    return _only(rows, found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumnRenamed("doc_id", ROW))
+    found = language_id.identify(docs, languages, others=docs.columns).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.select("others.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of every group of equal texts, the one with the smallest id."""
     rows = _keyed(docs)
-    return _first_of_each(rows, exact_dedup.exact_duplicates(rows, doc_id=ROW), "keep_id")
+    return _first_of_each(rows, exact_dedup.exact_duplicates(rows, doc_id=ROW, text="document.text"), "keep_id")
 
 
 def one_version(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of every group whose fingerprints differ in three bits or fewer."""
     rows = _keyed(docs)
-    return _first_of_each(rows, simhash.near_duplicates(rows, doc_id=ROW, shingle=3, distance=3), "component_id")
+    groups = simhash.near_duplicates(rows, doc_id=ROW, text="document.text", shingle=3, distance=3)
+    return _first_of_each(rows, groups, "component_id")
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the strings of 400 bytes that occur again; cut characters go whole."""
-    left = suffix_dedup.remove_repeats(_keyed(docs), doc_id=ROW, length=400, others=docs.columns)
-    text = F.regexp_replace(F.expr("make_valid_utf8(cast(kept as string))"), "�", "")
-    changed = F.when(F.col("spans").isNull(), F.col("others.text")).otherwise(text)
-    left = left.select("others", changed.alias("text"))
-    own = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    """Documents without the strings of 400 bytes that an earlier row already has.
+
+    Cut characters go whole.  A document of which nothing is left goes; one
+    that nothing was cut from stays as it is.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    left = suffix_dedup.remove_repeats(docs, length=400, others=others, keep_first=True)
+    own = {"text": F.col("kept").cast("string"), "n_chars": F.length(F.col("kept").cast("string")).cast("long")}
+    left = left.where(F.col("spans").isNull() | F.col("kept").cast("string").rlike(r"\S"))
     return left.select(*(own.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns))
 
 
