@@ -26,6 +26,7 @@ CHOICES = {
     "tickers": {"type": lambda text: [t for t in text.split(",") if t], "help": "symbols, separated by commas (default: all)"},
     "start": {"help": "first day of the dashboard's datasets"},
     "end": {"help": "last day of the dashboard's datasets"},
+    "database": {"help": "database that names the versioned tables"},
     "split": {"help": "first day to forecast; only earlier ones are learned from"},
 }
 

@@ -47,10 +47,11 @@ from barlake.operators import (
 )
 from barlake.operators.sqltext import trend_signal as _sql_signal
 from barlake.plans import bronze as bronze_plan
-from barlake.plans import incremental, progress, publish, upsert, workspace
+from barlake.plans import change_feed, incremental, progress, publish, upsert, workspace
 from barlake.plans import refresh as refresh_plan
 from barlake.plans.materialised import MaterialisedLayers
 from barlake.plans.refresh import LayerPaths
+from barlake.plans.versioned import TABLES, VersionedWarehouse
 from barlake.sources import open_landing
 from barlake.sources.layers import read_layer, write_gold_daily, write_gold_monthly, write_silver
 from barlake.sources.layers import recover_partition_column as recover_partitions
@@ -1047,3 +1048,50 @@ def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     refresh_plan.build_gold_tables(spark, paths.silver, paths.gold_daily, paths.gold_monthly)
     incremental.refresh_after_run(spark, land.bars, run_id, paths, house.at)
     return read_layer(spark, paths.gold_daily, schemas.GOLD_DAILY)
+
+
+_RUN_ORDER = "run_id IN (SELECT run_id FROM fetch_runs r WHERE (r.started_at, r.run_id) {sign} (SELECT (started_at, run_id) FROM fetch_runs WHERE run_id = {last}))"
+
+
+def _landed_sql(sign: str) -> str:
+    """Landed rows of the runs before the latest one (``<``), or of those and the latest (``<=``)."""
+    return f"SELECT * FROM vendor_bars WHERE {_RUN_ORDER.format(sign=sign, last=_LAST_RUN)}"
+
+
+def _differs_sql(name: str) -> str:
+    return (
+        f"(a.{name} IS NULL) <> (b.{name} IS NULL) OR "
+        f"coalesce(abs(a.{name} - b.{name}) > 1e-9 * greatest(1, abs(a.{name}), abs(b.{name})), false)"
+    )
+
+
+GOLD_CHANGE_FEED_SQL = f"""
+SELECT a.ticker, a.date, CASE WHEN b.ticker IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       {", ".join(f"a.{name}" for name in change_feed.VALUES)}
+FROM ({layers.sql_over(BUILD_GOLD_DAILY_SQL, _landed_sql("<="))}) a
+LEFT JOIN ({layers.sql_over(BUILD_GOLD_DAILY_SQL, _landed_sql("<"))}) b ON b.ticker = a.ticker AND b.date = a.date
+WHERE b.ticker IS NULL OR {" OR ".join(map(_differs_sql, change_feed.VALUES))}
+"""
+
+
+def gold_change_feed(spark: SparkSession, root: str, out: str | None = None, at=REFRESH_AT) -> DataFrame:
+    """The enriched daily rows that the latest fetch run adds or changes.
+
+    Without a warehouse in ``out``, the layers are first built from the runs before it.
+    """
+    land = open_landing(spark, root)
+    run_id, paths = _latest_run_id(land.runs), _paths(spark, "changes", out)
+    workspace.ensure_checkpointing(spark)
+    if not progress.applied_runs(spark, f"{paths.progress}/built"):
+        before = land.bars.join(progress.runs_before(land.runs, run_id).select("run_id"), "run_id", "left_semi")
+        change_feed.build_layers(spark, before, paths, at)
+        progress.mark_applied(spark, f"{paths.progress}/built", run_id)
+    return change_feed.deliver_changes(spark, land.bars, run_id, paths, at)
+
+
+def refresh_version(spark: SparkSession, root: str, out: str | None = None, at=REFRESH_AT, database: str = "bars") -> DataFrame:
+    """Refresh a warehouse whose tables change together; count the rows of its published tables."""
+    house = VersionedWarehouse(spark, _paths(spark, "versions", out).root, database)
+    house.create()
+    house.refresh(open_landing(spark, root).bars, max(house.versions(), default=0) + 1, at)
+    return refresh_plan.registered_counts(spark, [f"{database}.{table}" for table in TABLES])

@@ -68,6 +68,9 @@ class LayerPaths:
     def bar_store(self) -> str:
         return f"{self.root}/store/bars"
 
+    def changes(self, run_id: int) -> str:
+        return f"{self.root}/changes/run-{run_id}"
+
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
