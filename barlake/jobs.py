@@ -36,9 +36,12 @@ from barlake.operators import (
     clean,
     dashboard,
     forecast,
+    holding,
     indicators,
     ingest,
+    known,
     layers,
+    profile,
     quality,
     reports,
     resample,
@@ -1095,3 +1098,54 @@ def refresh_version(spark: SparkSession, root: str, out: str | None = None, at=R
     house.create()
     house.refresh(open_landing(spark, root).bars, max(house.versions(), default=0) + 1, at)
     return refresh_plan.registered_counts(spark, [f"{database}.{table}" for table in TABLES])
+
+
+HOLDING_PERIOD_RETURNS_SQL = f"""
+WITH g AS (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS close_before FROM {GOLD_REL} b),
+     y AS (SELECT DISTINCT ticker, year FROM g)
+SELECT s.ticker, s.year AS start_year, e.year AS end_year, count(*) AS n_bars,
+       arg_max(g.close, g.date) / nullif(coalesce(arg_min_null(g.close_before, g.date), arg_min(g.close, g.date)), 0) - 1 AS total_return,
+       avg(g.daily_return) AS avg_daily_return, avg(g.volatility_30) AS avg_volatility_30
+FROM y s JOIN y e ON e.ticker = s.ticker AND e.year >= s.year
+JOIN g ON g.ticker = s.ticker AND g.year BETWEEN s.year AND e.year
+GROUP BY s.ticker, s.year, e.year
+"""
+BARS_KNOWN_AT_RUN_SQL = f"""
+SELECT run_id, ticker, known_date, known_close, CAST(run_date - known_date AS INTEGER) AS days_old FROM (
+  SELECT r.run_id, w.ticker, r.run_date, u.date AS known_date, u.close AS known_close,
+         row_number() OVER (PARTITION BY r.run_id, w.ticker ORDER BY u.date DESC NULLS LAST, u.volume DESC,
+                            u.close DESC, u.open DESC, u.high DESC, u.low DESC) AS place
+  FROM fetch_runs r
+  JOIN (SELECT DISTINCT watchlist_id, {_SYMBOL} AS ticker FROM watch_symbols) w ON w.watchlist_id = r.watchlist_id AND w.ticker <> ''
+  LEFT JOIN ({layers.USABLE_SQL}) u ON u.ticker = w.ticker AND u.fetched_at < r.started_at) k
+WHERE place = 1
+"""
+
+
+def holding_period_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Return and fluctuation of every symbol over every span of calendar years."""
+    return holding.holding_period_returns(Warehouse(spark, root).gold_daily())
+
+
+def bars_known_at_run(spark: SparkSession, root: str) -> DataFrame:
+    """The latest bar of every watched symbol that each fetch run could know when it started."""
+    land = open_landing(spark, root)
+    return known.bars_known_at_run(land.bars, land.runs, land.watch)
+
+
+def landing_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store a profile of every fetch run's delivery; return them with that of all runs together.
+
+    With a warehouse in ``out``, runs that it has a profile of are not read again.
+    """
+    bars, paths = open_landing(spark, root).bars, _paths(spark, "profiles", out)
+    done = progress.applied_runs(spark, f"{paths.progress}/profiled")
+    new = {row["run_id"] for row in bars.select("run_id").distinct().collect()} - done
+    if new:
+        rows = profile.run_profiles(bars.where(F.col("run_id").isin(new)))
+        placed = rows.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        placed.partitionBy("run_id").parquet(paths.profiles)
+        progress.mark_applied(spark, f"{paths.progress}/profiled", *new)
+    stored = spark.read.schema(profile.PROFILES).parquet(paths.profiles)
+    each = profile.combined_profile(stored, F.col("run_id").cast("string"))
+    return each.unionByName(profile.combined_profile(stored, "all"))

@@ -71,6 +71,10 @@ class LayerPaths:
     def changes(self, run_id: int) -> str:
         return f"{self.root}/changes/run-{run_id}"
 
+    @property
+    def profiles(self) -> str:
+        return f"{self.root}/raw/profiles"
+
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
