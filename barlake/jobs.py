@@ -55,7 +55,7 @@ from barlake.plans import refresh as refresh_plan
 from barlake.plans.materialised import MaterialisedLayers
 from barlake.plans.refresh import LayerPaths
 from barlake.plans.versioned import TABLES, VersionedWarehouse
-from barlake.sources import open_landing
+from barlake.sources import open_landing, vendor_files
 from barlake.sources.layers import read_layer, write_gold_daily, write_gold_monthly, write_silver
 from barlake.sources.layers import recover_partition_column as recover_partitions
 from barlake.sources.layers import register_gold as register_gold_tables
@@ -843,10 +843,13 @@ def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, root: str, out: str | None = None, at=REFRESH_AT) -> DataFrame:
-    """Write silver (partitioned by ticker and year) and return the stored table."""
+    """Write silver (partitioned by ticker and year) and return the stored table.
+
+    Rows read and written are kept as the report ``silver_rows``.
+    """
     house = Warehouse(spark, root, at)
     paths = _paths(spark, "silver", out)
-    refresh_plan.build_silver_table(house.bars, paths.silver, house.at)
+    refresh_plan.build_silver_table(house.bars, paths.silver, house.at, paths.report("silver_rows"))
     return read_layer(spark, paths.silver, schemas.SILVER)
 
 
@@ -867,10 +870,13 @@ def build_gold_monthly(spark: SparkSession, root: str, out: str | None = None, a
 
 
 def quarantine_bad_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the quarantine table of rejected landed rows and return it."""
+    """Write the quarantine table of rejected landed rows and return it.
+
+    Rows read, passed on and quarantined are kept as the report ``quarantine_rows``.
+    """
     house = Warehouse(spark, root)
     paths = _paths(spark, "quarantine", out)
-    refresh_plan.build_quarantine_table(house.bars, paths.quarantine)
+    refresh_plan.build_quarantine_table(house.bars, paths.quarantine, paths.report("quarantine_rows"))
     return read_layer(spark, paths.quarantine, schemas.QUARANTINE)
 
 
@@ -1149,3 +1155,15 @@ def landing_profile(spark: SparkSession, root: str, out: str | None = None) -> D
     stored = spark.read.schema(profile.PROFILES).parquet(paths.profiles)
     each = profile.combined_profile(stored, F.col("run_id").cast("string"))
     return each.unionByName(profile.combined_profile(stored, "all"))
+
+
+def land_vendor_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land the vendor's download files below ``root`` as one stored table and return it.
+
+    The paths of files that could not be read are kept as the report ``unreadable_files``.
+    """
+    workspace.ensure_checkpointing(spark)
+    paths, found = _paths(spark, "vendor-files", out), vendor_files.land_vendor_files(spark, root)
+    found.bars.write.mode("overwrite").parquet(paths.downloads)
+    found.unreadable.write.mode("overwrite").parquet(paths.report("unreadable_files"))
+    return spark.read.schema(found.bars.schema).parquet(paths.downloads)

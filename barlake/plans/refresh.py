@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators import layers
-from barlake.operators.clean import quarantine_bad_rows
+from barlake.operators.clean import rejection_reason
 from barlake.operators.indicators import to_gold_daily
 from barlake.operators.resample import monthly_bars
 from barlake.plans.staging import forget_replacement
@@ -71,6 +71,10 @@ class LayerPaths:
     def changes(self, run_id: int) -> str:
         return f"{self.root}/changes/run-{run_id}"
 
+    @property
+    def downloads(self) -> str:
+        return f"{self.root}/raw/downloads"
+
     @property
     def profiles(self) -> str:
         return f"{self.root}/raw/profiles"
@@ -88,8 +92,15 @@ def _count(name: str) -> tuple[Observation, object]:
     return observation, F.count(F.lit(1)).alias("rows")
 
 
-def build_silver_table(landed: DataFrame, path: str, at) -> dict[str, int]:
-    """Write silver over ``landed``; returns rows read and rows written."""
+def _store_counts(spark: SparkSession, counts: dict[str, int], path: str | None) -> None:
+    """Keep row counts as a one-row table, replacing those of the run before."""
+    if path:
+        row = spark.range(1).select(*(F.lit(count).cast("long").alias(name) for name, count in counts.items()))
+        row.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def build_silver_table(landed: DataFrame, path: str, at, report: str | None = None) -> dict[str, int]:
+    """Write silver over ``landed``; returns rows read and rows written, and stores them at ``report``."""
     forget_replacement(landed.sparkSession, path)
     read_obs, read_count = _count("landed_read")
     written_obs, written_count = _count("silver_written")
@@ -98,14 +109,28 @@ def build_silver_table(landed: DataFrame, path: str, at) -> dict[str, int]:
     write_silver(silver, path)
     counts = {"read": read_obs.get["rows"], "written": written_obs.get["rows"]}
     log.info("silver: %(read)d landed rows read, %(written)d bars written", counts)
+    _store_counts(landed.sparkSession, counts, report)
     return counts
 
 
-def build_quarantine_table(landed: DataFrame, path: str) -> int:
-    """Write the rejected landed rows with their reasons; returns their count."""
-    obs, count = _count("quarantined")
-    write_quarantine(quarantine_bad_rows(landed).observe(obs, count), path)
-    return obs.get["rows"]
+def build_quarantine_table(landed: DataFrame, path: str, report: str | None = None) -> dict[str, int]:
+    """Write the rejected landed rows with their reasons.
+
+    Returns how many rows were read, passed on and quarantined, each counted
+    for itself, and stores these at ``report``.  Rows that are neither passed
+    on nor quarantined would be lost, so they end the job.
+    """
+    seen, kept = Observation("landed_checked"), F.col("reason").isNull()
+    checked = rejection_reason(landed).observe(
+        seen, F.count("*").alias("read"), F.count_if(kept).alias("passed")
+    )
+    written, count = _count("quarantined")
+    write_quarantine(checked.where(~kept).observe(written, count), path)
+    counts = {"read": seen.get["read"], "passed": seen.get["passed"], "quarantined": written.get["rows"]}
+    _store_counts(landed.sparkSession, counts, report)
+    if counts["read"] != counts["passed"] + counts["quarantined"]:
+        raise RuntimeError(f"landed rows went missing: {counts}")
+    return counts
 
 
 def build_gold_tables(spark: SparkSession, silver_path: str, daily_path: str, monthly_path: str) -> None:
@@ -122,8 +147,8 @@ def daily_refresh(spark: SparkSession, landed: DataFrame, paths: LayerPaths, at)
     gold_monthly) with its row count, read from the written tables.
     Running it again over the same input rewrites identical tables.
     """
-    build_silver_table(landed, paths.silver, at)
-    build_quarantine_table(landed, paths.quarantine)
+    build_silver_table(landed, paths.silver, at, paths.report("silver_rows"))
+    build_quarantine_table(landed, paths.quarantine, paths.report("quarantine_rows"))
     build_gold_tables(spark, paths.silver, paths.gold_daily, paths.gold_monthly)
     register_gold(spark, paths.gold_daily, paths.gold_monthly, DAILY_NAME, MONTHLY_NAME)
     layers_written = [

@@ -2,6 +2,7 @@
 
 import os
 
+from barlake import jobs
 from barlake.sources.vendor_files import land_vendor_files
 
 
@@ -30,3 +31,13 @@ def test_headers_are_matched_and_bad_files_reported(spark, scratch):
 
 def test_no_files_give_no_rows(spark, scratch):
     assert land_vendor_files(spark, scratch).bars.count() == 0
+
+
+def test_the_job_stores_rows_and_unreadable_files(spark, tmp_path):
+    files, house = str(tmp_path / "files"), str(tmp_path / "house")
+    _file(files, "0417", "Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-02,1,2,0.5,1.5,1.25,10\n")
+    _file(files, "BAD", "no header\n")
+    assert [r["ticker"] for r in jobs.land_vendor_files(spark, files, house).collect()] == ["0417"]
+    assert spark.read.parquet(f"{house}/raw/downloads").count() == 1
+    bad = spark.read.parquet(f"{house}/reports/unreadable_files").collect()
+    assert [r["path"].split("symbol=")[1] for r in bad] == ["BAD/bars.csv"]
