@@ -24,21 +24,27 @@ CHOICES = {
     "year": {"type": int, "help": "year of the yearly reports"},
     "as_of": {"help": "day the reports look back from (default: latest bar)"},
     "tickers": {"type": lambda text: [t for t in text.split(",") if t], "help": "symbols, separated by commas (default: all)"},
-    "start": {"help": "first day of the dashboard's datasets"},
-    "end": {"help": "last day of the dashboard's datasets"},
+    "start": {"help": "first day to report on"},
+    "end": {"help": "last day to report on"},
+    "warehouse": {"help": "folder of stored layers to report on, as daily_refresh writes them with --out (default: build from ROOT)"},
     "database": {"help": "database that names the versioned tables"},
     "split": {"help": "first day to forecast; only earlier ones are learned from"},
 }
 
 
+def options_of(job) -> list[str]:
+    """Names of a job's parameters besides ``(spark, root)``, those of a selection included."""
+    names = list(inspect.signature(job).parameters)[2:]
+    return [*names[:-1], *jobs.Choice.__annotations__] if names[-1:] == ["choice"] else names
+
+
 def available_jobs() -> dict:
     """Every public function of :mod:`barlake.jobs` taking ``(spark, root)`` and options at most."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        first, second, *others = [*inspect.signature(fn).parameters, "", ""]
-        if (first, second) == ("spark", "root") and set(others) - {""} <= set(CHOICES):
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"] and set(options_of(fn)) <= set(CHOICES):
             found[name] = fn
     return found
 
@@ -56,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.add_argument(f"--{name.replace('_', '-')}", **option)
     args = parser.parse_args(argv)
     chosen = {name: getattr(args, name) for name in CHOICES if getattr(args, name) is not None}
-    accepted = inspect.signature(known[args.job]).parameters
+    accepted = options_of(known[args.job])
     if unknown := sorted(set(chosen) - set(accepted)):
         parser.error(f"{args.job} does not take {', '.join(unknown)}")
     if "at" in accepted:

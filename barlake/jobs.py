@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +102,35 @@ class Warehouse:
         return self.layers.gold_monthly()
 
 
+class Choice(TypedDict, total=False):
+    """What a report is about; by default every ticker and day of the landed files.
+
+    ``warehouse`` is a folder that :func:`daily_refresh` keeps; its stored
+    tables are then read instead.  ``start`` and ``end`` are the first and last day.
+    """
+
+    warehouse: str | None
+    tickers: Sequence[str] | None
+    start: str | None
+    end: str | None
+
+
+def _chosen(
+    spark: SparkSession, root: str, layer: str, warehouse: str | None = None,
+    tickers: Sequence[str] | None = None, start=None, end=None,
+) -> DataFrame:
+    """The chosen rows of silver or a gold table.  Averages keep looking back beyond ``start``."""
+    if warehouse:
+        rows = read_layer(spark, getattr(LayerPaths(warehouse.rstrip("/")), layer), getattr(schemas, layer.upper()))
+    else:
+        rows = getattr(Warehouse(spark, root), layer)()
+    if layer != "gold_monthly":
+        return dashboard.select_bars(rows, tickers, start, end)
+    months = rows.withColumn("date", F.make_date("year", "month", F.lit(1)))
+    first = None if start is None else F.trunc(F.lit(start).cast("date"), "month")
+    return dashboard.select_bars(months, tickers, first, end).drop("date")
+
+
 def _rel(sql: str) -> str:
     return f"({sql})"
 
@@ -155,69 +185,71 @@ TOP_VOLATILE_HISTORY_SQL = reports.TOP_VOLATILE_HISTORY_SQL.format(gold=GOLD_REL
 STALE_TICKERS_SQL = reports.STALE_TICKERS_SQL.format(silver=SILVER_REL, days=10)
 
 
-def preview_daily(spark: SparkSession, root: str) -> DataFrame:
+def preview_daily(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """First ten enriched bars by ticker and date."""
-    return reports.preview(Warehouse(spark, root).gold_daily(), 10)
+    return reports.preview(_chosen(spark, root, "gold_daily", **choice), 10)
 
 
-def latest_close(spark: SparkSession, root: str) -> DataFrame:
+def latest_close(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """Latest bar date and close per ticker."""
-    return reports.latest_close(Warehouse(spark, root).gold_daily())
+    return reports.latest_close(_chosen(spark, root, "gold_daily", **choice))
 
 
-def top_volatile(spark: SparkSession, root: str) -> DataFrame:
+def top_volatile(spark: SparkSession, root: str, as_of=None, **choice: Unpack[Choice]) -> DataFrame:
     """Five most volatile tickers over the 30 days up to the latest bar."""
-    return reports.top_volatile(Warehouse(spark, root).gold_daily(), None, 30, 5)
+    return reports.top_volatile(_chosen(spark, root, "gold_daily", **choice), as_of, 30, 5)
 
 
-def monthly_return_report(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly open-to-close returns in percent for the report year."""
-    return reports.monthly_return_report(Warehouse(spark, root).gold_monthly(), REPORT_YEAR)
+def monthly_return_report(spark: SparkSession, root: str, year: int = REPORT_YEAR, **choice: Unpack[Choice]) -> DataFrame:
+    """Monthly open-to-close returns in percent for the year."""
+    return reports.monthly_return_report(_chosen(spark, root, "gold_monthly", **choice), year)
 
 
-def quarterly_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Summed monthly returns per ticker and quarter for the report year."""
-    return reports.quarterly_returns(Warehouse(spark, root).gold_monthly(), REPORT_YEAR)
+def quarterly_returns(spark: SparkSession, root: str, year: int = REPORT_YEAR, **choice: Unpack[Choice]) -> DataFrame:
+    """Summed monthly returns per ticker and quarter for the year."""
+    return reports.quarterly_returns(_chosen(spark, root, "gold_monthly", **choice), year)
 
 
-def quarterly_leaders(spark: SparkSession, root: str) -> DataFrame:
-    """Best ticker of each quarter of the report year."""
-    return reports.quarterly_leaders(Warehouse(spark, root).gold_monthly(), REPORT_YEAR)
+def quarterly_leaders(spark: SparkSession, root: str, year: int = REPORT_YEAR, **choice: Unpack[Choice]) -> DataFrame:
+    """Best ticker of each quarter of the year."""
+    return reports.quarterly_leaders(_chosen(spark, root, "gold_monthly", **choice), year)
 
 
-def signal_report(spark: SparkSession, root: str) -> DataFrame:
+def signal_report(spark: SparkSession, root: str, as_of=None, **choice: Unpack[Choice]) -> DataFrame:
     """Bars of the last 60 days with their trend state."""
-    return reports.signal_report(Warehouse(spark, root).gold_daily(), None, 60)
+    return reports.signal_report(_chosen(spark, root, "gold_daily", **choice), as_of, 60)
 
 
-def return_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Mean, best and worst daily return per ticker in the report year."""
-    return reports.return_summary(Warehouse(spark, root).gold_daily(), REPORT_YEAR)
+def return_summary(spark: SparkSession, root: str, year: int = REPORT_YEAR, **choice: Unpack[Choice]) -> DataFrame:
+    """Mean, best and worst daily return per ticker in the year."""
+    return reports.return_summary(_chosen(spark, root, "gold_daily", **choice), year)
 
 
-def volume_share(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly volume shares in the report year."""
-    return reports.volume_share(Warehouse(spark, root).gold_monthly(), REPORT_YEAR)
+def volume_share(spark: SparkSession, root: str, year: int = REPORT_YEAR, **choice: Unpack[Choice]) -> DataFrame:
+    """Monthly volume shares in the year."""
+    tickers = choice.pop("tickers", None)  # shares are those of all volume, whoever is shown
+    return dashboard.select_tickers(reports.volume_share(_chosen(spark, root, "gold_monthly", **choice), year), tickers)
 
 
-def monthly_volume_leaders(spark: SparkSession, root: str) -> DataFrame:
+def monthly_volume_leaders(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """Five largest tickers by volume in every month."""
-    return reports.monthly_volume_leaders(Warehouse(spark, root).gold_monthly(), 5)
+    tickers = choice.pop("tickers", None)
+    return dashboard.select_tickers(reports.monthly_volume_leaders(_chosen(spark, root, "gold_monthly", **choice), 5), tickers)
 
 
-def monthly_volatility_leaders(spark: SparkSession, root: str) -> DataFrame:
+def monthly_volatility_leaders(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """Five most volatile tickers in every month."""
-    return reports.monthly_volatility_leaders(Warehouse(spark, root).gold_monthly(), 5)
+    return reports.monthly_volatility_leaders(_chosen(spark, root, "gold_monthly", **choice), 5)
 
 
-def top_volatile_history(spark: SparkSession, root: str) -> DataFrame:
+def top_volatile_history(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """The top-volatility ranking replayed for every market day of the history."""
-    return reports.top_volatile_history(Warehouse(spark, root).gold_daily(), None, None, 30, 5)
+    return reports.top_volatile_history(_chosen(spark, root, "gold_daily", **choice), None, None, 30, 5)
 
 
-def stale_tickers(spark: SparkSession, root: str) -> DataFrame:
+def stale_tickers(spark: SparkSession, root: str, as_of=None, **choice: Unpack[Choice]) -> DataFrame:
     """Tickers without a bar in the 10 days before the latest bar date."""
-    return reports.stale_tickers(Warehouse(spark, root).silver(), None, 10)
+    return reports.stale_tickers(_chosen(spark, root, "silver", **choice), as_of, 10)
 
 
 # --- dashboard datasets -----------------------------------------------------
@@ -273,55 +305,55 @@ FROM {SILVER_REL} s ORDER BY ticker, date
 """
 
 
-def ticker_universe(spark: SparkSession, root: str) -> DataFrame:
+def ticker_universe(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """All tickers available for selection, in text order."""
-    return dashboard.ticker_universe(Warehouse(spark, root).gold_daily())
+    return dashboard.ticker_universe(_chosen(spark, root, "gold_daily", **choice))
 
 
-def date_bounds(spark: SparkSession, root: str) -> DataFrame:
+def date_bounds(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """First and last bar date: the dashboard's default date filter."""
-    return dashboard.date_bounds(Warehouse(spark, root).gold_daily())
+    return dashboard.date_bounds(_chosen(spark, root, "gold_daily", **choice))
 
 
-def latest_signals(spark: SparkSession, root: str) -> DataFrame:
+def latest_signals(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """Latest close, averages and trend state of every ticker."""
-    return dashboard.latest_signals(Warehouse(spark, root).gold_daily())
+    return dashboard.latest_signals(_chosen(spark, root, "gold_daily", **choice))
 
 
-def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
+def kpi_snapshot(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """Headline figures of every ticker."""
-    return dashboard.kpi_snapshot(Warehouse(spark, root).gold_daily())
+    return dashboard.kpi_snapshot(_chosen(spark, root, "gold_daily", **choice))
 
 
-def candlestick_series(spark: SparkSession, root: str) -> DataFrame:
+def candlestick_series(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """Candlestick data of the first ticker over the whole history."""
-    return dashboard.candlestick_series(Warehouse(spark, root).gold_daily())
+    return dashboard.candlestick_series(_chosen(spark, root, "gold_daily", **choice))
 
 
-def returns_series(spark: SparkSession, root: str) -> DataFrame:
+def returns_series(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """Daily returns of every ticker."""
-    return dashboard.returns_series(Warehouse(spark, root).gold_daily())
+    return dashboard.returns_series(_chosen(spark, root, "gold_daily", **choice))
 
 
-def volatility_series(spark: SparkSession, root: str) -> DataFrame:
+def volatility_series(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """30-bar volatility of every ticker."""
-    return dashboard.volatility_series(Warehouse(spark, root).gold_daily())
+    return dashboard.volatility_series(_chosen(spark, root, "gold_daily", **choice))
 
 
-def monthly_return_matrix(spark: SparkSession, root: str) -> DataFrame:
+def monthly_return_matrix(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """Heatmap data (long form) of every ticker."""
-    return dashboard.monthly_return_matrix(Warehouse(spark, root).gold_monthly())
+    return dashboard.monthly_return_matrix(_chosen(spark, root, "gold_monthly", **choice))
 
 
-def monthly_heatmap(spark: SparkSession, root: str) -> DataFrame:
+def monthly_heatmap(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """Heatmap of every ticker, one column per ``YYYY-MM`` period."""
-    matrix = dashboard.monthly_return_matrix(Warehouse(spark, root).gold_monthly())
+    matrix = dashboard.monthly_return_matrix(_chosen(spark, root, "gold_monthly", **choice))
     return dashboard.heatmap_wide(matrix)
 
 
-def cumulative_returns(spark: SparkSession, root: str) -> DataFrame:
+def cumulative_returns(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """Growth since the first bar for every ticker."""
-    return dashboard.cumulative_returns(Warehouse(spark, root).silver())
+    return dashboard.cumulative_returns(_chosen(spark, root, "silver", **choice))
 
 
 # --- analytics ----------------------------------------------------------------
