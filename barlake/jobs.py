@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators import (
+    alerts,
     analytics,
     clean,
     dashboard,
@@ -835,18 +836,21 @@ def run_status_history(spark: SparkSession, root: str) -> DataFrame:
     return ingest.run_symbol_status(land.bars, land.runs, land.watch)
 
 
-def ingest_status(spark: SparkSession, root: str) -> DataFrame:
-    """Delivery status per symbol of the latest fetch run."""
+def ingest_status(spark: SparkSession, root: str, run: int | None = None) -> DataFrame:
+    """Delivery status per symbol of a fetch run, by default the latest."""
     land = Warehouse(spark, root).landing
-    return ingest.ingest_status(land.bars, land.runs, land.watch, _latest_run_id(land.runs))
+    return ingest.ingest_status(land.bars, land.runs, land.watch, _latest_run_id(land.runs) if run is None else run)
 
 
-def watchlist_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Clean bars of the first watch-list's symbols since 2019."""
+def watchlist_bars(
+    spark: SparkSession, root: str, watchlist: int | None = None, start=ingest.DEFAULT_START, end=None
+) -> DataFrame:
+    """Clean bars of a watch-list's symbols from ``start`` to before ``end``; by default the first list's since 2019."""
     house = Warehouse(spark, root)
     watch = house.landing.watch
-    first = watch.agg(F.min("watchlist_id")).first()[0]
-    return ingest.watchlist_bars(house.silver(), watch, first)
+    if watchlist is None:
+        watchlist = watch.agg(F.min("watchlist_id")).first()[0]
+    return ingest.watchlist_bars(house.silver(), watch, watchlist, start, end)
 
 
 
@@ -1041,15 +1045,19 @@ INCREMENTAL_GOLD_REFRESH_SQL = layers.sql_over(
 )
 
 
-def build_bronze(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Land the latest fetch run's ok symbols as bronze and return the landed rows.
+def build_bronze(
+    spark: SparkSession, root: str, out: str | None = None, run: int | None = None, start=ingest.DEFAULT_START, end=None
+) -> DataFrame:
+    """Land a fetch run's ok symbols as bronze and return the landed rows; by default the latest run's.
 
     Broken or empty symbols are skipped without stopping the others.  The
     run's delivery status per symbol is kept as the report ``ingest_status``.
     """
     land = Warehouse(spark, root).landing
     paths = _paths(spark, "bronze", out)
-    status = bronze_plan.land_run(spark, land, _latest_run_id(land.runs), paths.bronze)
+    status = bronze_plan.land_run(
+        spark, land, _latest_run_id(land.runs) if run is None else run, paths.bronze, start, end
+    )
     status.write.mode("overwrite").parquet(paths.report("ingest_status"))
     return bronze_plan.read_bronze(spark, paths.bronze)
 
@@ -1199,3 +1207,38 @@ def land_vendor_files(spark: SparkSession, root: str, out: str | None = None) ->
     found.bars.write.mode("overwrite").parquet(paths.downloads)
     found.unreadable.write.mode("overwrite").parquet(paths.report("unreadable_files"))
     return spark.read.schema(found.bars.schema).parquet(paths.downloads)
+
+
+FETCH_PLAN_SQL = f"""
+WITH s AS (SELECT ticker, date FROM {SILVER_REL} b),
+     m AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM s) d),
+     w AS (SELECT DISTINCT {_SYMBOL} AS ticker FROM watch_symbols WHERE {_SYMBOL} <> ''),
+     f AS (SELECT w.ticker, min(s.date) AS first_date FROM w LEFT JOIN s ON s.ticker = w.ticker GROUP BY w.ticker),
+     lacking AS (
+       SELECT f.ticker, f.first_date, m.date, m.day, m.day - row_number() OVER (PARTITION BY f.ticker ORDER BY m.day) AS stretch
+       FROM f JOIN m ON f.first_date IS NULL OR m.date >= f.first_date
+       WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.ticker = f.ticker AND s.date = m.date))
+SELECT ticker, min(date) AS from_date, max(date) AS to_date, count(*) AS n_days,
+       CASE WHEN any_value(first_date) IS NULL THEN 'new' WHEN max(date) = (SELECT max(date) FROM m) THEN 'behind' ELSE 'gap' END AS reason
+FROM lacking GROUP BY ticker, stretch
+"""
+UNUSUAL_MOVES_SQL = f"""
+SELECT * FROM (
+  SELECT ticker, date, close, daily_return,
+         abs(daily_return) / nullif(lag(volatility_30) OVER (PARTITION BY ticker ORDER BY date), 0) AS move_ratio, volume,
+         volume / nullif(avg(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING), 0) AS volume_ratio
+  FROM {GOLD_REL} g) r
+WHERE move_ratio >= 4 OR volume_ratio >= 5
+"""
+
+
+def fetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The days that are still to be fetched for every watched symbol."""
+    house = Warehouse(spark, root)
+    return alerts.fetch_plan(house.silver(), house.landing.watch)
+
+
+def unusual_moves(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
+    """Days on which a symbol moved or traded far beyond what had been usual for it."""
+    gold = _chosen(spark, root, "gold_daily", choice.pop("warehouse", None))
+    return dashboard.select_bars(alerts.unusual_moves(gold), **choice)
