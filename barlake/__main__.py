@@ -29,6 +29,7 @@ CHOICES = {
     "warehouse": {"help": "folder of stored layers to report on, as daily_refresh writes them with --out (default: build from ROOT)"},
     "run": {"type": int, "help": "fetch run to land or report on (default: the latest)"},
     "watchlist": {"type": int, "help": "watch-list to report on (default: the first)"},
+    "runs": {"type": lambda text: [int(run) for run in text.split(",")], "help": "fetch runs to take back, separated by commas"},
     "database": {"help": "database that names the versioned tables"},
     "split": {"help": "first day to forecast; only earlier ones are learned from"},
 }

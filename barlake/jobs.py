@@ -52,7 +52,7 @@ from barlake.operators import (
 )
 from barlake.operators.sqltext import trend_signal as _sql_signal
 from barlake.plans import bronze as bronze_plan
-from barlake.plans import change_feed, incremental, progress, publish, upsert, workspace
+from barlake.plans import change_feed, incremental, progress, publish, upsert, withdraw, workspace
 from barlake.plans import refresh as refresh_plan
 from barlake.plans.materialised import MaterialisedLayers
 from barlake.plans.refresh import LayerPaths
@@ -1242,3 +1242,30 @@ def unusual_moves(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> D
     """Days on which a symbol moved or traded far beyond what had been usual for it."""
     gold = _chosen(spark, root, "gold_daily", choice.pop("warehouse", None))
     return dashboard.select_bars(alerts.unusual_moves(gold), **choice)
+
+
+_FAULTY = "SELECT run_id FROM fetch_runs WHERE finished_at IS NULL"
+WITHDRAW_RUNS_SQL = f"""
+SELECT a.ticker, a.date, CASE WHEN b.ticker IS NULL THEN 'removed' ELSE 'replaced' END AS effect,
+       a.close AS old_close, b.close AS new_close, a.volume AS old_volume, b.volume AS new_volume
+FROM {SILVER_REL} a
+LEFT JOIN ({layers.sql_over(BUILD_SILVER_SQL, f"SELECT * FROM vendor_bars WHERE run_id NOT IN ({_FAULTY})")}) b
+  ON b.ticker = a.ticker AND b.date = a.date
+WHERE b.ticker IS NULL OR a.volume <> b.volume OR {" OR ".join(
+    f"abs(a.{name} - b.{name}) > 1e-9 * greatest(abs(a.{name}), abs(b.{name}))" for name in withdraw.PRICES)}
+"""
+
+
+def withdraw_runs(
+    spark: SparkSession, root: str, out: str | None = None, at=REFRESH_AT, database: str | None = None,
+    runs: Sequence[int] | None = None,
+) -> DataFrame:
+    """Take back what fetch runs landed, by default all that stopped part-way; list the bars this changes."""
+    land, folder = open_landing(spark, root), _paths(spark, "withdrawal", out).root
+    house = VersionedWarehouse(spark, folder, database or folder.rsplit("/", 1)[1].replace("-", "_"), buckets=8)
+    house.create()
+    if house.published_version() is None:
+        house.refresh(land.bars, 1, at)
+    if runs is None:
+        runs = [row["run_id"] for row in land.runs.where("finished_at is null").select("run_id").collect()]
+    return withdraw.withdraw_runs(house, land.bars, runs, at)
