@@ -43,6 +43,7 @@ from barlake.operators import (
     ingest,
     known,
     layers,
+    portfolios,
     profile,
     quality,
     reports,
@@ -52,7 +53,7 @@ from barlake.operators import (
 )
 from barlake.operators.sqltext import trend_signal as _sql_signal
 from barlake.plans import bronze as bronze_plan
-from barlake.plans import change_feed, incremental, progress, publish, upsert, withdraw, workspace
+from barlake.plans import change_feed, incremental, progress, publish, upsert, watchlists, withdraw, workspace
 from barlake.plans import refresh as refresh_plan
 from barlake.plans.materialised import MaterialisedLayers
 from barlake.plans.refresh import LayerPaths
@@ -107,10 +108,12 @@ class Choice(TypedDict, total=False):
     """What a report is about; by default every ticker and day of the landed files.
 
     ``warehouse`` is a folder that :func:`daily_refresh` keeps; its stored
-    tables are then read instead.  ``start`` and ``end`` are the first and last day.
+    tables are then read instead, or those of one ``watchlist`` where
+    :func:`watchlist_warehouses` keeps the folder.  ``start`` and ``end`` are the first and last day.
     """
 
     warehouse: str | None
+    watchlist: int | None
     tickers: Sequence[str] | None
     start: str | None
     end: str | None
@@ -118,11 +121,15 @@ class Choice(TypedDict, total=False):
 
 def _chosen(
     spark: SparkSession, root: str, layer: str, warehouse: str | None = None,
-    tickers: Sequence[str] | None = None, start=None, end=None,
+    tickers: Sequence[str] | None = None, start=None, end=None, watchlist: int | None = None,
 ) -> DataFrame:
     """The chosen rows of silver or a gold table.  Averages keep looking back beyond ``start``."""
+    if watchlist is not None and not warehouse:
+        raise ValueError("a watch-list's tables are read from the warehouse that holds them")
     if warehouse:
-        rows = read_layer(spark, getattr(LayerPaths(warehouse.rstrip("/")), layer), getattr(schemas, layer.upper()))
+        folder = getattr(LayerPaths(warehouse.rstrip("/")), layer)
+        own = "" if watchlist is None else f"/{watchlists.LIST.name}={watchlist}"
+        rows = read_layer(spark, folder + own, getattr(schemas, layer.upper()))
     else:
         rows = getattr(Warehouse(spark, root), layer)()
     if layer != "gold_monthly":
@@ -1240,7 +1247,7 @@ def fetch_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def unusual_moves(spark: SparkSession, root: str, **choice: Unpack[Choice]) -> DataFrame:
     """Days on which a symbol moved or traded far beyond what had been usual for it."""
-    gold = _chosen(spark, root, "gold_daily", choice.pop("warehouse", None))
+    gold = _chosen(spark, root, "gold_daily", choice.pop("warehouse", None), watchlist=choice.pop("watchlist", None))
     return dashboard.select_bars(alerts.unusual_moves(gold), **choice)
 
 
@@ -1269,3 +1276,59 @@ def withdraw_runs(
     if runs is None:
         runs = [row["run_id"] for row in land.runs.where("finished_at is null").select("run_id").collect()]
     return withdraw.withdraw_runs(house, land.bars, runs, at)
+
+
+# --- watch-lists ----------------------------------------------------------------
+
+_ADDED = f"""(SELECT watchlist_id, {_SYMBOL} AS ticker, min(added_at) AS added_at
+FROM watch_symbols WHERE {_SYMBOL} <> '' GROUP BY ALL)"""
+WATCHLIST_PORTFOLIOS_SQL = f"""
+WITH p AS (SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month_start, arg_max(close, date) AS price FROM {SILVER_REL} s GROUP BY ALL),
+     r AS (SELECT p.ticker, p.month_start, p.price / b.price - 1 AS price_return
+           FROM p JOIN p b ON b.ticker = p.ticker AND b.month_start = p.month_start - INTERVAL 1 MONTH WHERE b.price <> 0),
+     h AS (SELECT a.watchlist_id, r.month_start, count(*) AS n_held, avg(r.price_return) AS portfolio_return
+           FROM {_ADDED} a JOIN r ON r.ticker = a.ticker AND a.added_at < CAST(r.month_start AS TIMESTAMPTZ) GROUP BY ALL)
+SELECT h.*, q.price_return AS benchmark_return,
+       100 * product(1 + h.portfolio_return) OVER (PARTITION BY h.watchlist_id ORDER BY h.month_start) AS value
+FROM h LEFT JOIN r q ON q.ticker = '{BENCHMARK}' AND q.month_start = h.month_start
+"""
+_LIST_BRONZE = _bronze_sql(
+    f"""SELECT run_id, ticker FROM (
+          SELECT h.run_id, h.ticker, row_number() OVER (PARTITION BY r.watchlist_id, h.ticker
+                 ORDER BY r.started_at DESC, r.run_id DESC) AS rn
+          FROM ({RUN_STATUS_HISTORY_SQL}) h JOIN fetch_runs r ON r.run_id = h.run_id
+          WHERE h.status = 'ok') x WHERE rn = 1"""
+).replace("SELECT c.ticker,", "SELECT r.watchlist_id, c.run_id, c.ticker,", 1)
+WATCHLIST_WAREHOUSES_SQL = f"""
+WITH b AS ({_LIST_BRONZE}),
+     l AS (SELECT watchlist_id, ticker, any_value(run_id) AS run_id, count(*) AS bronze_rows FROM b GROUP BY ALL),
+     c AS (SELECT * FROM b WHERE volume IS NOT NULL AND NOT isnan(open) AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(close)
+           QUALIFY row_number() OVER (PARTITION BY watchlist_id, ticker, date ORDER BY volume DESC, close DESC, open DESC, high DESC, low DESC) = 1),
+     g AS (SELECT watchlist_id, ticker, count(*) OVER w AS clean_bars, CAST(date AS DATE) AS latest_date, close AS latest_close,
+                  avg(close) OVER (w ROWS 6 PRECEDING) AS ma_7, avg(close) OVER (w ROWS 29 PRECEDING) AS ma_30
+           FROM c WINDOW w AS (PARTITION BY watchlist_id, ticker ORDER BY date)
+           QUALIFY row_number() OVER (PARTITION BY watchlist_id, ticker ORDER BY date DESC) = 1)
+SELECT a.watchlist_id, a.ticker, l.run_id, coalesce(l.bronze_rows, 0) AS bronze_rows, coalesce(g.clean_bars, 0) AS clean_bars,
+       g.latest_date, g.latest_close, g.ma_7, g.ma_30,
+       CASE WHEN g.ticker IS NULL THEN NULL WHEN abs(g.ma_7 - g.ma_30) <= 1e-12 * abs(g.ma_30) THEN 'NEUTRAL'
+            WHEN g.ma_7 > g.ma_30 THEN 'BULLISH' ELSE 'BEARISH' END AS signal
+FROM {_ADDED} a LEFT JOIN l USING (watchlist_id, ticker) LEFT JOIN g USING (watchlist_id, ticker)
+"""
+
+
+def watchlist_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """How every watch-list would have done as a portfolio, divided equally each month."""
+    house = Warehouse(spark, root)
+    return portfolios.watchlist_portfolios(house.silver(), house.landing.watch, BENCHMARK)
+
+
+def minimum_variance_weights(spark: SparkSession, root: str) -> DataFrame:
+    """How to divide money among each watch-list's symbols so that the whole fluctuates least."""
+    workspace.ensure_checkpointing(spark)
+    house = Warehouse(spark, root)
+    return portfolios.minimum_variance_weights(house.silver(), house.landing.watch)
+
+
+def watchlist_warehouses(spark: SparkSession, root: str, out: str | None = None, at=REFRESH_AT) -> DataFrame:
+    """Build every watch-list a warehouse from its own fetch runs; report the state of every symbol."""
+    return watchlists.build_watchlist_warehouses(spark, open_landing(spark, root), _paths(spark, "watch-lists", out), at)
