@@ -28,9 +28,14 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
     return edges
 
 
+def _lowest(edges: DataFrame, end: str) -> DataFrame:
+    """Every node's smallest neighbour, stored: Spark can then split the links of a hub when it joins the two."""
+    return stored(edges.groupBy("node").agg(F.min(end).alias("low")), "lowest")
+
+
 def _larger_to_lowest(edges: DataFrame) -> DataFrame:
     around = edges.union(edges.select("root", "node")).toDF("node", "other")
-    lowest = around.groupBy("node").agg(F.min("other").alias("low"))
+    lowest = _lowest(around, "other")
     return (
         around.where("other > node")
         .join(lowest, "node")
@@ -40,7 +45,7 @@ def _larger_to_lowest(edges: DataFrame) -> DataFrame:
 
 
 def _smaller_to_lowest(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("node").agg(F.min("root").alias("low"))
+    lowest = _lowest(edges, "root")
     moved = F.when(F.col("root") == F.col("low"), F.col("node")).otherwise(F.col("root"))
     return edges.join(lowest, "node").select(moved.alias("node"), F.col("low").alias("root")).distinct()
 

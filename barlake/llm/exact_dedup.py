@@ -2,13 +2,16 @@
 
 A text's 64-bit key picks a slot of the directory, whose slots share a bucket
 until the bucket holds too many entries; then the directory doubles and only
-that bucket is split.  Copies are combined by comparing whole texts under
-their key, so different texts with one key form a chain of separate entries.
+that bucket is split.  Every bucket has a folder of its own, and texts are
+looked up through the directory, which names the one folder to read.  Copies
+are combined by comparing whole texts under their key, so different texts with
+one key form a chain of separate entries.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,34 +55,54 @@ def directory(entries: DataFrame, bucket_entries: int) -> tuple[DataFrame, int]:
     return found.select("slot", F.col("found.depth").alias("depth"), F.col("found.prefix").alias("bucket")), depth
 
 
-def build_index(docs: DataFrame, doc_id: str, text: str, bucket_entries: int = 1_000_000) -> DataFrame:
+@dataclass(frozen=True)
+class TextIndex:
+    """All distinct texts of a table by bucket, and the directory that leads to them.
+
+    ``entries`` has a folder per bucket (its local ``depth`` and leading bits) and
+    one row per text: ``key``, ``chain`` (its place among texts with the same
+    key), ``text_sha256``, ``keep_id`` (smallest id) and ``group_size``.
+    """
+
+    entries: DataFrame
+    slots: DataFrame
+    depth: int
+
+    def look_up(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", how: str = "left") -> DataFrame:
+        """``doc_id``, ``text_sha256`` and the entry of every document's text (nulls where the index lacks it)."""
+        body = normalised(F.col(text))
+        probes = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(body).alias("key"), F.sha2(body, 256).alias("text_sha256"))
+        placed = probes.withColumn("slot", _slot(self.depth)).join(self.slots, "slot", how).drop("slot")
+        return placed.join(self.entries, ["depth", "bucket", "key", "text_sha256"], how)
+
+
+def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_entries: int = 1_000_000) -> TextIndex:
     """Write the index of all distinct texts and return it as stored.
 
-    One row per distinct text: ``depth`` and ``bucket`` (its bucket's local
-    depth and leading bits), ``key``, ``chain`` (its place among texts with
-    the same key), ``text_sha256``, ``keep_id`` and ``group_size``.  Spark
-    combines copies in the tasks that read them, so a text that fills a third
-    of the table sends one entry per task.
+    Spark combines copies in the tasks that read them, so a text that fills a
+    third of the table sends one entry per task.
     """
     keyed = docs.select(F.col(doc_id).alias("id"), normalised(F.col(text)).alias("body"))
-    entries = stored(
+    texts = stored(
         keyed.groupBy(F.xxhash64("body").alias("key"), "body")
         .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
         .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"),
         "texts",
     )
-    slots, depth = directory(entries, bucket_entries)
+    slots, depth = directory(texts, bucket_entries)
+    slots = stored(slots, "directory")
     chain = F.row_number().over(Window.partitionBy("key").orderBy("text_sha256"))
-    index = (
-        entries.withColumn("chain", chain)
-        .join(slots, _slot(depth) == F.col("slot"))
-        .select("depth", "bucket", "key", "chain", "text_sha256", "keep_id", "group_size")
+    entries = (
+        texts.withColumn("chain", chain)
+        .withColumn("slot", _slot(depth))
+        .join(slots, "slot")
+        .select("key", "chain", "text_sha256", "keep_id", "group_size", "depth", "bucket")
         .repartitionByRange("key")
-        .sortWithinPartitions("key", "chain")
+        .sortWithinPartitions("depth", "bucket", "key", "chain")
     )
     folder = fresh_folder(docs.sparkSession, "text-index")
-    index.write.parquet(folder)
-    return docs.sparkSession.read.schema(index.schema).parquet(folder)
+    entries.write.partitionBy("depth", "bucket").parquet(folder)
+    return TextIndex(docs.sparkSession.read.schema(entries.schema).parquet(folder), slots, depth)
 
 
 def exact_duplicates(
@@ -94,11 +117,7 @@ def exact_duplicates(
     dropped; a row without an id stays only when no copy has one.  An empty
     table gives an empty result; other columns are not read.
     """
-    index = build_index(docs, doc_id, text, bucket_entries)
-    body = normalised(F.col(text))
-    probes = docs.select(
-        F.col(doc_id).alias("doc_id"), F.xxhash64(body).alias("key"), F.sha2(body, 256).alias("text_sha256")
-    )
-    return probes.join(index, ["key", "text_sha256"]).select(
+    found = build_index(docs, doc_id, text, bucket_entries).look_up(docs, doc_id, text, how="inner")
+    return found.select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
