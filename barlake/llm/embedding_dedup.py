@@ -31,15 +31,17 @@ def _placed(usable: DataFrame, block_rows: int, most_centres: int) -> DataFrame:
     """Each vector with its node: the nearest centre of its label and length, and its distance."""
     sizes = usable.groupBy("label", "size").agg(F.count("*").alias("rows"))
     large = sizes.where(F.col("rows") > block_rows).orderBy(F.desc("rows"), "label", "size").limit(most_centres // 2).collect()
-    share = {(r["label"], r["size"]): r["rows"] for r in large}
-    total = sum(share.values())
-    centres: dict[tuple[int, int], np.ndarray] = {}
-    for (label, size), rows in share.items():
-        wanted = min(-(-rows // block_rows), max(2, most_centres * rows // total))
-        found = usable.where((F.col("label") == label) & (F.col("size") == size)).orderBy(F.xxhash64("vec_id")).limit(wanted)
-        centres[label, size] = np.array([r["vector"] for r in found.select("vector").collect()])
+    total = sum(r["rows"] for r in large)
+    wanted = [(r["label"], r["size"], min(-(-r["rows"] // block_rows), max(2, most_centres * r["rows"] // total)) / r["rows"]) for r in large]
+    shares = usable.sparkSession.createDataFrame(wanted, "label long, size long, share double")
+    # Centres of all labels come from one pass: every id draws a number from 0 to 1 that is the same in every run.
+    drawn = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / float(2**53)
+    found = usable.join(F.broadcast(shares), ["label", "size"]).where(drawn < F.col("share")).orderBy("vec_id")
+    centres: dict[tuple[int, int], list] = {}
+    for row in found.select("label", "size", "vector").collect():
+        centres.setdefault((row["label"], row["size"]), []).append(row["vector"])
     known = usable.sparkSession.sparkContext.broadcast(
-        {k: v / np.sqrt((v * v).sum(1, keepdims=True)) for k, v in centres.items()}
+        {k: np.array(v) / np.linalg.norm(v, axis=1, keepdims=True) for k, v in centres.items()}
     )
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +83,7 @@ def linked_vectors(
     columns are not read.
 
     A task holds two blocks of about ``block_rows`` vectors.  Labels above
-    that are divided around at most ``most_centres`` centres in all.
+    that are divided around about ``most_centres`` centres in all.
     """
     rows = stored(
         vectors.groupBy(F.col(vec_id).cast("long").alias("vec_id"))
@@ -91,7 +93,11 @@ def linked_vectors(
     )
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    placed = _placed(usable.select("vec_id", "label", F.size("vector").cast("long").alias("size"), "vector"), block_rows, most_centres)
+    # Scaled by their largest component, so that squares of very small or large ones stay in range.
+    largest = F.array_max(F.transform("vector", F.abs))
+    scaled = F.transform("vector", lambda x: x / F.col("largest")).alias("vector")
+    usable = usable.withColumn("largest", largest).select("vec_id", "label", F.size("vector").cast("long").alias("size"), scaled)
+    placed = _placed(usable, block_rows, most_centres)
     found = stored(_linked(placed, cosine), "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     roots = components(found, "vec_id", "other").toDF("vec_id", "component_id")

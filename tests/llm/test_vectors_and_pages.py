@@ -33,6 +33,14 @@ def test_linked_vectors(spark, options):
     assert near.sum() > 100 and embedding_dedup.linked_vectors(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("options", [{}, {"block_rows": 2, "most_centres": 16}])
+def test_very_small_and_large_components(spark, options):
+    rows = [(i, [size, 2 * size, -size], 0) for i, size in enumerate([1e-170, 1e170, 1.0, 3e-300])] + [(9, [1e-170, 0.0, 0.0], 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long")
+    found = {r["vec_id"]: r["n_links"] for r in embedding_dedup.linked_vectors(table, **options).collect()}
+    assert found == {0: 3, 1: 3, 2: 3, 3: 3, 9: 0}
+
+
 def test_archives_give_back_every_page(spark):
     html = {5: "<p>ä</p>", 2: "<p>ä</p>", 3: None, 4: "", 7: "a\r\n\r\nb\r\n\r\n", 8: "x" * 400_000, 9: "<p>ä</p>"}
     table = spark.createDataFrame([(i, None if i == 3 else f"http://a/{i} b\r\n", t, "x") for i, t in html.items()],
