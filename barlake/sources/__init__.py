@@ -10,6 +10,7 @@ from barlake.sources.landing import (
 )
 from barlake.sources.layers import (
     concat_parts,
+    read_bronze,
     read_layer,
     read_parts,
     recover_partition_column,
@@ -29,6 +30,7 @@ __all__ = [
     "read_landed",
     "read_fetch_runs",
     "read_watch_symbols",
+    "read_bronze",
     "read_layer",
     "read_parts",
     "scan_prefix",

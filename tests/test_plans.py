@@ -1,5 +1,6 @@
 """Jobs that write: replays, merges, incremental refreshes and the full refresh."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,8 @@ from barlake import schemas
 from barlake.operators import ingest, layers
 from barlake.plans import bronze, incremental, progress, refresh, upsert
 from barlake.plans.refresh import LayerPaths
-from barlake.sources import open_landing, read_layer
+from barlake.sources import Landing, open_landing, read_layer
+from tests.landed_rows import landed
 
 AT = "2027-01-10 00:00:00"
 
@@ -48,6 +50,22 @@ def test_replay_matches_one_pass_rebuild_and_resumes(spark, landing, scratch):
     assert _same(bronze.read_bronze(spark, paths.bronze), snapshot)
 
 
+def test_replaying_more_runs_takes_no_more_jobs(spark, scratch):
+    """Made-up runs that each deliver the whole history anew; the last one holds."""
+    def replayed(n_runs):
+        root, day = f"{scratch}/{n_runs}", dt.date(2024, 1, 10)
+        rows = [("AA", f"2024-01-0{d}", n, n, n, n, n, n, n) for n in range(1, n_runs + 1) for d in (2, 3)]
+        runs = [(n, 1, day, "schedule", dt.datetime(2024, 1, 10, n), None) for n in range(1, n_runs + 1)]
+        watch = spark.createDataFrame([(1, 1, "AA", dt.datetime(2024, 1, 1))], schemas.WATCH_SYMBOLS)
+        spark.sparkContext.setJobGroup(root, root)
+        land = Landing(landed(spark, rows), spark.createDataFrame(runs, schemas.FETCH_RUNS), watch)
+        bronze.replay_runs(spark, land, f"{root}/bronze", f"{root}/log")
+        assert [r["close"] for r in bronze.read_bronze(spark, f"{root}/bronze").collect()] == [n_runs, n_runs]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(root))
+
+    assert replayed(12) <= replayed(2) + 2
+
+
 def test_landing_one_symbol_leaves_others(spark, landing, scratch):
     path = f"{scratch}/bronze"
     rows = bronze.final_bronze(landing)
