@@ -19,20 +19,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake import schemas
-from barlake.operators import layers
-from barlake.operators.indicators import to_gold_daily
+from barlake.operators.clean import clean_bars
+from barlake.operators.indicators import to_gold_daily, to_silver
 from barlake.operators.resample import monthly_bars
 from barlake.sources.layers import is_missing_path
 
 TABLES = {"silver": schemas.SILVER, "gold_daily": schemas.GOLD_DAILY, "gold_monthly": schemas.GOLD_MONTHLY}
 
 
+def buckets_for(landed: DataFrame, rows: int = 500_000) -> int:
+    """Buckets that take about ``rows`` landed rows each, so that a task can sort one in memory."""
+    return max(8, -(-landed.count() // rows))
+
+
 @dataclass(frozen=True)
 class VersionedWarehouse:
     """Tables ``silver``, ``gold_daily`` and ``gold_monthly`` of the database ``name``, stored below ``root``.
 
     One refresh runs at a time.  ``buckets`` is the number of files per table
-    and version; choose it so that a file holds some hundred megabytes.
+    and version; :func:`buckets_for` finds it for a landing zone.  It holds from
+    the creation of the tables on.
     """
 
     spark: SparkSession
@@ -82,17 +88,20 @@ class VersionedWarehouse:
             )
 
     def _write(self, table: str, version: int, rows: DataFrame) -> None:
-        """Store a table of a version, replacing what an earlier attempt left of it."""
-        schema = TABLES[table]
-        placed = rows.select(*schema.fieldNames()).repartition(self.buckets, "ticker")
+        """Store a table of a version, replacing what an earlier attempt left of it.
+
+        ``rows`` lie together by ticker already, as in a bucket.
+        """
         self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name}.{table}_versions PARTITION (version = {version}) SELECT * FROM {{rows}}", rows=placed
+            f"INSERT OVERWRITE TABLE {self.name}.{table}_versions PARTITION (version = {version}) SELECT * FROM {{rows}}",
+            rows=rows.select(*TABLES[table].fieldNames()),
         )
 
     def build_silver(self, landed: DataFrame, version: int, at) -> None:
         """Store silver of a version that is not published; its gold is then missing until built."""
         self.remove(version)
-        self._write("silver", version, layers.silver(landed, at))
+        bars = clean_bars(landed).repartition(self.buckets, "ticker")
+        self._write("silver", version, to_silver(bars, at))
 
     def build_gold(self, version: int) -> None:
         """Store both gold tables of a version from its stored silver."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.operators import layers
 from barlake.operators.indicators import to_gold_daily
-from barlake.plans.versioned import TABLES, VersionedWarehouse
+from barlake.plans.versioned import TABLES, VersionedWarehouse, buckets_for
 
 AT = "2027-01-10 00:00:00"
 
@@ -74,3 +74,9 @@ def test_gold_is_built_from_stored_silver_without_a_shuffle(spark, house):
 def test_an_empty_landing_zone_gives_empty_tables(spark, house):
     house.refresh(_landed(spark, [1.0]).where(F.lit(False)), 1, AT)
     assert all(house.table(table).count() == 0 for table in TABLES)
+
+
+def test_buckets_grow_with_the_landed_rows(spark):
+    landed = _landed(spark, [1.0] * 100)
+    assert buckets_for(landed) == 8
+    assert buckets_for(landed, rows=3) == 34
