@@ -1,10 +1,13 @@
 """Silver, gold and quarantine against reference SQL, plus their laws."""
 
+import os
+
 from pyspark.sql import functions as F
 
-from barlake import jobs
+from barlake import jobs, schemas
 from barlake.operators import clean, layers
 from barlake.sources import open_landing
+from tests.landed_rows import landed
 
 AT = jobs.REFRESH_AT
 
@@ -31,3 +34,14 @@ def test_monthly_volume_adds_up_to_daily_volume(spark, sf_tiny):
     monthly = layers.gold_monthly(landed, AT)
     joined = daily.join(monthly, ["ticker", "year", "month"], "full_outer")
     assert joined.where(F.col("v").isNull() | (F.col("v") != F.col("monthly_volume"))).count() == 0
+
+
+def test_registering_gold_makes_one_folder_per_ticker_and_table(spark, scratch):
+    """Clean bars are only passed on to gold, so they need no folder for every ticker and year."""
+    rows = [(t, f"{year}-01-02", 1, 1, 1, 1, 1) for t in ("AA", "BB", "CC") for year in range(2019, 2025)]
+    landed(spark, rows).write.parquet(f"{scratch}/root/vendor_bars.parquet")
+    for name, schema in (("fetch_runs", schemas.FETCH_RUNS), ("watch_symbols", schemas.WATCH_SYMBOLS)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/root/{name}.parquet")
+    counts = jobs.register_gold(spark, f"{scratch}/root", f"{scratch}/out").collect()
+    assert {r["n_rows"] for r in counts} == {18} and len(counts) == 2
+    assert len([f for _, folders, _ in os.walk(f"{scratch}/out") for f in folders if "=" in f]) == 6
