@@ -6,12 +6,13 @@ updates its ticker.  Each micro-batch
 1. sets aside rejected rows (quarantine, one partition per batch, so a
    replayed batch overwrites its own partition instead of duplicating it);
 2. picks the preferred delivery per ``(ticker, date)`` in the batch;
-3. merges those with the stored bars of the tickers the batch touches;
-4. recomputes returns, rolling indicators and monthly bars for exactly those
-   tickers over their whole history, and replaces their partitions.
+3. merges those with the stored bars of the groups of tickers it touches;
+4. recomputes returns, rolling indicators and monthly bars for those groups
+   over their whole history, and replaces their partitions.
 
-A ticker holds at most one bar per calendar day, so step 4 costs a bounded
-amount per touched ticker, independent of how many copies were landed.
+Tickers share a fixed number of groups, so the tables have as many files with a
+hundred thousand tickers as with a thousand.  A ticker holds at most one bar per
+calendar day, so step 4 does not depend on how many copies were landed.
 Merging is a per-key maximum, hence idempotent: replaying a batch after a
 failure leaves the same tables.  Progress lives in the query's checkpoint.
 ``ingestion_timestamp`` is the processing time of the batch that last
@@ -34,8 +35,11 @@ from barlake.operators.indicators import to_gold_daily, to_silver
 from barlake.operators.resample import monthly_bars
 from barlake.plans.staging import finish_replacement, replace_partitions
 from barlake.sources.layers import (
+    GROUP,
     is_missing_path,
     read_layer,
+    ticker_group,
+    with_group,
     write_gold_daily,
     write_gold_monthly,
     write_silver,
@@ -83,8 +87,8 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def _write_silver(silver: DataFrame, path: str) -> None:
-    """Replace the tickers in ``silver``, each written by one task."""
-    write_silver(silver.repartition("ticker"), path, partition_by=("ticker",), mode="dynamic")
+    """Replace the groups of tickers in ``silver``, each written by one task."""
+    write_silver(silver, path, partition_by=(GROUP,), mode="dynamic")
 
 
 class LayerStream:
@@ -115,10 +119,10 @@ class LayerStream:
             .parquet(self.paths.quarantine)
         )
         candidates = best_bar_per_day(usable_bars(batch))
-        touched = candidates.select("ticker").distinct()
-        stored = _stored(spark, self.paths.silver, schemas.SILVER)
+        touched = candidates.select(ticker_group()).distinct()
+        stored = _stored(spark, self.paths.silver, with_group(schemas.SILVER))
         if stored is not None:
-            stored = stored.join(touched, "ticker", "left_semi")
+            stored = stored.join(touched, GROUP, "left_semi")
             history = stored.select(*candidates.columns).unionByName(candidates)
             merged = best_bar_per_day(history)
         else:
@@ -130,8 +134,8 @@ class LayerStream:
         # leaves every partition as it was.
         fresh = fresh.select(*schemas.SILVER.fieldNames())
         silver = replace_partitions(fresh, self.paths.silver, _write_silver)
-        write_gold_daily(to_gold_daily(silver), self.paths.gold_daily, mode="dynamic")
-        write_gold_monthly(monthly_bars(silver), self.paths.gold_monthly, mode="dynamic")
+        write_gold_daily(to_gold_daily(silver), self.paths.gold_daily, (GROUP,), mode="dynamic")
+        write_gold_monthly(monthly_bars(silver), self.paths.gold_monthly, (GROUP,), mode="dynamic")
 
 
 def _keep_unchanged_stamps(fresh: DataFrame, stored: DataFrame) -> DataFrame:
