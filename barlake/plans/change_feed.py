@@ -4,13 +4,18 @@ A bar's averages and volatility look back 30 bars.  The windows of a symbol
 are therefore resumed from the 30 stored bars before its first changed one,
 and what comes out is compared with the stored rows.  The rows that differ are
 the feed of the run: readers with a copy of their own follow by it, and only
-the years it touches are written again.
+the partitions it touches are written again.  These are single years of a
+symbol, or groups of symbols where there are too many symbols for a folder each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake import schemas
 from barlake.functions import utc_timestamp
@@ -19,8 +24,8 @@ from barlake.operators.indicators import to_gold_daily, to_silver
 from barlake.operators.resample import monthly_bars
 from barlake.plans.progress import applied_runs, mark_applied
 from barlake.plans.refresh import LayerPaths, build_silver_table
-from barlake.plans.staging import finish_replacement, replace_partitions
-from barlake.sources.layers import read_layer, write_gold_daily, write_gold_monthly, write_silver
+from barlake.plans.staging import Writer, finish_replacement, replace_partitions
+from barlake.sources.layers import GROUP, read_layer, ticker_group, with_group, write_gold_daily, write_gold_monthly, write_silver
 
 #: Bars before the first changed one that the longest window and the return in it look back on.
 LOOKBACK = 30
@@ -28,14 +33,18 @@ LOOKBACK = 30
 KEY = ["ticker", "date"]
 VALUES = [name for name in schemas.GOLD_DAILY.fieldNames() if name not in (*KEY, "ingestion_timestamp")]
 YEARS = ("ticker", "year")
+GROUPS = (GROUP,)
+
 
+def build_layers(spark: SparkSession, landed: DataFrame, paths: LayerPaths, at, by: Sequence[str] = YEARS) -> None:
+    """Silver and gold over the landed bars, laid out so that the partitions named by ``by`` can be replaced.
 
-def build_layers(spark: SparkSession, landed: DataFrame, paths: LayerPaths, at) -> None:
-    """Silver and gold over the landed bars, laid out so that single years of a symbol can be replaced."""
-    build_silver_table(landed, paths.silver, at)
+    ``YEARS`` gives every year of a symbol a folder; ``GROUPS`` a fixed number of folders to all symbols.
+    """
+    build_silver_table(landed, paths.silver, at, partition_by=by)
     silver = read_layer(spark, paths.silver, schemas.SILVER)
-    write_gold_daily(to_gold_daily(silver), paths.gold_daily, YEARS)
-    write_gold_monthly(monthly_bars(silver), paths.gold_monthly)
+    write_gold_daily(to_gold_daily(silver), paths.gold_daily, by)
+    write_gold_monthly(monthly_bars(silver), paths.gold_monthly, by[:1])
 
 
 def changed_bars(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -74,15 +83,18 @@ def differing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(old, KEY, "left").select(*KEY, change, *VALUES).where("change is not null")
 
 
-def deliver_changes(spark: SparkSession, landed: DataFrame, run_id: int, paths: LayerPaths, at) -> DataFrame:
-    """Merge the rows of ``run_id`` into layers made by :func:`build_layers`; return the run's feed.
+def deliver_changes(
+    spark: SparkSession, landed: DataFrame, run_id: int, paths: LayerPaths, at, by: Sequence[str] = YEARS
+) -> DataFrame:
+    """Merge the rows of ``run_id`` into layers that :func:`build_layers` made with the same ``by``; return the run's feed.
 
     The feed is stored before anything changes.  Asked for a run again, this
     returns the stored feed, after finishing what a stop left undone.
     """
-    finish_replacement(spark, paths.gold_daily, schemas.GOLD_DAILY, _write_daily)
-    finish_replacement(spark, paths.silver, schemas.SILVER, _write_silver)
-    finish_replacement(spark, paths.gold_monthly, schemas.GOLD_MONTHLY, _write_monthly)
+    write_daily, write_bars, write_months = _writers(by)
+    finish_replacement(spark, paths.gold_daily, schemas.GOLD_DAILY, write_daily)
+    finish_replacement(spark, paths.silver, schemas.SILVER, write_bars)
+    finish_replacement(spark, paths.gold_monthly, schemas.GOLD_MONTHLY, write_months)
     path, stored, merged = paths.changes(run_id), f"{paths.progress}/changes-stored", f"{paths.progress}/changes-merged"
     gold = read_layer(spark, paths.gold_daily, schemas.GOLD_DAILY)
     if run_id not in applied_runs(spark, stored):
@@ -92,7 +104,7 @@ def deliver_changes(spark: SparkSession, landed: DataFrame, run_id: int, paths:
         mark_applied(spark, stored, run_id)
     feed = spark.read.schema(_feed_schema()).parquet(path)
     if run_id not in applied_runs(spark, merged):
-        _merge(spark, feed, paths, at)
+        _merge(spark, feed, paths, at, by)
         mark_applied(spark, merged, run_id)
     return feed
 
@@ -102,17 +114,33 @@ def _feed_schema() -> str:
     return ", ".join(["ticker string", "date date", "change string", *(f"{name} {kinds[name]}" for name in VALUES)])
 
 
-def _merge(spark: SparkSession, feed: DataFrame, paths: LayerPaths, at) -> None:
-    """Replace the years of each symbol that the feed touches in all three layers."""
-    years = feed.select(*YEARS).distinct()
-    gold = read_layer(spark, paths.gold_daily, schemas.GOLD_DAILY).join(years, list(YEARS), "left_semi")
+def _stored(spark: SparkSession, path: str, schema: StructType, by: Sequence[str]) -> DataFrame:
+    """A layer with all columns it is partitioned by."""
+    return read_layer(spark, path, with_group(schema) if GROUP in by else schema)
+
+
+def _merge(spark: SparkSession, feed: DataFrame, paths: LayerPaths, at, by: Sequence[str]) -> None:
+    """Replace the partitions that the feed touches in all three layers."""
+    write_daily, write_bars, write_months = _writers(by)
+    touched = feed.select("*", ticker_group()).select(*by).distinct()
+    gold = _stored(spark, paths.gold_daily, schemas.GOLD_DAILY, by).join(touched, list(by), "left_semi")
     new = feed.drop("change").withColumn("ingestion_timestamp", utc_timestamp(at))
-    rows = gold.join(feed.select(*KEY), KEY, "left_anti").unionByName(new)
-    rows = replace_partitions(rows.select(*schemas.GOLD_DAILY.fieldNames()), paths.gold_daily, _write_daily)
-    silver = replace_partitions(rows.select(*schemas.SILVER.fieldNames()), paths.silver, _write_silver)
-    monthly = read_layer(spark, paths.gold_monthly, schemas.GOLD_MONTHLY).join(years.select("ticker").distinct(), "ticker", "left_semi")
-    months = monthly.join(years, list(YEARS), "left_anti").unionByName(monthly_bars(silver))
-    replace_partitions(months.select(*schemas.GOLD_MONTHLY.fieldNames()), paths.gold_monthly, _write_monthly)
+    kept = gold.join(feed.select(*KEY), KEY, "left_anti").select(*schemas.GOLD_DAILY.fieldNames())
+    # In date order, so that monthly means add up as in a rebuild.
+    rows = kept.unionByName(new).repartition("ticker").sortWithinPartitions(*KEY)
+    rows = replace_partitions(rows, paths.gold_daily, write_daily)
+    silver = replace_partitions(rows.select(*schemas.SILVER.fieldNames()), paths.silver, write_bars)
+    monthly = _stored(spark, paths.gold_monthly, schemas.GOLD_MONTHLY, by)
+    monthly = monthly.join(touched.select(by[0]).distinct(), by[0], "left_semi").join(touched, list(by), "left_anti")
+    months = monthly.select(*schemas.GOLD_MONTHLY.fieldNames()).unionByName(monthly_bars(silver))
+    replace_partitions(months, paths.gold_monthly, write_months)
+
+
+def _writers(by: Sequence[str]) -> tuple[Writer, Writer, Writer]:
+    """What replaces partitions of gold daily, silver and gold monthly."""
+    if GROUP not in by:
+        return _write_daily, _write_silver, _write_monthly
+    return tuple(partial(write, partition_by=by, mode="dynamic") for write in (write_gold_daily, write_silver, write_gold_monthly))
 
 
 def _write_daily(rows: DataFrame, path: str) -> None:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators import layers
+from barlake.plans import change_feed
+from barlake.plans.refresh import LayerPaths
 from barlake.sources.layers import read_layer, ticker_group
 from barlake.streaming.layers import LayerStream, StreamPaths
 
@@ -47,3 +49,13 @@ def test_a_batch_keeps_the_other_tickers_of_a_group(spark, scratch, neighbours):
     stream(old, 0)
     stream(new, 1)
     _assert_rebuilt(spark, old.unionByName(new), stream.paths)
+
+
+def test_a_merged_run_keeps_the_other_tickers_of_a_group(spark, scratch, neighbours):
+    first, second = neighbours
+    old = _landed(spark, first, range(60), 1).unionByName(_landed(spark, second, range(50), 1))
+    landed, paths = old.unionByName(_landed(spark, second, [20, 70], 2)), LayerPaths(scratch)
+    change_feed.build_layers(spark, old, paths, AT, change_feed.GROUPS)
+    feed = change_feed.deliver_changes(spark, landed, 2, paths, AT, change_feed.GROUPS)
+    assert {r["ticker"] for r in feed.collect()} == {second}
+    _assert_rebuilt(spark, landed, paths)
