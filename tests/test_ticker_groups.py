@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from barlake import schemas
+from barlake import jobs, schemas
 from barlake.operators import layers
 from barlake.plans import change_feed
 from barlake.plans.refresh import LayerPaths
@@ -59,3 +59,11 @@ def test_a_merged_run_keeps_the_other_tickers_of_a_group(spark, scratch, neighbo
     feed = change_feed.deliver_changes(spark, landed, 2, paths, AT, change_feed.GROUPS)
     assert {r["ticker"] for r in feed.collect()} == {second}
     _assert_rebuilt(spark, landed, paths)
+
+
+def test_a_refresh_by_symbol_has_one_folder_per_symbol(spark, sf_tiny, scratch, monkeypatch):
+    paths = LayerPaths(scratch)
+    monkeypatch.setattr(jobs, "_paths", lambda *_: paths)
+    jobs.incremental_gold_refresh(spark, sf_tiny)
+    folders = [folder for folder, _, names in os.walk(paths.silver) if any(name.endswith(".parquet") for name in names)]
+    assert len(folders) == read_layer(spark, paths.silver, schemas.SILVER).select("ticker").distinct().count()
