@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.clean import PREFERENCE, rejection_reason, usable_bars
-from barlake.streaming.source import landed_stream
+from barlake.streaming.source import landed_stream, start_stateful
 
 LATEST_CLOSE = "ticker string, latest_date date, latest_close double"
 RUN_TICKER_COUNTS = (
@@ -72,7 +72,7 @@ def _start(changes: DataFrame, table_path: str, checkpoint: str, available_now:
 
     writer = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_stateful(changes.sparkSession, writer)
 
 
 def _current(spark: SparkSession, table_path: str, schema: str, *keys: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Landed vendor bars read as a stream of Parquet files."""
+"""Landed vendor bars read as a stream of Parquet files, and how streams that keep state start."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barlake import schemas
 
@@ -18,3 +19,22 @@ def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
     )
+
+
+def start_stateful(spark: SparkSession, writer: DataStreamWriter, settings: dict[str, str] | None = None) -> StreamingQuery:
+    """Start ``writer`` with at most two partitions of state per core, and with further ``settings``.
+
+    Every partition opens and saves a store of its own in every micro-batch, which takes longer than the small
+    states here take to update.  A started stream keeps its settings, and a restarted one its number of partitions.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    most = min(int(spark.conf.get(partitions)), 2 * spark.sparkContext.defaultParallelism)
+    chosen = {partitions: str(most)} | (settings or {})
+    before = {name: spark.conf.get(name) for name in chosen}
+    try:
+        for name, value in chosen.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -88,3 +88,16 @@ def test_monitor_streams_restart_without_double_counting(spark, streamed, tmp_pa
         start(spark, landing, table, checkpoint, max_files_per_trigger=2).awaitTermination()
         start(spark, landing, table, checkpoint).awaitTermination()
         assert _same(read(spark, table), view(bars))
+
+
+@pytest.mark.parametrize("start", [monitors.start_latest_close_stream, monitors.start_run_progress_stream])
+def test_state_lies_in_few_partitions(spark, streamed, tmp_path, start):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        start(spark, streamed[2], str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [name for name in os.listdir(tmp_path / "checkpoint" / "state" / "0") if name.isdigit()]
+    assert 0 < len(stores) <= 2 * spark.sparkContext.defaultParallelism
