@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from barlake import schemas
-from barlake.streaming.overdue import read_overdue, start_overdue_stream
+from barlake.streaming.overdue import landing_spans, read_overdue, start_overdue_stream
 
 
 def _at(hour, minute=0, day=1):
@@ -41,3 +43,14 @@ def test_each_overdue_symbol_is_reported_once(spark, scratch):
     _land(spark, landing, (9, "AB", _at(12, day=3)))
     assert follow() == [(1, "CD"), (2, "AB"), (2, "CD"), (3, "AB")]
     assert {r["deadline"] for r in read_overdue(spark, table).where("run_id = 3").collect()} == {dt.datetime(2024, 5, 2, 9)}
+
+
+def test_a_delivered_history_reaches_the_state_as_few_rows(spark):
+    bars = spark.range(0, 5000, 1, 2).selectExpr("id % 2 AS run_id", "'AB' AS ticker", "timestamp_seconds(id) AS fetched_at")
+    spans = landing_spans(bars)
+    assert spans.count() <= 4
+    found = spans.groupBy("run_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    assert {r["run_id"]: (r["first"], r["last"]) for r in found.collect()} == {
+        row["run_id"]: (row["first"], row["last"])
+        for row in bars.groupBy("run_id").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")).collect()
+    }
