@@ -98,16 +98,6 @@ class LayerStream:
         self.paths = paths
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds the quarantine, the candidates and the touched
-        # tickers: keep it for the duration of the batch (a lost copy is
-        # re-read from the batch's files).
-        batch.persist()
-        try:
-            self._process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         finish_replacement(spark, self.paths.silver, schemas.SILVER, _write_silver)
         at = _dt.datetime.now(_dt.timezone.utc)

@@ -10,7 +10,7 @@ from barlake import schemas
 from barlake.operators import layers
 from barlake.sources import open_landing, read_layer
 from barlake.streaming import monitors
-from barlake.streaming.layers import StreamPaths, run_layer_stream
+from barlake.streaming.layers import LayerStream, StreamPaths, run_layer_stream
 
 AT = "2027-01-10 00:00:00"
 NOT_STAMP = [c for c in schemas.SILVER.fieldNames() if c != "ingestion_timestamp"]
@@ -101,3 +101,11 @@ def test_state_lies_in_few_partitions(spark, streamed, tmp_path, start):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     stores = [name for name in os.listdir(tmp_path / "checkpoint" / "state" / "0") if name.isdigit()]
     assert 0 < len(stores) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_batch_is_read_from_its_files_and_not_copied(spark, data_root, tmp_path, monkeypatch):
+    bars = open_landing(spark, os.path.join(data_root, "sf0.001")).bars.limit(200)
+    monkeypatch.setattr(type(bars), "persist", lambda *_: pytest.fail("copied"))
+    paths = StreamPaths(str(tmp_path))
+    LayerStream(paths)(bars.localCheckpoint(), 0)
+    assert read_layer(spark, paths.silver, schemas.SILVER).count() > 0
