@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import exact_dedup, language_id, packing, simhash, suffix_dedup
+from barlake.llm import exact_dedup, language_id, packing, repeats, simhash, substring_dedup, suffix_dedup
 from barlake.llm.tables import stored, table
 
 
@@ -56,6 +56,21 @@ def one_version(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return _first_of_each(rows, groups, "component_id")
 
 
+def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents without the passages of 50 words that an earlier row already has, which are often shorter than 400 bytes.
+
+    A document of which nothing is left goes; one that nothing was cut from
+    stays as it is.  The rows of a partition stay in order.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.monotonically_increasing_id().alias(ROW), "text", F.struct(*others).alias("rest"))
+    left = substring_dedup.remove_copied_passages(rows, doc_id=ROW, words=50, others=["rest"]).sortWithinPartitions("doc_id")
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(repeats.without_spans(F.col("text"), F.col("spans"), " ").cast("string"))
+    left = left.where("spans is null or kept != ''").select(text.alias("text"), "others.rest")
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*(own.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns))
+
+
 def unrepeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the strings of 400 bytes that an earlier row already has.
 
@@ -78,6 +93,7 @@ STAGES = [
     ("language", known_language),
     ("exact duplicates", one_copy),
     ("near duplicates", one_version),
+    ("copied passages", new_passages),
     ("repeated strings", unrepeated_text),
     ("packing", packed),
 ]

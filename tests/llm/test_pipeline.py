@@ -55,6 +55,18 @@ def test_repeated_rows_and_missing_ids_keep_their_texts(spark):
     assert sorted(str(r["doc_id"]) for r in packed) == ["7", "9", "None", "None"]
 
 
+def test_a_passage_shorter_than_400_bytes_is_kept_once(spark):
+    first, second, third = _texts(3)
+    draw = random.Random(5)
+    passage = " ".join("".join(draw.choices("klmnop", k=4)) for _ in range(55))
+    rows = [(1, f"{first}\n{passage}", "en"), (2, f"{second}\n\n{passage} {third}", "en"), (3, f"{third[:200]}\n\tend", "en")]
+    *_, texts, _ = _through_stages(spark, rows)
+    assert len(passage) < 400
+    assert sum(passage in r["text"] for r in texts) == 1
+    left = {r["doc_id"]: r["text"] for r in texts}
+    assert left[3] == rows[2][1] and left[1].startswith(first) and left[2].startswith(second)
+
+
 def test_texts_stay_when_no_language_is_named(spark):
     rows = [(1, "one two", None, "s", 7), (2, None, None, "s", 0), (3, "12 34", None, "s", 5), (4, "é", None, "s", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
